@@ -50,18 +50,23 @@ def resolve_names(edges: DataFrame, people: DataFrame) -> DataFrame:
 
 
 def known_for_exact(edges: DataFrame, people: DataFrame, titles: DataFrame,
-                    match_type: bool = True) -> DataFrame:
+                    match_type: bool = True, edges_small: bool = False) -> DataFrame:
     """Per (title, role): primary titles whose id exactly equals an entry of the known-for list of
     any credited person in that role, each id once, ordered by id.
 
     ``edges`` carries ``title_type`` when ``match_type`` is set; only titles of the same type count.
+    With ``edges_small`` (a top-N), people and titles are filtered by size-checked broadcast
+    semi joins instead of being shuffled.
     """
-    persons = shrink_to_keys(people, "person_id", edges, "person_id") \
-        .select("person_id", F.explode("known_for").alias("known_id"))
+    if edges_small:
+        people = shrink_to_keys(people, "person_id", edges, "person_id")
+    persons = people.select("person_id", F.explode("known_for").alias("known_id"))
     wanted = edges.join(persons, "person_id", "inner")
     cols = ["title_id", "role", "known_id"] + (["title_type"] if match_type else [])
     wanted = wanted.select(*cols).distinct()
-    targets = shrink_to_keys(titles, "title_id", wanted, "known_id").select(
+    if edges_small:
+        titles = shrink_to_keys(titles, "title_id", wanted, "known_id")
+    targets = titles.select(
         F.col("title_id").alias("known_id"), F.col("primary_title").alias("known_title"),
         F.col("title_type").alias("known_type"))
     cond = [wanted["known_id"] == targets["known_id"]]

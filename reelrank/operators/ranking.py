@@ -101,3 +101,26 @@ def may_broadcast_rows(n: int) -> bool:
 def bounded_broadcast(df: DataFrame, row_bound: int) -> DataFrame:
     """Hint a broadcast only for a side whose row count is bounded by ``row_bound``."""
     return F.broadcast(df) if may_broadcast_rows(row_bound) else df
+
+
+def count_below(df: DataFrame, value: str, partitions: int | None = None) -> DataFrame:
+    """For each distinct ``value``: how many rows have a strictly smaller value, and how many
+    have this value.  Exact and without a single-task window: distinct values are range
+    partitioned, each partition numbers its own values, and a prefix sum over the per-partition
+    totals (one row per partition) supplies each partition's offset.
+    """
+    counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
+    if partitions is not None:
+        counts = counts.repartitionByRange(partitions, value)
+    else:
+        counts = counts.repartitionByRange(value)
+    counts = counts.withColumn("_part", F.spark_partition_id())
+    within = Window.partitionBy("_part").orderBy(value).rowsBetween(
+        Window.unboundedPreceding, -1)
+    counts = counts.withColumn("_before", F.coalesce(F.sum("_n").over(within), F.lit(0)))
+    totals = counts.groupBy("_part").agg(F.sum("_n").alias("_part_n"))
+    offsets = totals.select("_part", F.coalesce(F.sum("_part_n").over(
+        Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        .alias("_offset"))
+    return counts.join(F.broadcast(offsets), "_part").select(
+        value, (F.col("_offset") + F.col("_before")).alias("below"), F.col("_n").alias("rows"))

@@ -137,7 +137,7 @@ def documented_report_rows(titles: DataFrame, ratings: DataFrame, crew: DataFram
     edges = materialize(edges.join(top.select("title_id", "title_type"), "title_id"))
 
     names = resolve_names(edges, people)
-    known = known_for_exact(edges, people, titles, match_type=True)
+    known = known_for_exact(edges, people, titles, match_type=True, edges_small=True)
     out = with_crew
     for role, _ in ROLES:
         out = out.join(
@@ -164,3 +164,15 @@ def top_titles_report_all_types(spark: SparkSession, data_dir: str, n: int = 20)
         clean_table(spark, data_dir, TITLES), clean_table(spark, data_dir, RATINGS),
         clean_table(spark, data_dir, CREW), clean_table(spark, data_dir, PEOPLE), None, n)
     return format_report(rows, extra=("title_type",)).orderBy("title_type", *report_order())
+
+
+def top_titles_report_latest(spark: SparkSession, data_dir: str, title_type: str = "movie",
+                             n: int = 20) -> DataFrame:
+    """The documented report with ratings refreshed from the daily dumps (latest day wins)."""
+    from reelrank.plans.daily import merge_daily_ratings
+
+    ratings = merge_daily_ratings(spark, data_dir).select("title_id", "average_rating", "num_votes")
+    rows = documented_report_rows(
+        clean_table(spark, data_dir, TITLES), ratings,
+        clean_table(spark, data_dir, CREW), clean_table(spark, data_dir, PEOPLE), title_type, n)
+    return format_report(rows).orderBy(*report_order())
