@@ -29,16 +29,32 @@ BROADCAST_ROW_LIMIT = 100_000
 
 
 def eligible_titles(titles: DataFrame, ratings: DataFrame, title_type: str | None,
-                    min_votes: int = MIN_VOTES) -> DataFrame:
-    """Titles of one type (all types when None) joined to ratings with more than ``min_votes``."""
+                    min_votes: int = MIN_VOTES, materialized: bool = True) -> DataFrame:
+    """Titles of one type (all types when None) joined to ratings with more than ``min_votes``.
+
+    The result is written once (reliable checkpoint) because the baseline reads it twice; it is
+    the filtered, joined subset, far smaller than the dumps it comes from.
+    """
     t = titles if title_type is None else titles.where(F.col("title_type") == F.lit(title_type))
     r = ratings.where(F.col("num_votes") > F.lit(min_votes))
-    return t.join(r, "title_id", "inner")
+    joined = t.join(r, "title_id", "inner")
+    if not materialized:
+        return joined
+    from reelrank.operators.joins import materialize
+
+    return materialize(joined)
 
 
 def with_running_baseline(df: DataFrame, group: str = "title_type",
                           rating: str = "average_rating", votes: str = "num_votes") -> DataFrame:
-    """Add ``baseline``: rounded mean votes of rows in the same group rated at or below this row."""
+    """Add ``baseline``: rounded mean votes of rows in the same group rated at or below this row.
+
+    ``df`` should be materialized (it is read twice).  The per (group, rating) table is small —
+    one row per distinct rating value of a type — and is joined back through a size-checked
+    broadcast, so the eligible rows are never shuffled by group.
+    """
+    from reelrank.operators.joins import broadcast_if_small
+
     per_value = df.groupBy(group, rating).agg(
         F.sum(votes).alias("_votes"), F.count(F.lit(1)).alias("_rows"))
     frame = (Window.partitionBy(group).orderBy(rating)
@@ -47,14 +63,20 @@ def with_running_baseline(df: DataFrame, group: str = "title_type",
         group, rating,
         round_half_even(F.sum("_votes").over(frame).cast("double")
                         / F.sum("_rows").over(frame)).alias("baseline"))
-    return df.join(cumulative, [group, rating], "inner")
+    return df.join(broadcast_if_small(cumulative), [group, rating], "inner")
 
 
 def with_global_baseline(df: DataFrame, group: str = "title_type",
                          votes: str = "num_votes") -> DataFrame:
-    """Add ``baseline``: rounded mean votes over all rows of the same group."""
+    """Add ``baseline``: rounded mean votes over all rows of the same group.
+
+    ``df`` should be materialized (it is read twice).  The per-group table (one row per title
+    type) is joined back through a size-checked broadcast.
+    """
+    from reelrank.operators.joins import broadcast_if_small
+
     per_group = df.groupBy(group).agg(round_half_even(F.avg(votes)).alias("baseline"))
-    return df.join(per_group, group, "inner")
+    return df.join(broadcast_if_small(per_group), group, "inner")
 
 
 def with_score(df: DataFrame) -> DataFrame:
