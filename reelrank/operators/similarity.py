@@ -61,3 +61,72 @@ def near_duplicate_sets(items: DataFrame, id_col: str, words_col: str, threshold
     pairs = across.unionByName(same)
     return pairs.select(F.least("id_x", "id_y").alias("id_a"), F.greatest("id_x", "id_y").alias("id_b"),
                         "similarity")
+
+
+def _subsets(values: Column) -> Column:
+    """All non-empty subsets of a (small, sorted) array, as sorted arrays."""
+    n = F.size(values)
+    masks = F.sequence(F.lit(1), F.pow(F.lit(2), n).cast("int") - 1)
+    return F.transform(masks, lambda m: F.filter(
+        values, lambda _x, i: F.pmod(F.floor(m / F.pow(F.lit(2), i)), F.lit(2)) == 1))
+
+
+def top_similar_sets(sets: DataFrame, id_col: str, set_col: str, k: int,
+                     hot_degree: int = 200, max_hot_per_item: int = 12) -> DataFrame:
+    """For each item, its ``k`` most Jaccard-similar other items (similarity > 0), exactly.
+
+    Items sharing a member are candidates, but a member held by very many items (a "hot"
+    member) would make its items' pairs quadratic.  So:
+
+    * pairs through ordinary members (at most ``hot_degree`` items each) are listed directly;
+    * for items that share only hot members, note that among the items containing a given set
+      Q of hot members, one with a smaller set (then a smaller id) is at least as similar to any
+      item t whose overlap with them is Q.  So for each non-empty subset Q of an item's hot
+      members only the first k + 1 items of Q's group, by (set size, id), can be in its top k;
+      each item's subsets are joined with those group heads;
+    * items with more than ``max_hot_per_item`` hot members (too many subsets) are paired with
+      every item sharing a hot member with them, in both directions.
+
+    Every candidate's similarity is then computed exactly and the top k kept per item.
+    """
+    from reelrank.operators.joins import broadcast_if_small, materialize
+    from reelrank.operators.ranking import top_n_per_group
+
+    items = materialize(sets.select(F.col(id_col).alias("_t"),
+                                    F.array_sort(F.array_distinct(F.col(set_col))).alias("_s"))
+                        .where(F.size("_s") > 0))
+    members = items.select("_t", F.explode("_s").alias("_m"), F.size("_s").alias("_n"))
+    degree = members.groupBy("_m").agg(F.count(F.lit(1)).alias("_d"))
+    hot = materialize(degree.where(F.col("_d") > hot_degree).select("_m"))
+    hot_b = broadcast_if_small(hot)
+
+    cold = members.join(hot_b, "_m", "left_anti")
+    pairs_cold = cold.select("_t", "_m").alias("a").join(
+        cold.select(F.col("_t").alias("_u"), "_m"), "_m").where(F.col("_t") != F.col("_u")) \
+        .select("_t", "_u")
+
+    hot_members = members.join(hot_b, "_m", "left_semi")
+    hot_sets = materialize(hot_members.groupBy("_t", "_n").agg(
+        F.array_sort(F.collect_list("_m")).alias("_h")))
+    small = hot_sets.where(F.size("_h") <= max_hot_per_item)
+    big = hot_sets.where(F.size("_h") > max_hot_per_item)
+
+    subsets = small.select("_t", "_n", F.explode(_subsets(F.col("_h"))).alias("_q"))
+    heads = top_n_per_group(subsets, ["_q"], [F.asc("_n"), F.asc("_t")], k + 1, rank_col="_r") \
+        .select("_q", F.col("_t").alias("_u"))
+    pairs_hot = subsets.select("_t", "_q").join(heads, "_q").where(F.col("_t") != F.col("_u")) \
+        .select("_t", "_u")
+
+    big_members = big.select("_t", F.explode("_h").alias("_m"))
+    via_big = big_members.join(hot_members.select(F.col("_t").alias("_u"), "_m"), "_m") \
+        .where(F.col("_t") != F.col("_u")).select("_t", "_u")
+    pairs_big = via_big.unionByName(via_big.select(F.col("_u").alias("_t"), F.col("_t").alias("_u")))
+
+    candidates = pairs_cold.unionByName(pairs_hot).unionByName(pairs_big).distinct()
+    a = items.select("_t", F.col("_s").alias("_sa"))
+    b = items.select(F.col("_t").alias("_u"), F.col("_s").alias("_sb"))
+    scored = candidates.join(a, "_t").join(b, "_u").select(
+        "_t", "_u", jaccard(F.col("_sa"), F.col("_sb")).alias("similarity")) \
+        .where(F.col("similarity") > 0)
+    top = top_n_per_group(scored, ["_t"], [F.desc("similarity"), F.asc("_u")], k)
+    return top.select(F.col("_t").alias(id_col), "rank", F.col("_u").alias("other_id"), "similarity")

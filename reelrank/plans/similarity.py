@@ -17,3 +17,14 @@ def near_duplicate_titles(spark: SparkSession, data_dir: str, title_type: str =
     titles = clean_table(spark, data_dir, TITLES).where(F.col("title_type") == title_type) \
         .select("title_id", words(normalized(F.col("primary_title"))).alias("words"))
     return near_duplicate_sets(titles, "title_id", "words", threshold)
+
+
+def title_similarity_by_crew(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """For each title, its k most similar other titles by Jaccard similarity of crew sets."""
+    from reelrank.operators.similarity import top_similar_sets
+    from reelrank.schemas import CREW
+
+    crew = clean_table(spark, data_dir, CREW).select(
+        "title_id", F.concat(F.coalesce("directors", F.array().cast("array<string>")),
+                             F.coalesce("writers", F.array().cast("array<string>"))).alias("crew"))
+    return top_similar_sets(crew, "title_id", "crew", k)

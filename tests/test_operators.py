@@ -2,6 +2,7 @@ import itertools
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from reelrank.operators import graph, ranking, similarity, sketches, substrings
@@ -158,3 +159,33 @@ def test_near_duplicates_recall_and_exactness(spark):
         assert s >= 0.7 and abs(s - truth[pair]) < 1e-12
     strong = [p for p, s in truth.items() if s >= 0.8]
     assert sum(1 for p in strong if p in got) >= 0.9 * len(strong)
+
+
+@pytest.mark.parametrize("max_hot", [1, 12])
+def test_top_similar_sets_matches_brute_force(spark, max_hot):
+    rng = random.Random(21)
+    sets = []
+    for i in range(120):
+        s = set(rng.sample(range(40), rng.randint(1, 4)))
+        if rng.random() < 0.6:
+            s.add(99)  # a member shared by most items
+        if rng.random() < 0.3:
+            s.add(98)
+        sets.append((f"t{i:03d}", [f"m{x}" for x in sorted(s)]))
+    df = spark.createDataFrame(sets, "id string, crew array<string>")
+    k = 3
+    got = sorted((r["id"], r["rank"], r["other_id"], round(r["similarity"], 12)) for r in
+                 similarity.top_similar_sets(df, "id", "crew", k, hot_degree=10,
+                                             max_hot_per_item=max_hot).collect())
+    want = []
+    for t, a in sets:
+        scored = []
+        for u, b in sets:
+            if u == t:
+                continue
+            inter = len(set(a) & set(b))
+            if inter:
+                scored.append((-inter / len(set(a) | set(b)), u))
+        for rank, (neg, u) in enumerate(sorted(scored)[:k], start=1):
+            want.append((t, rank, u, round(-neg, 12)))
+    assert got == sorted(want)
