@@ -61,4 +61,4 @@ def null_if_missing(value: Column) -> Column:
 def split_list(value: Column) -> Column:
     """A comma list as an array in file order with empty entries dropped; NULL for ``\\N`` or ''."""
     v = null_if_missing(value)
-    return F.when(v.isNull(), None).otherwise(F.filter(F.split(v, ",", -1), lambda x: x != ""))
+    return F.when(v.isNull(), None).otherwise(F.array_remove(F.split(v, ",", -1), ""))

@@ -74,9 +74,22 @@ def winning_lines(lines: DataFrame, spec: DumpSpec) -> DataFrame:
     return valid_lines(lines, spec).groupBy("id").agg(F.max("line").alias("line"))
 
 
-def read_clean(lines: DataFrame, spec: DumpSpec) -> DataFrame:
-    """One typed row per distinct valid id."""
-    return winning_lines(lines, spec).select(*typed_fields(spec, F.col("line")))
+def read_clean(lines: DataFrame, spec: DumpSpec, keys: DataFrame | None = None,
+               key_col: str | None = None) -> DataFrame:
+    """One typed row per distinct valid id.
+
+    With ``keys``, only ids occurring in ``keys[key_col]`` are kept.  That filter is a semi join
+    on the deduplication's grouping key, which Spark pushes below the aggregate: lines are
+    filtered (against a size-checked broadcast of the keys) where they are read, and only the
+    matching lines are shuffled for deduplication.
+    """
+    winners = winning_lines(lines, spec)
+    if keys is not None:
+        from reelrank.operators.joins import shrink_to_keys
+
+        winners = shrink_to_keys(winners, "id", keys, key_col or spec.id_field)
+    fields = typed_fields(spec, F.col("line"))
+    return winners.select(F.col("id").alias(spec.id_field), *fields[1:])
 
 
 def clean_titles(lines: DataFrame) -> DataFrame:

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.operators.joins import shrink_to_keys
 from reelrank.operators.substrings import contains_join
 
 ROLES = (("director", "directors"), ("writer", "writers"))
@@ -38,10 +37,9 @@ def joined_in_order(values: Column, order: Column, sep: str = NAME_SEPARATOR) ->
 
 
 def resolve_names(edges: DataFrame, people: DataFrame) -> DataFrame:
-    """Per (title, role): names of resolvable credited people in credit order, and the number of
-    credits whose person is unknown.  ``edges`` must already be small or size-bounded per title."""
-    known = shrink_to_keys(people, "person_id", edges, "person_id").select("person_id", "name")
-    joined = edges.join(known, "person_id", "left")
+    """Per (title, role): names of resolvable credited people in credit order (NULL when none
+    resolve), and the number of credits whose person is unknown."""
+    joined = edges.join(people.select("person_id", "name"), "person_id", "left")
     return joined.groupBy("title_id", "role").agg(
         F.when(F.count("name") > 0, joined_in_order(F.col("name"), F.col("position")))
         .alias("names"),
@@ -49,24 +47,20 @@ def resolve_names(edges: DataFrame, people: DataFrame) -> DataFrame:
               .otherwise(0)).alias("unresolved"))
 
 
-def known_for_exact(edges: DataFrame, people: DataFrame, titles: DataFrame,
-                    match_type: bool = True, edges_small: bool = False) -> DataFrame:
+def known_for_exact(edges: DataFrame, people: DataFrame, titles_for, match_type: bool = True
+                    ) -> DataFrame:
     """Per (title, role): primary titles whose id exactly equals an entry of the known-for list of
     any credited person in that role, each id once, ordered by id.
 
-    ``edges`` carries ``title_type`` when ``match_type`` is set; only titles of the same type count.
-    With ``edges_small`` (a top-N), people and titles are filtered by size-checked broadcast
-    semi joins instead of being shuffled.
+    ``titles_for(keys, key_col)`` returns the titles whose id occurs in ``keys[key_col]`` (or
+    simply all titles).  ``edges`` carries ``title_type`` when ``match_type`` is set; only titles
+    of the same type count.
     """
-    if edges_small:
-        people = shrink_to_keys(people, "person_id", edges, "person_id")
     persons = people.select("person_id", F.explode("known_for").alias("known_id"))
     wanted = edges.join(persons, "person_id", "inner")
     cols = ["title_id", "role", "known_id"] + (["title_type"] if match_type else [])
     wanted = wanted.select(*cols).distinct()
-    if edges_small:
-        titles = shrink_to_keys(titles, "title_id", wanted, "known_id")
-    targets = titles.select(
+    targets = titles_for(wanted, "known_id").select(
         F.col("title_id").alias("known_id"), F.col("primary_title").alias("known_title"),
         F.col("title_type").alias("known_type"))
     cond = [wanted["known_id"] == targets["known_id"]]

@@ -199,7 +199,8 @@ def resolve_known_for_documented(spark: SparkSession, data_dir: str,
     crew = clean_table(spark, data_dir, CREW).join(of_type, "title_id", "inner")
     edges = cr.credit_edges(crew.select("title_id", "directors", "writers")) \
         .withColumn("title_type", F.lit(title_type))
-    known = cr.known_for_exact(edges, clean_table(spark, data_dir, PEOPLE), titles)
+    known = cr.known_for_exact(edges, clean_table(spark, data_dir, PEOPLE),
+                               lambda _keys, _col: titles)
     out = crew.select("title_id")
     for role in ("writer", "director"):
         out = out.join(known.where(F.col("role") == role)

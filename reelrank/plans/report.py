@@ -24,7 +24,7 @@ from reelrank.operators.credits import (
 )
 from reelrank.operators.joins import materialize, shrink_to_keys
 from reelrank.operators.ranking import bounded_broadcast
-from reelrank.plans.inputs import clean_table, coded_table
+from reelrank.plans.inputs import CleanCatalog, clean_table, coded_table
 from reelrank.plans.ranking import rank_coded, rank_documented
 from reelrank.schemas import CREW, PEOPLE, RATINGS, TITLES
 
@@ -121,23 +121,26 @@ def ranked_without_crew(spark: SparkSession, data_dir: str, title_type: str = "m
 
 # ---------------------------------------------------------------- documented report
 
-def documented_report_rows(titles: DataFrame, ratings: DataFrame, crew: DataFrame,
-                           people: DataFrame, title_type: str | None = "movie",
-                           n: int = 20) -> DataFrame:
+def documented_report_rows(catalog: CleanCatalog, ratings: DataFrame,
+                           title_type: str | None = "movie", n: int = 20) -> DataFrame:
     """Unformatted documented report rows (with ``title_id`` and ``title_type``).
 
     With ``title_type=None`` every type is ranked on its own and the rows of all types returned.
+    Crew rows, people and known-for titles are read only for the ids the top N needs: each is a
+    clean reading filtered by a size-checked broadcast of those ids before its deduplication.
     """
+    titles = catalog.table(TITLES)
     top = materialize(rank_documented(titles, ratings, title_type, n))
-    crew_rows = shrink_to_keys(crew, "title_id", top, "title_id")
-    with_crew = top.join(crew_rows, "title_id", "left")
+    with_crew = top.join(catalog.for_keys(CREW, top, "title_id"), "title_id", "left")
     edges = credit_edges(with_crew.where(
         F.col("directors").isNotNull() | F.col("writers").isNotNull()).select(
         "title_id", "directors", "writers"))
     edges = materialize(edges.join(top.select("title_id", "title_type"), "title_id"))
+    people = materialize(catalog.for_keys(PEOPLE, edges, "person_id"))
 
     names = resolve_names(edges, people)
-    known = known_for_exact(edges, people, titles, match_type=True, edges_small=True)
+    known = known_for_exact(edges, people,
+                            lambda keys, col: catalog.for_keys(TITLES, keys, col))
     out = with_crew
     for role, _ in ROLES:
         out = out.join(
@@ -152,17 +155,15 @@ def documented_report_rows(titles: DataFrame, ratings: DataFrame, crew: DataFram
 def top_titles_report_documented(spark: SparkSession, data_dir: str, title_type: str = "movie",
                                  n: int = 20) -> DataFrame:
     """The documented report for one title type, in ascending rank order."""
-    rows = documented_report_rows(
-        clean_table(spark, data_dir, TITLES), clean_table(spark, data_dir, RATINGS),
-        clean_table(spark, data_dir, CREW), clean_table(spark, data_dir, PEOPLE), title_type, n)
+    rows = documented_report_rows(CleanCatalog(spark, data_dir),
+                                  clean_table(spark, data_dir, RATINGS), title_type, n)
     return format_report(rows).orderBy(*report_order())
 
 
 def top_titles_report_all_types(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The documented report of every title type in one job, with a ``title_type`` column."""
-    rows = documented_report_rows(
-        clean_table(spark, data_dir, TITLES), clean_table(spark, data_dir, RATINGS),
-        clean_table(spark, data_dir, CREW), clean_table(spark, data_dir, PEOPLE), None, n)
+    rows = documented_report_rows(CleanCatalog(spark, data_dir),
+                                  clean_table(spark, data_dir, RATINGS), None, n)
     return format_report(rows, extra=("title_type",)).orderBy("title_type", *report_order())
 
 
@@ -172,7 +173,5 @@ def top_titles_report_latest(spark: SparkSession, data_dir: str, title_type: str
     from reelrank.plans.daily import merge_daily_ratings
 
     ratings = merge_daily_ratings(spark, data_dir).select("title_id", "average_rating", "num_votes")
-    rows = documented_report_rows(
-        clean_table(spark, data_dir, TITLES), ratings,
-        clean_table(spark, data_dir, CREW), clean_table(spark, data_dir, PEOPLE), title_type, n)
+    rows = documented_report_rows(CleanCatalog(spark, data_dir), ratings, title_type, n)
     return format_report(rows).orderBy(*report_order())
