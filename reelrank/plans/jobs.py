@@ -30,9 +30,25 @@ def run_top_titles_report(spark: SparkSession, data_dir: str, output_dir: str,
                             output_dir, title_type, n)
 
 
+def run_top_titles_report_documented(spark: SparkSession, data_dir: str, output_dir: str,
+                                     title_type: str = "movie", n: int = 20) -> str:
+    """Documented report to ``<output_dir>/<type>_<N>.csv`` and the clean reading's invalid
+    lines to ``<output_dir>/quarantine``."""
+    write_quarantine(ingest.quarantine_bad_lines(spark, data_dir), f"{output_dir}/quarantine")
+    return write_report_csv(report.top_titles_report_documented(spark, data_dir, title_type, n),
+                            output_dir, title_type, n)
+
+
+def run_top_titles_report_latest(spark: SparkSession, data_dir: str, output_dir: str,
+                                 title_type: str = "movie", n: int = 20) -> str:
+    """Documented report with ratings refreshed from the daily dumps, as one CSV file."""
+    return write_report_csv(report.top_titles_report_latest(spark, data_dir, title_type, n),
+                            output_dir, title_type, n)
+
+
 def run_top_titles_report_all_types(spark: SparkSession, data_dir: str, output_dir: str,
-                                    n: int = 20) -> str:
-    """Documented report of every title type, one CSV folder per type."""
+                                    n: int = 20) -> list[str]:
+    """Documented report of every title type: one ``<type>_<N>.csv`` folder per type."""
     write_quarantine(ingest.quarantine_bad_lines(spark, data_dir), f"{output_dir}/quarantine")
     return write_reports_by_type(report.top_titles_report_all_types(spark, data_dir, n),
                                  output_dir, n)

@@ -118,15 +118,13 @@ def year_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records whose years contradict each other: series ending before they start and people
     dying before they are born (four-digit years only)."""
     titles = clean_table(spark, data_dir, TITLES).select(
-        F.lit(TITLES).alias("table_name"), F.col("title_id").alias("id"),
+        F.lit("title").alias("kind"), F.col("title_id").alias("id"),
         four_digit_year(F.col("start_year")).alias("first_year"),
-        four_digit_year(F.col("end_year")).alias("second_year"),
-        F.lit("ends_before_start").alias("issue"))
+        four_digit_year(F.col("end_year")).alias("second_year"))
     people = clean_table(spark, data_dir, PEOPLE).select(
-        F.lit(PEOPLE).alias("table_name"), F.col("person_id").alias("id"),
+        F.lit("person").alias("kind"), F.col("person_id").alias("id"),
         four_digit_year(F.col("birth_year")).alias("first_year"),
-        four_digit_year(F.col("death_year")).alias("second_year"),
-        F.lit("dies_before_birth").alias("issue"))
+        four_digit_year(F.col("death_year")).alias("second_year"))
     both = titles.unionByName(people)
     return both.where(F.col("second_year") < F.col("first_year"))
 

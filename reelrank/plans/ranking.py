@@ -70,8 +70,8 @@ def vote_baseline(spark: SparkSession, data_dir: str, min_votes: int = MIN_VOTES
     """The literal running baseline per title type and rating value.
 
     For every type and distinct rating of the literal reading's eligible titles: the number of
-    eligible rows with that rating, the number rated at or below it, and the rounded running mean
-    of their votes that divides every score of that rating.
+    eligible rows with that rating and the rounded running mean of the votes of rows rated at or
+    below it, which divides every score of that rating.
     """
     from pyspark.sql import Window
 
@@ -83,7 +83,6 @@ def vote_baseline(spark: SparkSession, data_dir: str, min_votes: int = MIN_VOTES
              .rangeBetween(Window.unboundedPreceding, Window.currentRow))
     return per_value.select(
         "title_type", "average_rating", "titles",
-        F.sum("titles").over(frame).alias("titles_at_or_below"),
         F.bround(F.sum("votes").over(frame).cast("double") / F.sum("titles").over(frame), 2)
         .alias("baseline"))
 

@@ -79,3 +79,23 @@ def test_report_plan_has_no_python_and_no_people_shuffle(spark, data_root):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "Scan ExistingRDD" not in plan or "LogicalRDD" not in plan
+
+
+def test_approximate_percentiles_are_within_rank_error(spark, data_root):
+    d = f"{data_root}/sf0.1"
+    from reelrank.plans.inputs import clean_table
+
+    titles = clean_table(spark, d, "title_basics").select("title_id", "title_type")
+    rated = titles.join(clean_table(spark, d, "title_ratings"), "title_id")
+    values = {}
+    for r in rated.select("title_type", "num_votes").collect():
+        values.setdefault(r[0], []).append(r[1])
+    for row in catalog.vote_percentiles_approx(spark, d).collect():
+        vals = sorted(values[row["title_type"]])
+        n = len(vals)
+        assert row["n"] == n
+        for p in (25, 50, 75, 99):
+            target = math.ceil(p / 100 * n)
+            v = row[f"p{p:02d}"]
+            positions = [i + 1 for i, x in enumerate(vals) if x == v]
+            assert positions and min(abs(pos - target) for pos in positions) <= 0.01 * n + 1e-9

@@ -47,3 +47,14 @@ def test_merge_upsert_is_idempotent(spark, data_root, tmp_path):
     got = sorted(tuple(r) for r in spark.read.parquet(table)
                  .select("title_id", "average_rating", "num_votes", "as_of").collect())
     assert got == want
+
+
+def test_all_types_report_writes_one_folder_per_type(spark, dump_dir, tmp_path):
+    d = dump_dir(**golden.ALL)
+    out = str(tmp_path / "out")
+    paths = jobs.run_top_titles_report_all_types(spark, d, out, 20)
+    assert sorted(os.path.basename(p) for p in paths) == ["movie_20.csv", "short_20.csv"]
+    for p in paths:
+        assert len(glob.glob(f"{p}/part-*.csv")) == 1
+    movie = spark.read.option("header", True).csv(f"{out}/movie_20.csv")
+    assert [r["rank"] for r in movie.collect()] == ["1", "2", "3", "4"]
