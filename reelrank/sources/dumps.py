@@ -24,9 +24,18 @@ def read_table(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, table))
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def read_lines(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
-    """The ``line`` column of one dump table stored as Parquet."""
-    return read_table(spark, base_dir, table).select("line")
+    """The lines of one dump: ``<base>/<table>.parquet`` (a ``line`` column) when present,
+    otherwise the raw text files of the folder ``<base>/<table>``."""
+    if _exists(spark, table_path(base_dir, table)):
+        return read_table(spark, base_dir, table).select("line")
+    return read_text_dump(spark, f"{base_dir.rstrip('/')}/{table}")
 
 
 def read_text_dump(spark: SparkSession, path: str) -> DataFrame:

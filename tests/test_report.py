@@ -32,3 +32,19 @@ def test_n_zero_gives_no_rows(spark, dump_dir):
     d = dump_dir(**golden.ALL)
     assert ranking.rank_titles(spark, d, "movie", 0).count() == 0
     assert report.top_titles_report(spark, d, "movie", 0).count() == 0
+
+
+def test_text_dump_folders_give_the_same_report(spark, dump_dir, tmp_path):
+    parquet_dir = dump_dir(**golden.ALL)
+    text_dir = tmp_path / "text"
+    for table, lines in golden.ALL.items():
+        folder = text_dir / table
+        folder.mkdir(parents=True)
+        half = len(lines) // 2
+        # The header repeats when a dump is split across files.
+        (folder / "part-1.tsv").write_text("\n".join(lines[:half]) + "\n", encoding="utf-8")
+        (folder / "part-2.tsv").write_text("\n".join([lines[0]] + lines[half:]) + "\n",
+                                           encoding="utf-8")
+    a = rows(report.top_titles_report(spark, parquet_dir))
+    b = rows(report.top_titles_report(spark, str(text_dir)))
+    assert a == b == golden.CODED_REPORT
