@@ -48,27 +48,48 @@ def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_id.where(F.col("variants") > 1)
 
 
+ORPHAN_SOURCES = ("ratings.tconst", "crew.tconst", "crew.directors", "crew.writers",
+                  "people.known_for")
+
+
+def _ids_rows(kind: str, source, ids):
+    """One struct per (id list, kind of id, source); a NULL source marks definitions."""
+    return F.struct(F.lit(kind).alias("kind"), ids.alias("ids"),
+                    (F.lit(source) if source else F.lit(None).cast("string")).alias("source"))
+
+
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
-    """References from ratings, crew and known-for lists to ids no valid line defines."""
-    titles = clean_table(spark, data_dir, TITLES).select(F.col("title_id").alias("target"))
+    """References from ratings, crew and known-for lists to ids no valid line defines.
+
+    Each dump is read once: its defined ids and its references become rows of one table keyed
+    by (kind of id, id), and one aggregation per key tells whether the id is defined and how
+    often each source refers to it.  No dump is deduplicated or scanned twice.
+    """
+    titles = clean_table(spark, data_dir, TITLES)
     people = clean_table(spark, data_dir, PEOPLE)
     crew = clean_table(spark, data_dir, CREW)
     ratings = clean_table(spark, data_dir, RATINGS)
-    person_ids = people.select(F.col("person_id").alias("target"))
-    refs = [
-        (ratings.select(F.lit("ratings.tconst").alias("source"), F.col("title_id").alias("ref")),
-         titles),
-        (crew.select(F.lit("crew.tconst").alias("source"), F.col("title_id").alias("ref")), titles),
-        (crew.select(F.lit("crew.directors").alias("source"),
-                     F.explode("directors").alias("ref")), person_ids),
-        (crew.select(F.lit("crew.writers").alias("source"),
-                     F.explode("writers").alias("ref")), person_ids),
-        (people.select(F.lit("people.known_for").alias("source"),
-                       F.explode("known_for").alias("ref")), titles),
+    parts = [
+        titles.select(F.explode(F.array(_ids_rows("title", None, F.array(F.col("title_id"))))).alias("r")),
+        people.select(F.explode(F.array(
+            _ids_rows("person", None, F.array(F.col("person_id"))),
+            _ids_rows("title", "people.known_for", F.col("known_for")))).alias("r")),
+        crew.select(F.explode(F.array(
+            _ids_rows("title", "crew.tconst", F.array(F.col("title_id"))),
+            _ids_rows("person", "crew.directors", F.col("directors")),
+            _ids_rows("person", "crew.writers", F.col("writers")))).alias("r")),
+        ratings.select(F.explode(F.array(
+            _ids_rows("title", "ratings.tconst", F.array(F.col("title_id"))))).alias("r")),
     ]
-    missing = [r.join(t, r["ref"] == t["target"], "left_anti") for r, t in refs]
-    return union_all(missing).groupBy("source", F.col("ref").alias("missing_id")) \
-        .agg(F.count(F.lit(1)).alias("occurrences"))
+    rows = union_all(parts).select("r.kind", "r.source", F.explode("r.ids").alias("id"))
+    per_id = rows.groupBy("kind", "id").agg(
+        F.max(F.col("source").isNull()).alias("_defined"),
+        *[F.count_if(F.col("source") == src).alias(f"_c{i}") for i, src in enumerate(ORPHAN_SOURCES)])
+    stacked = F.explode(F.array(*[
+        F.struct(F.lit(src).alias("source"), F.col(f"_c{i}").alias("occurrences"))
+        for i, src in enumerate(ORPHAN_SOURCES)]))
+    return per_id.where(~F.col("_defined")).select(F.col("id").alias("missing_id"), stacked.alias("s")) \
+        .select("s.source", "missing_id", "s.occurrences").where(F.col("occurrences") > 0)
 
 
 def _field_count(text):
@@ -130,18 +151,28 @@ def year_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def coverage_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per title type: titles lacking a rating, a crew row, any credit, or a resolvable credit."""
+    """Per title type: titles lacking a rating, a crew row, any credit, or a resolvable credit.
+
+    The crew dump is read once: each crew row becomes one row per credited id (or one row with
+    no id when both lists are missing), which is enough for both the no-credit and the
+    unresolved checks.
+    """
     titles = clean_table(spark, data_dir, TITLES).select("title_id", "title_type")
     rated = clean_table(spark, data_dir, RATINGS).select("title_id", F.lit(True).alias("_rated"))
+    people = clean_table(spark, data_dir, PEOPLE).select(
+        "person_id", F.lit(True).alias("_known"))
     crew = clean_table(spark, data_dir, CREW)
-    people = clean_table(spark, data_dir, PEOPLE).select("person_id")
-    crew_flags = crew.select(
-        "title_id", F.lit(True).alias("_crew"),
-        (F.col("directors").isNull() & F.col("writers").isNull()).alias("_no_credit"))
-    unresolved = (credit_edges(crew).join(people, "person_id", "left_anti")
-                  .select("title_id").distinct().withColumn("_unresolved", F.lit(True)))
-    joined = (titles.join(rated, "title_id", "left").join(crew_flags, "title_id", "left")
-              .join(unresolved, "title_id", "left"))
+    credits = crew.select(
+        "title_id",
+        F.explode_outer(F.concat(F.coalesce("directors", F.array().cast("array<string>")),
+                                 F.coalesce("writers", F.array().cast("array<string>"))))
+        .alias("person_id"))
+    per_crew_row = credits.join(people, "person_id", "left").groupBy("title_id").agg(
+        F.lit(True).alias("_crew"),
+        (F.count("person_id") == 0).alias("_no_credit"),
+        (F.count_if(F.col("person_id").isNotNull() & F.col("_known").isNull()) > 0)
+        .alias("_unresolved"))
+    joined = titles.join(rated, "title_id", "left").join(per_crew_row, "title_id", "left")
     return joined.groupBy("title_type").agg(
         F.count(F.lit(1)).alias("titles"),
         F.count_if(F.col("_rated").isNull()).alias("unrated"),
