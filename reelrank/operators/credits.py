@@ -18,16 +18,16 @@ NAME_SEPARATOR = " , "
 
 
 def credit_edges(crew: DataFrame, roles=ROLES) -> DataFrame:
-    """``title_id, role, position, person_id`` for every entry of the clean crew lists."""
-    parts = []
-    for role, column in roles:
-        parts.append(crew.select(
-            "title_id", F.lit(role).alias("role"),
-            F.posexplode(column).alias("position", "person_id")))
-    edges = parts[0]
-    for p in parts[1:]:
-        edges = edges.unionByName(p)
-    return edges.withColumn("position", (F.col("position") + 1).cast("int"))
+    """``title_id, role, position, person_id`` for every entry of the clean crew lists.
+
+    One pass over the crew rows: each row becomes one (role, list) pair per role, and each list
+    is exploded with its position.  NULL lists give no rows.
+    """
+    per_role = crew.select("title_id", F.explode(F.array(*[
+        F.struct(F.lit(role).alias("role"), F.col(column).alias("ids"))
+        for role, column in roles])).alias("r"))
+    return per_role.select("title_id", "r.role", F.posexplode("r.ids").alias("position", "person_id")) \
+        .withColumn("position", (F.col("position") + 1).cast("int"))
 
 
 def joined_in_order(values: Column, order: Column, sep: str = NAME_SEPARATOR) -> Column:

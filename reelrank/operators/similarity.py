@@ -32,26 +32,30 @@ def near_duplicate_sets(items: DataFrame, id_col: str, words_col: str, threshold
                         bands: int = 20, rows: int = 3, seed: int = 7) -> DataFrame:
     """``id_a, id_b, similarity`` (id_a < id_b) for items whose word sets have Jaccard similarity
     of at least ``threshold``; the similarity of each returned pair is exact."""
-    sets = items.select(F.col(id_col).alias("_id"),
-                        F.array_sort(F.array_distinct(F.col(words_col))).alias("_set")) \
-        .where(F.size("_set") > 0)
-    groups = sets.groupBy("_set").agg(F.min("_id").alias("_gid"))
-    members = sets.join(groups, "_set").select("_id", "_gid")
+    from reelrank.operators.joins import materialize
+
+    sets = materialize(items.select(F.col(id_col).alias("_id"),
+                                    F.array_sort(F.array_distinct(F.col(words_col))).alias("_set"))
+                       .where(F.size("_set") > 0))
+    groups = materialize(sets.groupBy("_set").agg(F.min("_id").alias("_gid")))
+    members = materialize(sets.join(groups, "_set").select("_id", "_gid"))
 
     hashed = groups.select("_gid", "_set", min_hashes(F.col("_set"), bands * rows, seed).alias("_h"))
-    banded = hashed.select(
+    banded = materialize(hashed.select(
         "_gid", F.posexplode(F.array(*[
             F.xxhash64(*[F.col("_h")[b * rows + r] for r in range(rows)])
-            for b in range(bands)])).alias("_band", "_key"))
+            for b in range(bands)])).alias("_band", "_key")))
     left = banded.select(F.col("_gid").alias("_ga"), "_band", "_key")
     right = banded.select(F.col("_gid").alias("_gb"), "_band", "_key")
-    candidates = left.join(right, ["_band", "_key"]).where(F.col("_ga") < F.col("_gb")) \
-        .select("_ga", "_gb").distinct()
+    candidates = materialize(
+        left.join(right, ["_band", "_key"]).where(F.col("_ga") < F.col("_gb"))
+        .select("_ga", "_gb").distinct())
     sa = groups.select(F.col("_gid").alias("_ga"), F.col("_set").alias("_sa"))
     sb = groups.select(F.col("_gid").alias("_gb"), F.col("_set").alias("_sb"))
-    similar = candidates.join(sa, "_ga").join(sb, "_gb") \
-        .select("_ga", "_gb", jaccard(F.col("_sa"), F.col("_sb")).alias("similarity")) \
-        .where(F.col("similarity") >= threshold)
+    similar = materialize(
+        candidates.join(sa, "_ga").join(sb, "_gb")
+        .select("_ga", "_gb", jaccard(F.col("_sa"), F.col("_sb")).alias("similarity"))
+        .where(F.col("similarity") >= threshold))
 
     ma = members.select(F.col("_id").alias("id_x"), F.col("_gid").alias("_ga"))
     mb = members.select(F.col("_id").alias("id_y"), F.col("_gid").alias("_gb"))

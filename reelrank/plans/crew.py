@@ -62,16 +62,18 @@ def crew_scores(spark: SparkSession, data_dir: str, title_type: str = "movie") -
 
 def top_directors_by_votes(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """Top k directors by the summed votes of the distinct rated titles they direct."""
+    from reelrank.operators.joins import materialize, shrink_to_keys
+
     directed = _edges(spark, data_dir).where(F.col("role") == "director") \
         .select("person_id", "title_id").distinct()
     ratings = clean_table(spark, data_dir, RATINGS).select("title_id", "num_votes")
     per_person = directed.join(ratings, "title_id", "left").groupBy("person_id").agg(
         F.coalesce(F.sum("num_votes"), F.lit(0)).cast("long").alias("total_votes"),
         F.count("num_votes").alias("rated_titles"))
-    top = top_n(per_person, k, [F.desc("total_votes"), F.asc("person_id")])
-    names = clean_table(spark, data_dir, PEOPLE).select("person_id", "name")
-    return top.join(F.broadcast(names.join(top.select("person_id"), "person_id", "left_semi")),
-                    "person_id", "left") \
+    top = materialize(top_n(per_person, k, [F.desc("total_votes"), F.asc("person_id")]))
+    names = shrink_to_keys(clean_table(spark, data_dir, PEOPLE), "person_id", top, "person_id") \
+        .select("person_id", "name")
+    return top.join(names, "person_id", "left") \
         .select("rank", "person_id", "name", "total_votes", "rated_titles").orderBy("rank")
 
 
@@ -120,25 +122,41 @@ def crew_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def people_known_for_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every valid person's known-for titles as names in list order, each id once."""
-    people = clean_table(spark, data_dir, PEOPLE)
+    """Every valid person's known-for titles as names in list order, each id once.
+
+    People are read once: each person's list is exploded with positions (a person without a
+    list keeps one empty entry) and joined to titles by exact id.
+    """
+    people = clean_table(spark, data_dir, PEOPLE).select(
+        "person_id", "name", F.posexplode_outer("known_for").alias("position", "known_id"))
     titles = clean_table(spark, data_dir, TITLES).select(
-        F.col("title_id").alias("known_id"), "primary_title")
-    entries = people.select("person_id", F.posexplode("known_for").alias("position", "known_id")) \
-        .groupBy("person_id", "known_id").agg(F.min("position").alias("position"))
-    resolved = entries.join(titles, "known_id", "inner").groupBy("person_id").agg(
-        cr.joined_in_order(F.col("primary_title"), F.col("position")).alias("known_for_names"),
-        F.count(F.lit(1)).cast("int").alias("resolved"))
-    return people.select("person_id", "name").join(resolved, "person_id", "left").select(
-        "person_id", "name", "known_for_names",
-        F.coalesce("resolved", F.lit(0)).cast("int").alias("resolved"))
+        F.col("title_id").alias("known_id"), F.col("primary_title").alias("known_title"))
+    joined = people.join(titles, "known_id", "left")
+    first_seen = F.array_sort(F.collect_set(F.when(
+        F.col("known_title").isNotNull(), F.struct("position", "known_id", "known_title"))))
+    per_person = joined.groupBy("person_id", "name").agg(first_seen.alias("_hits"))
+    # Keep each id at its first position only.
+    deduped = F.filter(
+        "_hits", lambda x, i: ~F.exists(
+            F.slice(F.col("_hits"), F.lit(1), i), lambda y: y["known_id"] == x["known_id"]))
+    return per_person.select(
+        "person_id", "name", deduped.alias("_ids")).select(
+        "person_id", "name",
+        F.when(F.size("_ids") > 0, F.array_join(
+            F.transform("_ids", lambda x: x["known_title"]), cr.NAME_SEPARATOR))
+        .alias("known_for_names"),
+        F.size("_ids").cast("int").alias("resolved"))
 
 
 def hot_credit_share(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Per role: the k people with the most credits and their share of all credits in the role."""
+    from reelrank.operators.joins import materialize
+
     edges = _edges(spark, data_dir)
-    per_person = edges.groupBy("role", "person_id").agg(F.count(F.lit(1)).alias("credits"))
-    totals = edges.groupBy("role").agg(F.count(F.lit(1)).alias("_total"))
+    # Written once: both the top k and the role totals read it.
+    per_person = materialize(
+        edges.groupBy("role", "person_id").agg(F.count(F.lit(1)).alias("credits")))
+    totals = per_person.groupBy("role").agg(F.sum("credits").alias("_total"))
     top = top_n_per_group(per_person, ["role"], [F.desc("credits"), F.asc("person_id")], k)
     return top.join(F.broadcast(totals), "role").select(
         "role", "rank", "person_id", "credits",
@@ -170,40 +188,64 @@ def most_known_for_titles(spark: SparkSession, data_dir: str, k: int = 20) -> Da
 
 
 def resolve_credits(spark: SparkSession, data_dir: str, title_type: str = "movie") -> DataFrame:
-    """Per valid title of the type with a crew row: credited names per role, in credit order."""
+    """Per valid title of the type with a crew row: credited names per role, in credit order.
+
+    The crew rows of the type are read once; a row without any credit keeps one empty credit so
+    that it still yields its title.
+    """
     titles = clean_table(spark, data_dir, TITLES).where(F.col("title_type") == title_type) \
         .select("title_id")
     crew = clean_table(spark, data_dir, CREW).join(titles, "title_id", "left_semi")
-    edges = cr.credit_edges(crew)
+    credits = crew.select("title_id", F.explode(F.array(
+        F.struct(F.lit("director").alias("role"), F.col("directors").alias("ids")),
+        F.struct(F.lit("writer").alias("role"), F.col("writers").alias("ids")))).alias("r")) \
+        .select("title_id", "r.role", F.posexplode_outer("r.ids").alias("position", "person_id"))
     people = clean_table(spark, data_dir, PEOPLE).select("person_id", "name")
-    joined = edges.join(people, "person_id", "left")
-    per_title = joined.groupBy("title_id").agg(
-        F.when(F.count_if((F.col("role") == "director") & F.col("name").isNotNull()) > 0,
+    joined = credits.join(people, "person_id", "left")
+    named = F.col("name").isNotNull()
+    return joined.groupBy("title_id").agg(
+        F.when(F.count_if((F.col("role") == "director") & named) > 0,
                cr.joined_in_order(F.when(F.col("role") == "director", F.col("name")),
                                   F.col("position"))).alias("director_names"),
-        F.when(F.count_if((F.col("role") == "writer") & F.col("name").isNotNull()) > 0,
+        F.when(F.count_if((F.col("role") == "writer") & named) > 0,
                cr.joined_in_order(F.when(F.col("role") == "writer", F.col("name")),
                                   F.col("position"))).alias("writer_names"),
-        F.count_if(F.col("name").isNull()).cast("int").alias("unresolved"))
-    return crew.select("title_id").join(per_title, "title_id", "left").select(
-        "title_id", "director_names", "writer_names",
-        F.coalesce("unresolved", F.lit(0)).cast("int").alias("unresolved"))
+        F.count_if(F.col("person_id").isNotNull() & ~named).cast("int").alias("unresolved"))
 
 
 def resolve_known_for_documented(spark: SparkSession, data_dir: str,
                                  title_type: str = "movie") -> DataFrame:
     """Per valid title of the type with a crew row: same-type titles its directors and writers
-    are known for, by exact id, each once, in id order."""
-    titles = clean_table(spark, data_dir, TITLES)
-    of_type = titles.where(F.col("title_type") == title_type).select("title_id", "title_type")
-    crew = clean_table(spark, data_dir, CREW).join(of_type, "title_id", "inner")
-    edges = cr.credit_edges(crew.select("title_id", "directors", "writers")) \
-        .withColumn("title_type", F.lit(title_type))
-    known = cr.known_for_exact(edges, clean_table(spark, data_dir, PEOPLE),
-                               lambda _keys, _col: titles)
-    out = crew.select("title_id")
-    for role in ("writer", "director"):
-        out = out.join(known.where(F.col("role") == role)
-                       .select("title_id", F.col("known_for").alias(f"{role}_known_for")),
-                       "title_id", "left")
-    return out
+    are known for, by exact id, each once, in id order.
+
+    Crew and people are read once.  The titles table is needed twice (to pick crew rows of the
+    type and to name known-for ids), so its three needed columns are deduplicated and written
+    once.
+    """
+    from reelrank.operators.joins import materialize
+
+    titles = materialize(clean_table(spark, data_dir, TITLES)
+                         .where(F.col("title_type") == title_type)
+                         .select("title_id", "primary_title"))
+    crew = clean_table(spark, data_dir, CREW).join(titles.select("title_id"), "title_id",
+                                                   "left_semi")
+    credits = crew.select("title_id", F.explode(F.array(
+        F.struct(F.lit("director").alias("role"), F.col("directors").alias("ids")),
+        F.struct(F.lit("writer").alias("role"), F.col("writers").alias("ids")))).alias("r")) \
+        .select("title_id", "r.role", F.explode_outer("r.ids").alias("person_id"))
+    persons = clean_table(spark, data_dir, PEOPLE).select(
+        "person_id", F.explode("known_for").alias("known_id"))
+    targets = titles.select(F.col("title_id").alias("known_id"),
+                            F.col("primary_title").alias("known_title"))
+    hits = credits.join(persons, "person_id", "left").join(targets, "known_id", "left")
+
+    def role_list(role: str):
+        found = F.array_sort(F.collect_set(F.when(
+            (F.col("role") == role) & F.col("known_title").isNotNull(),
+            F.struct("known_id", "known_title"))))
+        return F.when(F.size(found) > 0, F.array_join(
+            F.transform(found, lambda x: x["known_title"]), cr.NAME_SEPARATOR))
+
+    return hits.groupBy("title_id").agg(
+        role_list("writer").alias("writer_known_for"),
+        role_list("director").alias("director_known_for"))

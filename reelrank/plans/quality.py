@@ -111,7 +111,9 @@ def comma_cut_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def id_substring_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of distinct valid title ids where one occurs inside the other."""
-    ids = clean_table(spark, data_dir, TITLES).select("title_id")
+    from reelrank.operators.joins import materialize
+
+    ids = materialize(clean_table(spark, data_dir, TITLES).select("title_id"))
     longs = ids.select(F.col("title_id").alias("long_id"))
     shorts = ids.select(F.col("title_id").alias("short_id"))
     lengths = key_lengths(shorts, "short_id")

@@ -141,15 +141,14 @@ def documented_report_rows(catalog: CleanCatalog, ratings: DataFrame,
     names = resolve_names(edges, people)
     known = known_for_exact(edges, people,
                             lambda keys, col: catalog.for_keys(TITLES, keys, col))
-    out = with_crew
-    for role, _ in ROLES:
-        out = out.join(
-            names.where(F.col("role") == role).select(
-                "title_id", F.col("names").alias(f"{role}_name")), "title_id", "left")
-        out = out.join(
-            known.where(F.col("role") == role).select(
-                "title_id", F.col("known_for").alias(f"{role}_known_for")), "title_id", "left")
-    return out
+    # One row per title for each result, so each is computed and joined once.
+    names_wide = names.groupBy("title_id").agg(*[
+        F.max(F.when(F.col("role") == role, F.col("names"))).alias(f"{role}_name")
+        for role, _ in ROLES])
+    known_wide = known.groupBy("title_id").agg(*[
+        F.max(F.when(F.col("role") == role, F.col("known_for"))).alias(f"{role}_known_for")
+        for role, _ in ROLES])
+    return with_crew.join(names_wide, "title_id", "left").join(known_wide, "title_id", "left")
 
 
 def top_titles_report_documented(spark: SparkSession, data_dir: str, title_type: str = "movie",
