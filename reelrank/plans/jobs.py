@@ -70,6 +70,11 @@ def run_clean(spark: SparkSession, data_dir: str, output_dir: str) -> None:
     write_quarantine(ingest.quarantine_bad_lines(spark, data_dir), f"{output_dir}/quarantine")
 
 
+def run_quarantine_bad_lines(spark: SparkSession, data_dir: str, output_dir: str) -> str:
+    """The clean reading's rejected lines of all dumps, partitioned by table name."""
+    return write_quarantine(ingest.quarantine_bad_lines(spark, data_dir), f"{output_dir}/quarantine")
+
+
 def run_credit_edges(spark: SparkSession, data_dir: str, output_dir: str) -> str:
     """The credit edge table, partitioned by role."""
     return write_table(crew.credit_edges(spark, data_dir), f"{output_dir}/credit_edges", ["role"])

@@ -58,3 +58,17 @@ def test_all_types_report_writes_one_folder_per_type(spark, dump_dir, tmp_path):
         assert len(glob.glob(f"{p}/part-*.csv")) == 1
     movie = spark.read.option("header", True).csv(f"{out}/movie_20.csv")
     assert [r["rank"] for r in movie.collect()] == ["1", "2", "3", "4"]
+
+
+def test_ingest_and_clean_runs_write_tables_and_quarantine(spark, data_root, tmp_path):
+    d = f"{data_root}/odd"
+    out = str(tmp_path / "out")
+    jobs.run_ingest(spark, d, out)
+    jobs.run_clean(spark, d, out)
+    from reelrank.plans import ingest as ing
+
+    assert spark.read.parquet(f"{out}/clean/title_basics").count() == ing.clean_titles(spark, d).count()
+    assert spark.read.parquet(f"{out}/literal/title_ratings").count() == ing.ingest_ratings(spark, d).count()
+    tables = {r[0] for r in spark.read.parquet(f"{out}/quarantine").select("table_name").distinct().collect()}
+    assert tables <= {"title_basics", "title_ratings", "title_crew", "name_basics"} and tables
+    assert sorted(os.listdir(f"{out}/quarantine"))[0].startswith(("_", "table_name="))
