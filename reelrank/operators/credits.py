@@ -82,8 +82,10 @@ def known_for_substring(kept: DataFrame, text_col: str, id_col: str = "title_id"
     """
     texts = kept.select(F.col(id_col).alias("_a_id"), F.col(text_col).alias("_text")) \
         .where(F.col("_text").isNotNull() & (F.col("_text") != ""))
+    from reelrank.operators.joins import broadcast_if_small
+
     keys = kept.select(F.col(id_col).alias("_b_id"), F.col(title_col).alias("_b_title"))
-    pairs = contains_join(texts, "_text", keys, "_b_id", broadcast_keys=True)
+    pairs = contains_join(texts, "_text", broadcast_if_small(keys), "_b_id")
     return pairs.groupBy("_a_id").agg(
         joined_in_order(F.col("_b_title"), F.concat_ws("\u0000", "_b_id", "_b_title"))
         .alias("_known_for"))

@@ -144,5 +144,6 @@ def count_below(df: DataFrame, value: str, partitions: int | None = None) -> Dat
     offsets = totals.select("_part", F.coalesce(F.sum("_part_n").over(
         Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
         .alias("_offset"))
+    # One row per range partition.
     return counts.join(F.broadcast(offsets), "_part").select(
         value, (F.col("_offset") + F.col("_before")).alias("below"), F.col("_n").alias("rows"))

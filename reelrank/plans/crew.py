@@ -158,6 +158,7 @@ def hot_credit_share(spark: SparkSession, data_dir: str, k: int = 10) -> DataFra
         edges.groupBy("role", "person_id").agg(F.count(F.lit(1)).alias("credits")))
     totals = per_person.groupBy("role").agg(F.sum("credits").alias("_total"))
     top = top_n_per_group(per_person, ["role"], [F.desc("credits"), F.asc("person_id")], k)
+    # One row per role.
     return top.join(F.broadcast(totals), "role").select(
         "role", "rank", "person_id", "credits",
         (F.col("credits") / F.col("_total")).alias("share"))
