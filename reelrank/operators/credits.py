@@ -72,20 +72,27 @@ def known_for_exact(edges: DataFrame, people: DataFrame, titles_for, match_type:
         joined_in_order(F.col("known_title"), F.col("known_id")).alias("known_for"))
 
 
-def known_for_substring(kept: DataFrame, text_col: str, id_col: str = "title_id",
-                        title_col: str = "primary_title") -> DataFrame:
-    """The literal known-for lookup among a small set of kept rows.
+def known_for_substring(kept: DataFrame, text_cols: tuple[str, ...], id_col: str = "title_id",
+                        title_col: str = "primary_title") -> list[DataFrame]:
+    """The literal known-for lookup among a small set of kept rows, for each known-for column.
 
     For each kept row with a non-empty known-for text, the primary titles of kept rows whose id
     occurs in that text as a substring, joined with " , " in id order.  Grouped by the row's id,
-    so rows repeated by duplicate people share one combined value.
+    so rows repeated by duplicate people share one combined value.  The key set (the kept ids)
+    is size-checked and measured once for all columns.
     """
-    texts = kept.select(F.col(id_col).alias("_a_id"), F.col(text_col).alias("_text")) \
-        .where(F.col("_text").isNotNull() & (F.col("_text") != ""))
     from reelrank.operators.joins import broadcast_if_small
+    from reelrank.operators.substrings import key_lengths
 
     keys = kept.select(F.col(id_col).alias("_b_id"), F.col(title_col).alias("_b_title"))
-    pairs = contains_join(texts, "_text", broadcast_if_small(keys), "_b_id")
-    return pairs.groupBy("_a_id").agg(
-        joined_in_order(F.col("_b_title"), F.concat_ws("\u0000", "_b_id", "_b_title"))
-        .alias("_known_for"))
+    lengths = key_lengths(keys, "_b_id")
+    keys = broadcast_if_small(keys)
+    results = []
+    for text_col in text_cols:
+        texts = kept.select(F.col(id_col).alias("_a_id"), F.col(text_col).alias("_text")) \
+            .where(F.col("_text").isNotNull() & (F.col("_text") != ""))
+        pairs = contains_join(texts, "_text", keys, "_b_id", lengths=lengths)
+        results.append(pairs.groupBy("_a_id").agg(
+            joined_in_order(F.col("_b_title"), F.concat_ws("\u0000", "_b_id", "_b_title"))
+            .alias("_known_for")))
+    return results

@@ -80,10 +80,9 @@ def coded_report_rows(titles: DataFrame, ratings: DataFrame, crew: DataFrame, pe
              .join(w, F.col("writers") == F.col("_w_id"), "left"))
     named = materialize(named)
 
-    writer_kf = known_for_substring(named, "_w_known").withColumnRenamed(
-        "_known_for", "writer_known_for")
-    director_kf = known_for_substring(named, "_d_known").withColumnRenamed(
-        "_known_for", "director_known_for")
+    writer_kf, director_kf = known_for_substring(named, ("_w_known", "_d_known"))
+    writer_kf = writer_kf.withColumnRenamed("_known_for", "writer_known_for")
+    director_kf = director_kf.withColumnRenamed("_known_for", "director_known_for")
     return (named.join(writer_kf, F.col("title_id") == F.col("_a_id"), "left").drop("_a_id")
             .join(director_kf, F.col("title_id") == F.col("_a_id"), "left").drop("_a_id"))
 
