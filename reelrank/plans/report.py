@@ -70,8 +70,9 @@ def coded_report_rows(titles: DataFrame, ratings: DataFrame, crew: DataFrame, pe
 
     credited = kept.select(F.col("directors").alias("id")).unionByName(
         kept.select(F.col("writers").alias("id")))
-    matches_ = shrink_to_keys(people, "person_id", credited, "id").select(
-        "person_id", "name", F.get("known_for", 0).alias("known_text"))
+    # The matched people are read by both role lookups, so they are written once.
+    matches_ = materialize(shrink_to_keys(people, "person_id", credited, "id").select(
+        "person_id", "name", F.get("known_for", 0).alias("known_text")))
     d = matches_.select(F.col("person_id").alias("_d_id"), F.col("name").alias("director_name"),
                         F.col("known_text").alias("_d_known"))
     w = matches_.select(F.col("person_id").alias("_w_id"), F.col("name").alias("writer_name"),
