@@ -6,6 +6,10 @@
 write one CSV file into ``<output_dir>/<type>_<N>.csv`` together with a quarantine of rejected
 lines; every other job writes its result as Parquet to ``<output_dir>/<job>``.  Under
 ``spark-submit`` the submitted session and its settings are used.
+
+The streaming jobs ``stream_daily_ratings`` and ``stream_votes_by_day`` take the folder that
+daily dump files land in as ``<data_dir>`` and keep their table, checkpoint and quarantine under
+``<output_dir>``; each run processes what has landed since the last one.
 """
 
 from __future__ import annotations
@@ -66,8 +70,12 @@ def main(argv=None) -> None:
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     jobs = available_jobs()
+    streams = ("stream_daily_ratings", "stream_votes_by_day")
     if args.list or not args.job:
-        print("\n".join(sorted(jobs)))
+        print("\n".join(sorted(list(jobs) + list(streams))))
+        return
+    if args.job in streams and args.data_dir and args.output_dir:
+        run_stream(args.job, args.data_dir, args.output_dir.rstrip("/"))
         return
     if args.job not in jobs or not args.data_dir or not args.output_dir:
         parser.error("give a known job, a data folder and an output folder")
@@ -83,5 +91,22 @@ def main(argv=None) -> None:
         result.write.mode("overwrite").parquet(f"{args.output_dir.rstrip('/')}/{args.job}")
 
 
+def run_stream(job: str, landing_dir: str, out: str) -> None:
+    """Process the landed daily dump files once and update the job's table under ``out``."""
+    from reelrank.streaming import daily as stream
+
+    spark = SparkSession.builder.appName(f"reelrank-{job}").getOrCreate()
+    if job == "stream_daily_ratings":
+        query = stream.latest_ratings_stream(spark, landing_dir, f"{out}/{job}",
+                                             f"{out}/_checkpoints/{job}", f"{out}/quarantine_daily")
+    else:
+        query = stream.votes_by_day_stream(spark, landing_dir, f"{out}/{job}_winners",
+                                           f"{out}/_checkpoints/{job}")
+    query.awaitTermination()
+    if job == "stream_votes_by_day":
+        stream.votes_by_day(spark, f"{out}/{job}_winners").write.mode("overwrite") \
+            .parquet(f"{out}/{job}")
+
+
 if __name__ == "__main__":
     main()
