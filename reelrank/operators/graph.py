@@ -54,6 +54,8 @@ def connected_components(members: DataFrame, max_iterations: int = 100) -> DataF
         labels = jumped
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"components did not converge in {max_iterations} iterations")
     return labels.select("person_id", F.col("label").alias("component_id"))
 
 
