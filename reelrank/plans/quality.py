@@ -10,7 +10,6 @@ from reelrank.functions.lines import (
 )
 from reelrank.functions.numbers import four_digit_year, matches
 from reelrank.operators import clean
-from reelrank.operators.credits import credit_edges
 from reelrank.operators.substrings import contains_join, key_lengths
 from reelrank.plans.ingest import union_all
 from reelrank.plans.inputs import clean_table

@@ -1,9 +1,7 @@
 import csv
-import datetime as dt
 import glob
 import math
 
-from pyspark.sql import functions as F
 
 from reelrank.plans import catalog, daily, ranking, regression, report
 from reelrank.sinks.files import write_report_csv
