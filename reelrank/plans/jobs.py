@@ -84,12 +84,12 @@ RATING_BUCKETS = 64
 
 
 def run_merge_daily_ratings(spark: SparkSession, data_dir: str, table_dir: str,
-                            quarantine_dir: str, until=None) -> None:
+                            quarantine_dir: str, until=None, buckets: int = RATING_BUCKETS) -> None:
     """Upsert current ratings into ``table_dir`` (bucketed by title id) and quarantine unusable
     daily rows.  The per-title winner is a maximum over (as_of, values), so re-running with the
     same input leaves the table unchanged."""
     dl.daily_rejects(read_daily(spark, data_dir)).write.mode("overwrite").parquet(quarantine_dir)
     merged = merge_daily_ratings(spark, data_dir, until).withColumn(
-        "bucket", F.pmod(F.xxhash64("title_id"), F.lit(RATING_BUCKETS)).cast("int"))
+        "bucket", F.pmod(F.xxhash64("title_id"), F.lit(buckets)).cast("int"))
     max_merge_upsert(spark, merged, table_dir, key=["title_id"],
                      order=["as_of", "average_rating", "num_votes"], partition_col="bucket")
