@@ -2,6 +2,7 @@ import csv
 import glob
 import math
 
+import pytest
 
 from reelrank.plans import catalog, daily, ranking, regression, report
 from reelrank.sinks.files import write_report_csv
@@ -25,13 +26,27 @@ def test_report_csv_keeps_empty_and_null_apart(spark, dump_dir, tmp_path):
     assert len(glob.glob(f"{path}/part-*.csv")) == 1
 
 
-def test_top_n_is_prefix_of_top_n_plus_one(spark, data_root):
+@pytest.mark.parametrize("job", ["rank_titles", "rank_titles_documented"])
+def test_top_n_is_prefix_of_top_n_plus_one(spark, data_root, job):
     d = f"{data_root}/sf0.01"
-    a = [tuple(r) for r in ranking.rank_titles_documented(spark, d, "movie", 10).orderBy("rank").collect()]
-    b = [tuple(r) for r in ranking.rank_titles_documented(spark, d, "movie", 11).orderBy("rank").collect()]
+    fn = getattr(ranking, job)
+    a = [tuple(r) for r in fn(spark, d, "movie", 10).orderBy("rank").collect()]
+    b = [tuple(r) for r in fn(spark, d, "movie", 11).orderBy("rank").collect()]
     assert a == b[:10]
 
 
+def test_filtered_clean_read_filters_before_the_dedup_shuffle(spark, data_root):
+    from reelrank.plans.inputs import clean_table_for_keys
+
+    keys = spark.createDataFrame([("nm000000777",)], "person_id string")
+    df = clean_table_for_keys(spark, f"{data_root}/sf0.01", "name_basics", keys, "person_id")
+    plan = df._jdf.queryExecution().executedPlan().toString().splitlines()
+    semi = next(i for i, line in enumerate(plan) if "LeftSemi" in line)
+    dedup_shuffle = next(i for i, line in enumerate(plan)
+                         if "Exchange hashpartitioning(id" in line)
+    assert semi > dedup_shuffle  # printed deeper: the semi join runs before the shuffle
+
+
 def test_daily_top_titles_matches_per_day_reruns(spark, data_root):
     d = f"{data_root}/sf0.001"
     got = daily.daily_top_titles(spark, d).collect()
