@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from reelrank.operators.substrings import contains_join
 
+# Credit roles and the crew columns that list them.
 ROLES = (("director", "directors"), ("writer", "writers"))
+# Separator between names (and known-for titles) in the report, with a space on each side.
 NAME_SEPARATOR = " , "
 
 

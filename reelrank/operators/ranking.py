@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.numbers import round_half_even
 
+# Titles need strictly more than this many votes to be ranked.
 MIN_VOTES = 50
 # Above this many rows a top-N is not broadcast into joins.
 BROADCAST_ROW_LIMIT = 100_000

@@ -18,6 +18,7 @@ DAILY = "ratings_daily"
 # First field of a header line in any dump.
 HEADER_IDS = ("tconst", "nconst")
 
+# How the dumps mark a missing value.
 NULL_MARKER = "\\N"
 
 
