@@ -84,40 +84,34 @@ def weighted_pagerank(members: DataFrame, damping: float = 0.85, tolerance: floa
 
     With x(u) = r(u) / W(u), where W(u) = sum over u's rows of (row size - 1) is u's total edge
     weight, the update r'(v) = (1-d)/n + d * sum_u r(u) w(u,v) / W(u) equals
-    (1-d)/n + d * (sum over v's rows of S(row) - c(v) * x(v)), where S(row) = sum of x over the
-    row's members and c(v) is the number of rows of v.  So each iteration needs only per-row
-    sums.  Rows with a single member carry no edge and people without edges are left out.
+    (1-d)/n + d * sum over v's rows of (S(row) - x(v)), where S(row) = sum of x over the row's
+    members.  So an iteration is one join of the ranks to the memberships, a sum per row (a
+    window over the row's few members) and a sum per person.  Rows with a single member carry no
+    edge and people without edges are left out.
     """
-    sized = members.join(
-        members.groupBy("row_id").agg(F.count(F.lit(1)).alias("_size")), "row_id")
-    linked = _checkpoint(sized.where(F.col("_size") >= 2))
-    static = _checkpoint(linked.groupBy("person_id").agg(
-        F.sum(F.col("_size") - 1).cast("double").alias("weight"),
-        F.count(F.lit(1)).cast("double").alias("rows")))
-    n = static.count()
+    from pyspark.sql import Window
+
+    sized = members.withColumn("_size", F.count(F.lit(1)).over(Window.partitionBy("row_id")))
+    linked = sized.where(F.col("_size") >= 2)
+    weights = linked.groupBy("person_id").agg(
+        F.sum(F.col("_size") - 1).cast("double").alias("weight"))
+    member_rows = _checkpoint(linked.select("row_id", "person_id").join(weights, "person_id"))
+    n = weights.count()
     spark = members.sparkSession
     if n == 0:
         return spark.createDataFrame([], "person_id string, rank_score double")
-    member_pairs = linked.select("row_id", "person_id")
-    ranks = _checkpoint(static.select("person_id", F.lit(1.0 / n).alias("r")))
+    ranks = _checkpoint(weights.select("person_id", F.lit(1.0 / n).alias("r")))
+    per_row = Window.partitionBy("row_id")
     for i in range(1, max_iterations + 1):
-        x = ranks.join(static, "person_id").select(
-            "person_id", (F.col("r") / F.col("weight")).alias("x"), "rows")
-        row_sum = member_pairs.join(x.select("person_id", "x"), "person_id") \
-            .groupBy("row_id").agg(F.sum("x").alias("s"))
-        incoming = member_pairs.join(row_sum, "row_id").groupBy("person_id") \
-            .agg(F.sum("s").alias("s"))
-        new = x.join(incoming, "person_id").select(
-            "person_id",
-            (F.lit((1.0 - damping) / n) + F.lit(damping) * (F.col("s") - F.col("rows") * F.col("x")))
-            .alias("r"))
-        new = _checkpoint(new)
+        x = member_rows.join(ranks, "person_id").withColumn("x", F.col("r") / F.col("weight"))
+        contrib = x.select("person_id", (F.sum("x").over(per_row) - F.col("x")).alias("c"))
+        new = _checkpoint(contrib.groupBy("person_id").agg(
+            (F.lit((1.0 - damping) / n) + F.lit(damping) * F.sum("c")).alias("r")))
+        delta = None
         if i % check_every == 0:
             delta = new.join(ranks.withColumnRenamed("r", "_old"), "person_id") \
                 .agg(F.max(F.abs(F.col("r") - F.col("_old"))).alias("d")).collect()[0]["d"]
-            ranks = new
-            if delta is not None and delta < tolerance:
-                break
-        else:
-            ranks = new
+        ranks = new
+        if delta is not None and delta < tolerance:
+            break
     return ranks.select("person_id", F.col("r").alias("rank_score"))
