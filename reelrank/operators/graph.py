@@ -31,21 +31,23 @@ def memberships(edges: DataFrame, row_col: str = "title_id",
 def connected_components(members: DataFrame, max_iterations: int = 100) -> DataFrame:
     """``person_id, component_id``: the least person id reachable from each person.
 
-    Min-label propagation through rows, with pointer jumping (a person also adopts its label's
-    label), so long chains shrink quickly.  Stops when no label changes.
+    Min-label propagation through rows: each membership takes the least label of its row (a
+    window over the row's few members), each person the least over its rows, and then pointer
+    jumping (a person also adopts its label's label) shrinks long chains quickly.  Stops when no
+    label changes.
     """
+    from pyspark.sql import Window
+
     members = _checkpoint(members)
     labels = _checkpoint(members.select("person_id").distinct()
                          .withColumn("label", F.col("person_id")))
+    per_row = Window.partitionBy("row_id")
     for _ in range(max_iterations):
-        row_min = members.join(labels, "person_id").groupBy("row_id") \
-            .agg(F.min("label").alias("row_label"))
-        spread = members.join(row_min, "row_id").groupBy("person_id") \
-            .agg(F.min("row_label").alias("spread"))
-        step = labels.join(spread, "person_id", "left").select(
-            "person_id", F.least("label", F.coalesce("spread", "label")).alias("label"))
-        jumped = step.alias("a").join(
-            step.select(F.col("person_id").alias("_p"), F.col("label").alias("_ll")),
+        spread = members.join(labels, "person_id") \
+            .select("person_id", F.min("label").over(per_row).alias("_row_label")) \
+            .groupBy("person_id").agg(F.min("_row_label").alias("label"))
+        jumped = spread.join(
+            spread.select(F.col("person_id").alias("_p"), F.col("label").alias("_ll")),
             F.col("label") == F.col("_p"), "left").select(
             "person_id", F.least("label", F.coalesce("_ll", "label")).alias("label"))
         jumped = _checkpoint(jumped)
