@@ -112,3 +112,17 @@ def test_approximate_percentiles_are_within_rank_error(spark, data_root):
             v = row[f"p{p:02d}"]
             positions = [i + 1 for i, x in enumerate(vals) if x == v]
             assert positions and min(abs(pos - target) for pos in positions) <= 0.01 * n + 1e-9
+
+
+def test_report_csv_round_trips_quotes_and_commas(spark, tmp_path):
+    # Made-up report row with a quote, a comma and an empty field.
+    row = [(1, 'The "Best", Part 2', "", None, "W", "No", "2001", "90", "[Drama]", 7.5, 120, "", "")]
+    schema = ("rank int, primary_title string, original_title string, director_name string, "
+              "writer_name string, is_adult string, start_year string, runtime_minutes string, "
+              "genres string, average_rating double, num_votes int, writer_known_for string, "
+              "director_known_for string")
+    path = write_report_csv(spark.createDataFrame(row, schema), str(tmp_path), "movie", 1)
+    text = open(glob.glob(f"{path}/part-*.csv")[0], encoding="utf-8").read().splitlines()
+    fields = next(csv.reader([text[1]]))
+    assert fields[1] == 'The "Best", Part 2' and fields[2] == "" and fields[3] == ""
+    assert ',"",' in text[1]
