@@ -68,16 +68,18 @@ def with_running_baseline(df: DataFrame, group: str = "title_type",
 
 
 def with_global_baseline(df: DataFrame, group: str = "title_type",
-                         votes: str = "num_votes") -> DataFrame:
+                         votes: str = "num_votes", single_group: bool = False) -> DataFrame:
     """Add ``baseline``: rounded mean votes over all rows of the same group.
 
     ``df`` should be materialized (it is read twice).  The per-group table (one row per title
-    type) is joined back through a size-checked broadcast.
+    type) is joined back by broadcast: directly when ``df`` holds a single group (one row), else
+    after a size check.
     """
     from reelrank.operators.joins import broadcast_if_small
 
     per_group = df.groupBy(group).agg(round_half_even(F.avg(votes)).alias("baseline"))
-    return df.join(broadcast_if_small(per_group), group, "inner")
+    small = F.broadcast(per_group) if single_group else broadcast_if_small(per_group)
+    return df.join(small, group, "inner")
 
 
 def with_score(df: DataFrame) -> DataFrame:

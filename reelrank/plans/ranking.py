@@ -37,7 +37,8 @@ def rank_documented(titles: DataFrame, ratings: DataFrame, title_type: str | Non
                     n: int = 20, min_votes: int = MIN_VOTES) -> DataFrame:
     """Top N per type (one type, or every type when ``title_type`` is None) of the clean reading."""
     scored = with_score(with_global_baseline(
-        eligible_titles(titles, ratings, title_type, min_votes)))
+        eligible_titles(titles, ratings, title_type, min_votes),
+        single_group=title_type is not None))
     if title_type is None:
         return top_n_per_group(scored, ["title_type"], ranking_order(), n)
     return top_n(scored, n, ranking_order())
@@ -47,7 +48,8 @@ def scored_documented(titles: DataFrame, ratings: DataFrame, title_type: str | N
                       min_votes: int = MIN_VOTES) -> DataFrame:
     """Every eligible title with its documented baseline and score (no top-N cut)."""
     return with_score(with_global_baseline(
-        eligible_titles(titles, ratings, title_type, min_votes)))
+        eligible_titles(titles, ratings, title_type, min_votes),
+        single_group=title_type is not None))
 
 
 def rank_titles(spark: SparkSession, data_dir: str, title_type: str = "movie",
