@@ -180,3 +180,30 @@ def coverage_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("_crew").isNull()).alias("no_crew"),
         F.count_if(F.coalesce(F.col("_no_credit"), F.lit(False))).alias("no_credit"),
         F.count_if(F.coalesce(F.col("_unresolved"), F.lit(False))).alias("unresolved"))
+
+
+# The title types the catalog documents, in their canonical spelling.
+CANONICAL_TITLE_TYPES = ("tvEpisode", "movie", "short", "tvSeries", "video", "tvMovie",
+                         "tvMiniSeries", "tvSpecial", "videoGame", "tvShort")
+
+
+def title_type_variants(spark: SparkSession, data_dir: str, min_votes: int = 50) -> DataFrame:
+    """Raw title-type spellings of valid titles, the canonical type each one stands for (same text
+    after trimming and ignoring case, NULL when none), and how many titles and eligible titles
+    (rated with more than ``min_votes`` votes) carry it.  Rankings match types exactly, so every
+    title under a misspelt variant is missing from its type's ranking.
+    """
+    canon = spark.createDataFrame([(t.lower(), t) for t in CANONICAL_TITLE_TYPES],
+                                  "_key string, canonical_type string")
+    titles = clean_table(spark, data_dir, TITLES).select("title_id", "title_type")
+    ratings = clean_table(spark, data_dir, RATINGS).select("title_id", "num_votes")
+    per_type = titles.join(ratings, "title_id", "left").groupBy("title_type").agg(
+        F.count(F.lit(1)).alias("titles"),
+        F.count_if(F.col("num_votes") > min_votes).alias("eligible_titles"))
+    # Ten canonical names: a fixed, tiny table.
+    joined = per_type.join(F.broadcast(canon), F.lower(F.trim(F.col("title_type"))) == F.col("_key"),
+                           "left")
+    return joined.select(
+        "title_type", "canonical_type",
+        F.coalesce(F.col("title_type") == F.col("canonical_type"), F.lit(False)).alias("is_canonical"),
+        "titles", "eligible_titles")
