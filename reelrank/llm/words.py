@@ -58,6 +58,10 @@ class Block:
     first: int
     words: np.ndarray
     bounds: np.ndarray
+    text: np.ndarray  # lower-cased bytes of all texts, which begin at ``cuts``
+    cuts: np.ndarray
+    starts: np.ndarray  # of each word in ``text``
+    ends: np.ndarray
 
     @property
     def rows(self) -> int:
@@ -72,6 +76,15 @@ class Block:
         """Hash of the n words from each position; only valid where ``left() >= n``."""
         return ngrams(self.words, n)
 
+    def heads(self, size: int) -> np.ndarray:
+        """Hash of each word's first ``size`` bytes, or of all if it has no more."""
+        return _hashes(self.text, self.starts, np.minimum(self.starts + size, self.ends))
+
+    def characters(self, at: np.ndarray, row: np.ndarray) -> np.ndarray:
+        """Offsets in code points, from the beginning of its text, of byte offsets in ``text``."""
+        before = np.concatenate([[0], np.cumsum((self.text & 0xC0) != 0x80)])
+        return before[at] - before[self.cuts[row]]
+
 
 def ngrams(words: np.ndarray, n: int) -> np.ndarray:
     padded = np.concatenate([words, np.zeros(n, np.uint64)])
@@ -99,20 +112,19 @@ def word_blocks(texts: pa.Array, is_word: np.ndarray) -> Iterator[Block]:
         first = last
 
 
+def _hashes(text: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    up, down = _powers(1 << max(20, len(text).bit_length()))
+    sums = np.zeros(len(text) + 1, np.uint64)
+    np.cumsum((text.astype(np.uint64) + np.uint64(1)) * up[: len(text)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * down[starts])
+
+
 def _block(first: int, text: np.ndarray, cuts: np.ndarray, is_word: np.ndarray) -> Block:
-    if not len(text):
-        return Block(first, np.zeros(0, np.uint64), np.zeros(len(cuts), np.int64))
     inside = is_word[text]
     edge = np.zeros(len(text) + 1, dtype=bool)
     edge[cuts] = True
-    start = inside.copy()
+    start, end = inside.copy(), inside.copy()
     start[1:] &= ~inside[:-1] | edge[1:-1]
-    end = inside.copy()
     end[:-1] &= ~inside[1:] | edge[1:-1]
     starts, ends = np.flatnonzero(start), np.flatnonzero(end) + 1
-    size = 1 << max(20, int(len(text)).bit_length())
-    up, down = _powers(size)
-    sums = np.zeros(len(text) + 1, np.uint64)
-    np.cumsum((text.astype(np.uint64) + np.uint64(1)) * up[: len(text)], out=sums[1:])
-    words = mix((sums[ends] - sums[starts]) * down[starts])
-    return Block(first, words, np.searchsorted(starts, cuts))
+    return Block(first, _hashes(text, starts, ends), np.searchsorted(starts, cuts), text, cuts, starts, ends)
