@@ -204,16 +204,19 @@ def placed(pieces: DataFrame) -> DataFrame:
     return pieces.join(numbered, "_piece").drop("_piece")
 
 
-def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of every document lies in the training sequences.
+def packed_pieces(docs: DataFrame, key: str = "doc_id", tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of every row of ``docs`` (with a ``text``) lies in the training sequences.
 
     ``tokenizer_dir`` defaults to the environment's TOKENIZER_DIR.  NULL and empty texts are one
-    end-of-document token; repeated rows are packed one by one.
+    end-of-document token; repeated rows are packed one by one; other columns are ignored.
     """
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    pieces = token_pieces(docs, "doc_id", tokenizer_dir or os.environ["TOKENIZER_DIR"])
-    return placed(pieces.withColumnRenamed("key", "doc_id")).select(
-        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+    pieces = token_pieces(docs, key, tokenizer_dir or os.environ["TOKENIZER_DIR"])
+    return placed(pieces).select(F.col("key").alias(key), "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pieces of all ``documents`` in their sequences."""
+    return packed_pieces(spark.read.parquet(f"{data_dir}/documents.parquet"))
 
 
 def packed_sequences(docs: DataFrame, key: str = "doc_id", tokenizer_dir: str | None = None) -> DataFrame:
