@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import base64
 import os
-import re
 import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -35,7 +34,15 @@ VOCABULARY = "byte_bpe_50k.tiktoken"
 #: How byte-level BPE vocabularies of this family split a text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-ODD_SPACE = re.compile(r"^\s|\s\s|\s$")
+#: Words whose ids each worker remembers.
+KNOWN_WORDS = 500_000
+
+
+def _plainly_spaced(text: str) -> bool:
+    """Whether white space is single spaces and line feeds only, none of them next to another or
+    at an end.  Other white space isn't printable."""
+    return text.strip() == text and text.replace("\n", "").isprintable() \
+        and not any(pair in text for pair in ("  ", "\n\n", " \n", "\n "))
 
 
 @lru_cache(maxsize=2)
@@ -51,22 +58,27 @@ def token_encoder(tokenizer_dir: str) -> Callable[[str], np.ndarray]:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     encode = tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
                                special_tokens={}).encode_ordinary
+    begins_word = np.zeros(max(ranks.values()) + 1, dtype=bool)
+    begins_word[[rank for token, rank in ranks.items() if token.startswith(b" ")]] = True
     known: dict[str, bytes] = {}
 
-    def word_ids(word: str) -> bytes:
-        ids = np.array(encode(" " + word), np.uint32).tobytes()
-        if len(word) < 32:
-            if len(known) > 200_000:
-                known.clear()
-            known[word] = ids
-        return ids
+    def learn(words: list[str]) -> Iterator[bytes]:
+        """Ids of each word, from one call: a token that starts with a space begins a word."""
+        found = np.array(encode(" " + " ".join(words)), np.uint32)
+        data, cuts = found.tobytes(), [*(np.flatnonzero(begins_word[found]) * 4).tolist(), len(found) * 4]
+        for word, lo, hi in zip(words, cuts, cuts[1:], strict=True):
+            if len(word) < 32 and len(known) < KNOWN_WORDS:  # the common words come early
+                known[word] = data[lo:hi]
+            yield data[lo:hi]
 
     def ids(text: str) -> np.ndarray:
-        if ODD_SPACE.search(text):
+        if not _plainly_spaced(text):
             return np.array(encode(text), np.uint32)
         first, *words = text.split(" ")
-        get = known.get
-        found = [get(w) or word_ids(w) for w in words]
+        found = list(map(known.get, words))
+        if None in found:
+            new = learn([w for w, f in zip(words, found, strict=True) if f is None])
+            found = [next(new) if f is None else f for f in found]
         return np.frombuffer(np.array(encode(first), np.uint32).tobytes() + b"".join(found), np.uint32)
 
     return ids
