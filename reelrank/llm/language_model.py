@@ -152,7 +152,8 @@ def word_counts(texts: DataFrame) -> DataFrame:
                 if train:
                     counts.update(words)
                 else:
-                    counts.update(dict.fromkeys(set(words) - counts.keys(), 0))
+                    for word in set(words):
+                        counts.setdefault(word, 0)
                 if len(counts) > _FLUSH:
                     yield flush()
         yield flush()

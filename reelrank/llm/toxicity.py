@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from reelrank.llm.words import ALNUM, Block, mix, word_blocks
 
 #: Most documents of each label, and their longest text, that the field is fitted on.
-SAMPLE_DOCUMENTS = 1200
+SAMPLE_DOCUMENTS = 1000
 SAMPLE_CHARS = 10_000
 THRESHOLD = 0.3
 
