@@ -23,7 +23,12 @@ from pyspark.sql import SparkSession
 
 import reelrank.plans as plans_pkg
 
-REPORTS = {
+#: Jobs that write more than their result, and what runs them.
+WRITERS = {
+    "merge_daily_ratings": "run_merge_daily_ratings_under",
+    "quarantine_bad_lines": "run_quarantine_bad_lines",
+    "export_titles_partitioned": "run_export_titles_partitioned",
+    "credit_edges": "run_credit_edges",
     "top_titles_report": "run_top_titles_report",
     "top_titles_report_documented": "run_top_titles_report_documented",
     "top_titles_report_latest": "run_top_titles_report_latest",
@@ -82,13 +87,19 @@ def main(argv=None) -> None:
     params = dict(p.split("=", 1) for p in args.param)
     params = {k: _value(v) for k, v in params.items()}
     spark = SparkSession.builder.appName(f"reelrank-{args.job}").getOrCreate()
-    if args.job in REPORTS:
-        from reelrank.plans import jobs as runners
+    from reelrank.plans import ingest
+    from reelrank.plans import jobs as runners
+    from reelrank.sinks.files import write_quarantine
 
-        getattr(runners, REPORTS[args.job])(spark, args.data_dir, args.output_dir, **params)
+    if args.job in WRITERS:
+        getattr(runners, WRITERS[args.job])(spark, args.data_dir, args.output_dir, **params)
     else:
         result = jobs[args.job](spark, args.data_dir, **params)
         result.write.mode("overwrite").parquet(f"{args.output_dir.rstrip('/')}/{args.job}")
+        if args.job.startswith("clean_"):
+            write_quarantine(ingest.quarantine_bad_lines(spark, args.data_dir), f"{args.output_dir}/quarantine")
+        elif args.job.startswith("ingest_"):
+            write_quarantine(ingest.ingest_rejects(spark, args.data_dir), f"{args.output_dir}/literal_quarantine")
 
 
 def run_stream(job: str, landing_dir: str, out: str) -> None:

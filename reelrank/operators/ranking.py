@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.numbers import round_half_even
+from reelrank.session import checkpoint_root
 
 # Titles need strictly more than this many votes to be ranked.
 MIN_VOTES = 50
@@ -139,7 +140,9 @@ def count_below(df: DataFrame, value: str, partitions: int | None = None) -> Dat
         counts = counts.repartitionByRange(partitions, value)
     else:
         counts = counts.repartitionByRange(value)
-    counts = counts.withColumn("_part", F.spark_partition_id())
+    # Written once: evaluated again, range partitioning may cut elsewhere and renumber the parts.
+    checkpoint_root(df.sparkSession)
+    counts = counts.withColumn("_part", F.spark_partition_id()).checkpoint()
     within = Window.partitionBy("_part").orderBy(value).rowsBetween(
         Window.unboundedPreceding, -1)
     counts = counts.withColumn("_before", F.coalesce(F.sum("_n").over(within), F.lit(0)))

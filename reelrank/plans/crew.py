@@ -113,9 +113,9 @@ def crew_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
         "title_id",
         F.explode(F.array(
             F.struct(F.lit("director").alias("role"),
-                     F.coalesce(F.size(F.array_distinct("directors")), F.lit(0)).alias("crew_size")),
+                     F.size(F.array_distinct(F.coalesce("directors", F.array()))).alias("crew_size")),
             F.struct(F.lit("writer").alias("role"),
-                     F.coalesce(F.size(F.array_distinct("writers")), F.lit(0)).alias("crew_size")),
+                     F.size(F.array_distinct(F.coalesce("writers", F.array()))).alias("crew_size")),
         )).alias("s")).select("title_id", "s.role", F.col("s.crew_size").cast("int").alias("crew_size"))
     return sized.join(titles, "title_id", "inner").groupBy("title_type", "role", "crew_size") \
         .agg(F.count(F.lit(1)).alias("titles"))
@@ -201,7 +201,7 @@ def resolve_credits(spark: SparkSession, data_dir: str, title_type: str = "movie
         F.struct(F.lit("director").alias("role"), F.col("directors").alias("ids")),
         F.struct(F.lit("writer").alias("role"), F.col("writers").alias("ids")))).alias("r")) \
         .select("title_id", "r.role", F.posexplode_outer("r.ids").alias("position", "person_id"))
-    people = clean_table(spark, data_dir, PEOPLE).select("person_id", "name")
+    people = clean_table(spark, data_dir, PEOPLE).select("person_id", "name", F.lit(True).alias("_known"))
     joined = credits.join(people, "person_id", "left")
     named = F.col("name").isNotNull()
     return joined.groupBy("title_id").agg(
@@ -211,7 +211,7 @@ def resolve_credits(spark: SparkSession, data_dir: str, title_type: str = "movie
         F.when(F.count_if((F.col("role") == "writer") & named) > 0,
                cr.joined_in_order(F.when(F.col("role") == "writer", F.col("name")),
                                   F.col("position"))).alias("writer_names"),
-        F.count_if(F.col("person_id").isNotNull() & ~named).cast("int").alias("unresolved"))
+        F.count_if(F.col("person_id").isNotNull() & F.col("_known").isNull()).cast("int").alias("unresolved"))
 
 
 def resolve_known_for_documented(spark: SparkSession, data_dir: str,

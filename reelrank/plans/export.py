@@ -28,9 +28,10 @@ def titles_with_decade(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_titles_partitioned(titles: DataFrame, path: str) -> str:
     """Write titles partitioned by type and decade, replacing only the partitions present.
 
-    Rows are clustered by the partition keys first, so each task writes few files per partition.
+    Rows are clustered by the partition keys first, so each task writes few files per partition;
+    a large type and decade is spread over several tasks.
     """
-    clustered = titles.repartition("title_type", "decade")
+    clustered = titles.hint("rebalance", F.col("title_type"), F.col("decade"))
     return overwrite_partitions(clustered, path, ["title_type", "decade"])
 
 

@@ -7,16 +7,19 @@ modules; this module adds the writes.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import time
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.operators import clean, coded
 from reelrank.operators import daily as dl
-from reelrank.plans import crew, ingest, report
-from reelrank.plans.daily import merge_daily_ratings
-from reelrank.schemas import DUMP_TABLES, SPECS
+from reelrank.plans import crew, export, ingest, report
+from reelrank.plans.inputs import clean_table
+from reelrank.schemas import DUMP_TABLES, RATINGS, SPECS
 from reelrank.sinks.files import (
-    max_merge_upsert, write_quarantine, write_report_csv, write_reports_by_type, write_table,
+    read_winners, write_quarantine, write_report_csv, write_reports_by_type, write_table,
+    write_winners,
 )
 from reelrank.sources.dumps import read_daily, read_lines
 
@@ -80,16 +83,34 @@ def run_credit_edges(spark: SparkSession, data_dir: str, output_dir: str) -> str
     return write_table(crew.credit_edges(spark, data_dir), f"{output_dir}/credit_edges", ["role"])
 
 
-RATING_BUCKETS = 64
+def run_merge_daily_ratings(spark: SparkSession, data_dir: str, table_dir: str,
+                            quarantine_dir: str, until=None) -> None:
+    """Upsert base and daily ratings into ``table_dir`` and quarantine unusable daily rows.
+
+    Each run adds its rows; ``read_current_ratings`` gives the table's current state.
+    """
+    daily = read_daily(spark, data_dir)
+    dl.daily_rejects(daily).write.mode("overwrite").parquet(quarantine_dir)
+    base = clean_table(spark, data_dir, RATINGS).select(
+        "title_id", F.lit(None).cast("date").alias("dump_day"), F.current_timestamp().alias("loaded_at"),
+        F.lit(None).cast("string").alias("line"), "average_rating", "num_votes")
+    write_winners(base.unionByName(dl.latest_rows(daily, until)), table_dir, str(time.time_ns()))
 
 
-def run_merge_daily_ratings(spark: SparkSession, data_dir: str, table_dir: str,
-                            quarantine_dir: str, until=None, buckets: int = RATING_BUCKETS) -> None:
-    """Upsert current ratings into ``table_dir`` (bucketed by title id) and quarantine unusable
-    daily rows.  The per-title winner is a maximum over (as_of, values), so re-running with the
-    same input leaves the table unchanged."""
-    dl.daily_rejects(read_daily(spark, data_dir)).write.mode("overwrite").parquet(quarantine_dir)
-    merged = merge_daily_ratings(spark, data_dir, until).withColumn(
-        "bucket", F.pmod(F.xxhash64("title_id"), F.lit(buckets)).cast("int"))
-    max_merge_upsert(spark, merged, table_dir, key=["title_id"],
-                     order=["as_of", "average_rating", "num_votes"], partition_col="bucket")
+def run_merge_daily_ratings_under(spark: SparkSession, data_dir: str, output_dir: str, until=None) -> None:
+    """``run_merge_daily_ratings`` with the table and its quarantine in one output folder."""
+    run_merge_daily_ratings(spark, data_dir, f"{output_dir}/current_ratings", f"{output_dir}/quarantine_daily", until)
+
+
+def read_current_ratings(spark: SparkSession, table_dir: str) -> DataFrame:
+    """``title_id, average_rating, num_votes, as_of``: the daily row of the latest dump day, loaded
+    last; for titles without any, the base rating of the latest run."""
+    return read_winners(spark, table_dir, ["title_id"], ["dump_day", "loaded_at", "line"]).select(
+        "title_id", "average_rating", "num_votes", F.col("dump_day").alias("as_of"))
+
+
+def run_export_titles_partitioned(spark: SparkSession, data_dir: str, output_dir: str) -> None:
+    """Clean titles partitioned by type and decade, plus the quarantine of invalid title lines."""
+    export.export_titles_partitioned(spark, data_dir, f"{output_dir}/titles")
+    write_quarantine(ingest.quarantine_bad_lines(spark, data_dir).where(F.col("table_name") == "title_basics"),
+                     f"{output_dir}/quarantine")

@@ -1,3 +1,4 @@
+import datetime as dt
 import glob
 import os
 
@@ -37,16 +38,40 @@ def test_merge_upsert_is_idempotent(spark, data_root, tmp_path):
     table, quarantine = str(tmp_path / "ratings"), str(tmp_path / "q")
     jobs.run_merge_daily_ratings(spark, d, table, quarantine, until="2026-11-20")
     jobs.run_merge_daily_ratings(spark, d, table, quarantine)
-    first = sorted(tuple(r) for r in spark.read.parquet(table).collect())
+    first = sorted(tuple(r) for r in jobs.read_current_ratings(spark, table).collect())
     jobs.run_merge_daily_ratings(spark, d, table, quarantine)
-    second = sorted(tuple(r) for r in spark.read.parquet(table).collect())
+    second = sorted(tuple(r) for r in jobs.read_current_ratings(spark, table).collect())
     assert first == second
     from reelrank.plans.daily import merge_daily_ratings
 
     want = sorted(tuple(r) for r in merge_daily_ratings(spark, d).collect())
-    got = sorted(tuple(r) for r in spark.read.parquet(table)
-                 .select("title_id", "average_rating", "num_votes", "as_of").collect())
-    assert got == want
+    assert second == want
+
+
+def test_later_corrections_and_base_ratings_reach_the_table(spark, tmp_path, dump_dir):
+    # Made-up ratings: a correction that lowers a rating, and a changed base rating.
+    day, loaded = dt.date(2026, 11, 1), dt.datetime(2026, 11, 2)
+    table, quarantine = str(tmp_path / "ratings"), str(tmp_path / "q")
+    daily = [(day, loaded, "tt1\t8.0\t100")]
+    d = dump_dir(title_ratings=["tt1\t5.0\t9", "tt2\t8.0\t50"], ratings_daily=daily)
+    jobs.run_merge_daily_ratings(spark, d, table, quarantine)
+    d = dump_dir(title_ratings=["tt1\t5.0\t9", "tt2\t7.0\t40"],
+                 ratings_daily=[*daily, (day, loaded + dt.timedelta(hours=1), "tt1\t6.0\t90")])
+    jobs.run_merge_daily_ratings(spark, d, table, quarantine)
+    got = {tuple(r) for r in jobs.read_current_ratings(spark, table).collect()}
+    assert got == {("tt1", 6.0, 90, day), ("tt2", 7.0, 40, None)}
+
+
+def test_quarantine_forgets_repaired_dumps_and_export_has_one(spark, dump_dir, tmp_path):
+    out = str(tmp_path / "out")
+    good = "tt1\tmovie\tA\tA\t0\t1999\t\\N\t90\tDrama"
+    d = dump_dir(title_basics=[good, "tt2\tshort line"], title_ratings=["tt1\tx\t1"], title_crew=[], name_basics=[])
+    jobs.run_quarantine_bad_lines(spark, d, out)
+    jobs.run_export_titles_partitioned(spark, d, f"{out}/export")
+    assert [r["line"] for r in spark.read.parquet(f"{out}/export/quarantine").collect()] == ["tt2\tshort line"]
+    d = dump_dir(title_basics=[good, "tt2\tshort line"], title_ratings=["tt1\t5.0\t1"], title_crew=[], name_basics=[])
+    jobs.run_quarantine_bad_lines(spark, d, out)
+    assert [r["table_name"] for r in spark.read.parquet(f"{out}/quarantine").collect()] == ["title_basics"]
 
 
 def test_all_types_report_writes_one_folder_per_type(spark, dump_dir, tmp_path):
@@ -71,4 +96,4 @@ def test_ingest_and_clean_runs_write_tables_and_quarantine(spark, data_root, tmp
     assert spark.read.parquet(f"{out}/literal/title_ratings").count() == ing.ingest_ratings(spark, d).count()
     tables = {r[0] for r in spark.read.parquet(f"{out}/quarantine").select("table_name").distinct().collect()}
     assert tables <= {"title_basics", "title_ratings", "title_crew", "name_basics"} and tables
-    assert sorted(os.listdir(f"{out}/quarantine"))[0].startswith(("_", "table_name="))
+    assert {p for p in os.listdir(f"{out}/quarantine") if p[0] not in "._"} == {f"table_name={t}" for t in tables}
