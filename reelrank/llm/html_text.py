@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelrank.operators.joins import broadcast_if_small, materialize
+
 #: Share of a page's prose that its container must hold.
 PROSE_SHARE = 0.97
 #: Steps of a path that count, from its end.
@@ -162,7 +164,8 @@ def extract_text(pages: DataFrame, key: str = "page_id") -> DataFrame:
                         F.col("html").cast("string").alias("html"), page_host(F.col("url").cast("string")).alias("host"))
     votes = rows.select("host", "html").mapInArrow(vote, "host string, path string").where("path != ''") \
         .groupBy("host", "path").count()
-    winners = votes.groupBy("host").agg(F.max(F.struct("count", "path"))["path"].alias("path"))
+    # a row a host: small enough to send to every task, or else pages are shuffled by host
+    winners = broadcast_if_small(materialize(votes.groupBy("host").agg(F.max(F.struct("count", "path"))["path"].alias("path"))))
     key_type = rows.schema["key"].dataType.simpleString()
     return rows.join(winners, "host", "left").select("key", "url", "html", "path") \
         .mapInArrow(extract, f"key {key_type}, url string, path string, text string").withColumnRenamed("key", key)
