@@ -188,6 +188,19 @@ def most_known_for_titles(spark: SparkSession, data_dir: str, k: int = 20) -> Da
         "rank", "title_id", "primary_title", "people").orderBy("rank")
 
 
+def person_top_titles(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    """Per director and per writer, their top N titles of all types by the documented score."""
+    scored = scored_documented(clean_table(spark, data_dir, TITLES), clean_table(spark, data_dir, RATINGS),
+                               title_type=None).where(F.col("title_type").isNotNull()) \
+        .select("title_id", "title_type", "primary_title", "score")
+    credits = credit_edges(spark, data_dir).select("title_id", "role", "person_id").distinct()
+    top = top_n_per_group(credits.join(scored, "title_id"), ["role", "person_id"],
+                          [F.desc("score"), F.asc("title_id")], n)
+    people = clean_table(spark, data_dir, PEOPLE).select("person_id", "name")
+    return top.join(people, "person_id", "left").select(
+        "role", "person_id", "rank", "name", "title_id", "title_type", "primary_title", "score")
+
+
 def resolve_credits(spark: SparkSession, data_dir: str, title_type: str = "movie") -> DataFrame:
     """Per valid title of the type with a crew row: credited names per role, in credit order.
 

@@ -2,6 +2,10 @@ from pyspark.sql import functions as F
 
 from reelrank.operators.ranking import count_below
 from reelrank.plans import catalog, crew
+from reelrank.plans.inputs import clean_table
+from reelrank.plans.ranking import scored_documented
+from reelrank.schemas import RATINGS as RATING_LINES
+from reelrank.schemas import TITLES as TITLE_LINES
 
 # Made-up titles: a movie with credits and a series whose crew row credits nobody.
 TITLES = ["tt1\tmovie\tA\tA\t0\t1999\t\\N\t90\tDrama", "tt2\ttvSeries\tB\tB\t0\t1999\t\\N\t90\tDrama"]
@@ -29,3 +33,18 @@ def test_ranks_do_not_depend_on_exchange_reuse(spark):
     finally:
         spark.conf.unset("spark.sql.exchange.reuse")
     assert [b for _, b in ranked] == list(range(300_000))
+
+
+def test_person_top_titles_equal_brute_force(spark, data_root):
+    d = f"{data_root}/odd"
+    scored = scored_documented(clean_table(spark, d, TITLE_LINES), clean_table(spark, d, RATING_LINES), title_type=None)
+    scores = {r["title_id"]: r["score"] for r in scored.where("title_type is not null").collect()}
+    titles = {}
+    for r in crew.credit_edges(spark, d).collect():
+        if r["title_id"] in scores:
+            titles.setdefault((r["role"], r["person_id"]), set()).add(r["title_id"])
+    want = {(*who, rank, t) for who, own in titles.items()
+            for rank, t in enumerate(sorted(own, key=lambda t: (-scores[t], t))[:3], 1)}
+    rows = crew.person_top_titles(spark, d, n=3).collect()
+    assert {(r["role"], r["person_id"], r["rank"], r["title_id"]) for r in rows} == want and len(rows) == len(want)
+    assert crew.person_top_titles(spark, d, n=0).count() == 0
