@@ -28,7 +28,7 @@ def memberships(edges: DataFrame, row_col: str = "title_id",
         .where(F.col("person_id").isNotNull()).distinct()
 
 
-def connected_components(members: DataFrame, max_iterations: int = 100) -> DataFrame:
+def connected_components(members: DataFrame) -> DataFrame:
     """``person_id, component_id``: the least person id reachable from each person.
 
     Min-label propagation through rows: each membership takes the least label of its row (a
@@ -42,7 +42,7 @@ def connected_components(members: DataFrame, max_iterations: int = 100) -> DataF
     labels = _checkpoint(members.select("person_id").distinct()
                          .withColumn("label", F.col("person_id")))
     per_row = Window.partitionBy("row_id")
-    for _ in range(max_iterations):
+    while True:
         spread = members.join(labels, "person_id") \
             .select("person_id", F.min("label").over(per_row).alias("_row_label")) \
             .groupBy("person_id").agg(F.min("_row_label").alias("label"))
@@ -55,10 +55,7 @@ def connected_components(members: DataFrame, max_iterations: int = 100) -> DataF
             .where(F.col("label") != F.col("_old")).limit(1).count()
         labels = jumped
         if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_iterations} iterations")
-    return labels.select("person_id", F.col("label").alias("component_id"))
+            return labels.select("person_id", F.col("label").alias("component_id"))
 
 
 def hops_from(members: DataFrame, source: str, max_hops: int | None = None) -> DataFrame:
@@ -80,16 +77,21 @@ def hops_from(members: DataFrame, source: str, max_hops: int | None = None) -> D
     return visited.select("person_id", F.col("hops").cast("int"))
 
 
-def weighted_pagerank(members: DataFrame, damping: float = 0.85, tolerance: float = 1e-12,
-                      max_iterations: int = 300, check_every: int = 5) -> DataFrame:
+def weighted_pagerank(members: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
+                      steps_per_checkpoint: int = 4) -> DataFrame:
     """PageRank on the co-membership graph, with edge weight = rows two people share.
 
     With x(u) = r(u) / W(u), where W(u) = sum over u's rows of (row size - 1) is u's total edge
     weight, the update r'(v) = (1-d)/n + d * sum_u r(u) w(u,v) / W(u) equals
     (1-d)/n + d * sum over v's rows of (S(row) - x(v)), where S(row) = sum of x over the row's
-    members.  So an iteration is one join of the ranks to the memberships, a sum per row (a
-    window over the row's few members) and a sum per person.  Rows with a single member carry no
-    edge and people without edges are left out.
+    members.  So a step is one join of the ranks to the memberships, a sum per row (a window over
+    the row's few members) and a sum per person.  Rows with a single member carry no edge and
+    people without edges are left out.
+
+    The graph is undirected, so the update's eigenvalues are real and at most ``damping``; steps
+    are therefore combined with the one before by Chebyshev weights, which needs about a third of
+    the plain steps.  Scores start at each person's share of all edge weight.  The loop ends when
+    no score changes by more than ``tolerance`` times itself.
     """
     from pyspark.sql import Window
 
@@ -98,22 +100,22 @@ def weighted_pagerank(members: DataFrame, damping: float = 0.85, tolerance: floa
     weights = linked.groupBy("person_id").agg(
         F.sum(F.col("_size") - 1).cast("double").alias("weight"))
     member_rows = _checkpoint(linked.select("row_id", "person_id").join(weights, "person_id"))
-    n = weights.count()
-    spark = members.sparkSession
+    people = member_rows.select("person_id", "weight").distinct()
+    n, total = people.agg(F.count("*"), F.sum("weight")).first()
     if n == 0:
-        return spark.createDataFrame([], "person_id string, rank_score double")
-    ranks = _checkpoint(weights.select("person_id", F.lit(1.0 / n).alias("r")))
+        return members.sparkSession.createDataFrame([], "person_id string, rank_score double")
+    ranks = people.select("person_id", (F.col("weight") / total).alias("r"), F.lit(0.0).alias("before"))
     per_row = Window.partitionBy("row_id")
-    for i in range(1, max_iterations + 1):
-        x = member_rows.join(ranks, "person_id").withColumn("x", F.col("r") / F.col("weight"))
-        contrib = x.select("person_id", (F.sum("x").over(per_row) - F.col("x")).alias("c"))
-        new = _checkpoint(contrib.groupBy("person_id").agg(
-            (F.lit((1.0 - damping) / n) + F.lit(damping) * F.sum("c")).alias("r")))
-        delta = None
-        if i % check_every == 0:
-            delta = new.join(ranks.withColumnRenamed("r", "_old"), "person_id") \
-                .agg(F.max(F.abs(F.col("r") - F.col("_old"))).alias("d")).collect()[0]["d"]
-        ranks = new
-        if delta is not None and delta < tolerance:
-            break
-    return ranks.select("person_id", F.col("r").alias("rank_score"))
+    omega = 1.0
+    while True:
+        for _ in range(steps_per_checkpoint):
+            x = member_rows.join(ranks, "person_id").withColumn("x", F.col("r") / F.col("weight"))
+            plain = F.lit((1.0 - damping) / n) + F.lit(damping) * F.sum("c")
+            ranks = x.withColumn("c", F.sum("x").over(per_row) - F.col("x")).groupBy("person_id").agg(
+                (F.lit(omega) * (plain - F.max("before")) + F.max("before")).alias("_new"),
+                F.max("r").alias("before")).withColumnRenamed("_new", "r")
+            omega = 1 / (1 - damping ** 2 / 2) if omega == 1.0 else 1 / (1 - omega * damping ** 2 / 4)
+        ranks = _checkpoint(ranks)
+        moving = F.abs(F.col("r") - F.col("before")) > tolerance * F.abs("r")
+        if not ranks.agg(F.max(moving)).first()[0]:
+            return ranks.select("person_id", F.col("r").alias("rank_score"))

@@ -1,12 +1,10 @@
 """Set similarity joins.
 
-``near_duplicate_sets`` finds pairs of word sets with high Jaccard similarity by banded MinHash:
-``bands`` bands of ``rows`` min-hashes each, computed with Spark's own hash function over the
-words (no Python), and a pair becomes a candidate when all hashes of one band agree.  With the
-defaults (20 bands of 3) a pair of similarity 0.8 is found with probability above 0.9999 and a
-pair of similarity 0.3 is a candidate with probability about 0.4, so buckets hold mostly true
-matches.  Identical sets are merged before hashing, so a set repeated by thousands of titles is
-one item, and every candidate is confirmed with its exact Jaccard similarity.
+``near_duplicate_sets`` finds all pairs of word sets with high Jaccard similarity.  Sets that are
+similar enough share one of their few rarest words, so only those are joined: common words, whose
+sets would pair up in great numbers, are left out of the join unless a set has nothing rarer.
+Identical sets are merged first, so a set repeated by thousands of titles is one item, and every
+candidate is confirmed with its exact similarity.
 """
 
 from __future__ import annotations
@@ -14,24 +12,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+
 def jaccard(a: Column, b: Column) -> Column:
     inter = F.size(F.array_intersect(a, b))
     union = F.size(F.array_union(a, b))
     return F.when(union == 0, F.lit(None)).otherwise(inter / union)
 
 
-def min_hashes(words: Column, count: int, seed: int = 7) -> Column:
-    """Array of ``count`` min-hash values of a word array."""
-    def seeded(k: int):
-        return lambda w: F.xxhash64(w, F.lit(k))
-
-    return F.array(*[F.array_min(F.transform(words, seeded(seed + i))) for i in range(count)])
-
-
-def near_duplicate_sets(items: DataFrame, id_col: str, words_col: str, threshold: float = 0.7,
-                        bands: int = 20, rows: int = 3, seed: int = 7) -> DataFrame:
-    """``id_a, id_b, similarity`` (id_a < id_b) for items whose word sets have Jaccard similarity
-    of at least ``threshold``; the similarity of each returned pair is exact."""
+def near_duplicate_sets(items: DataFrame, id_col: str, words_col: str, threshold: float = 0.7) -> DataFrame:
+    """``id_a, id_b, similarity`` (id_a < id_b) for all items whose word sets have Jaccard
+    similarity of at least ``threshold``."""
+    from pyspark.sql import Window
     from reelrank.operators.joins import materialize
 
     sets = materialize(items.select(F.col(id_col).alias("_id"),
@@ -40,16 +31,20 @@ def near_duplicate_sets(items: DataFrame, id_col: str, words_col: str, threshold
     groups = materialize(sets.groupBy("_set").agg(F.min("_id").alias("_gid")))
     members = materialize(sets.join(groups, "_set").select("_id", "_gid"))
 
-    hashed = groups.select("_gid", "_set", min_hashes(F.col("_set"), bands * rows, seed).alias("_h"))
-    banded = materialize(hashed.select(
-        "_gid", F.posexplode(F.array(*[
-            F.xxhash64(*[F.col("_h")[b * rows + r] for r in range(rows)])
-            for b in range(bands)])).alias("_band", "_key")))
-    left = banded.select(F.col("_gid").alias("_ga"), "_band", "_key")
-    right = banded.select(F.col("_gid").alias("_gb"), "_band", "_key")
-    candidates = materialize(
-        left.join(right, ["_band", "_key"]).where(F.col("_ga") < F.col("_gb"))
-        .select("_ga", "_gb").distinct())
+    members_words = groups.select("_gid", F.size("_set").alias("_n"), F.explode("_set").alias("_w"))
+    frequency = members_words.groupBy("_w").agg(F.count(F.lit(1)).alias("_f"))
+    rarest_first = Window.partitionBy("_gid").orderBy("_f", "_w")
+    slack = 1e-9  # keeps whole products such as 0.7 * 10 from being rounded up
+    rare = materialize(
+        members_words.join(frequency, "_w").withColumn("_r", F.row_number().over(rarest_first))
+        .where(F.col("_r") <= F.col("_n") - F.ceil(F.col("_n") * threshold - slack) + 1)
+        .select("_w", "_gid", "_n", "_r"))
+    a, b = rare.toDF("_w", "_ga", "_na", "_ra"), rare.toDF("_w", "_gb", "_nb", "_rb")
+    # From their first common word on, both sets need enough words left to reach the threshold.
+    reachable = 1 + F.least(F.col("_na") - F.col("_ra"), F.col("_nb") - F.col("_rb"))
+    needed = (F.col("_na") + F.col("_nb")) * (threshold / (1 + threshold)) - slack
+    candidates = a.join(b, "_w").where((F.col("_ga") < F.col("_gb")) & (reachable >= needed)) \
+        .select("_ga", "_gb").distinct()
     sa = groups.select(F.col("_gid").alias("_ga"), F.col("_set").alias("_sa"))
     sb = groups.select(F.col("_gid").alias("_gb"), F.col("_set").alias("_sb"))
     similar = materialize(
@@ -79,7 +74,10 @@ def top_similar_sets(sets: DataFrame, id_col: str, set_col: str, k: int,
                      hot_degree: int = 200, max_hot_per_item: int = 12) -> DataFrame:
     """For each item, its ``k`` most Jaccard-similar other items (similarity > 0), exactly.
 
-    Items sharing a member are candidates, but a member held by very many items (a "hot"
+    Items with equal sets form one class, named by its least id and holding its k + 1 least ids;
+    classes are compared, and each item then takes its k best from its class's neighbours.
+
+    Classes sharing a member are candidates, but a member held by very many items (a "hot"
     member) would make its items' pairs quadratic.  So:
 
     * pairs through ordinary members (at most ``hot_degree`` items each) are listed directly;
@@ -96,9 +94,11 @@ def top_similar_sets(sets: DataFrame, id_col: str, set_col: str, k: int,
     from reelrank.operators.joins import broadcast_if_small, materialize
     from reelrank.operators.ranking import top_n_per_group
 
-    items = materialize(sets.select(F.col(id_col).alias("_t"),
-                                    F.array_sort(F.array_distinct(F.col(set_col))).alias("_s"))
-                        .where(F.size("_s") > 0))
+    all_items = materialize(sets.select(F.col(id_col).alias("_id"),
+                                        F.array_sort(F.array_distinct(F.col(set_col))).alias("_s"))
+                            .where(F.size("_s") > 0))
+    items = materialize(top_n_per_group(all_items, ["_s"], [F.asc("_id")], k + 1).groupBy("_s").agg(
+        F.min("_id").alias("_t"), F.collect_list("_id").alias("_ids")))
     members = items.select("_t", F.explode("_s").alias("_m"), F.size("_s").alias("_n"))
     degree = members.groupBy("_m").agg(F.count(F.lit(1)).alias("_d"))
     hot = materialize(degree.where(F.col("_d") > hot_degree).select("_m"))
@@ -133,4 +133,13 @@ def top_similar_sets(sets: DataFrame, id_col: str, set_col: str, k: int,
         "_t", "_u", jaccard(F.col("_sa"), F.col("_sb")).alias("similarity")) \
         .where(F.col("similarity") > 0)
     top = top_n_per_group(scored, ["_t"], [F.desc("similarity"), F.asc("_u")], k)
-    return top.select(F.col("_t").alias(id_col), "rank", F.col("_u").alias("other_id"), "similarity")
+    neighbours = items.select("_t", F.lit(1.0).alias("similarity"), "_ids").unionByName(
+        top.join(items.select(F.col("_t").alias("_u"), "_ids"), "_u").select("_t", "similarity", "_ids"))
+    # At most (k + 1) squared rows per class.
+    best = neighbours.select("_t", (-F.col("similarity")).alias("_d"), F.explode("_ids").alias("_id")) \
+        .groupBy("_t").agg(F.slice(F.array_sort(F.collect_list(F.struct("_d", "_id"))), 1, k + 1).alias("_best"))
+    of_class = items.select("_s", "_t").join(best, "_t").select("_s", "_best")
+    others = F.slice(F.filter("_best", lambda x: x["_id"] != F.col("_id")), 1, k)
+    return all_items.join(of_class, "_s").select("_id", F.posexplode(others).alias("_p", "_o")).select(
+        F.col("_id").alias(id_col), (F.col("_p") + 1).cast("int").alias("rank"),
+        F.col("_o._id").alias("other_id"), (-F.col("_o._d")).alias("similarity"))
