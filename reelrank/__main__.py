@@ -26,6 +26,8 @@ import reelrank.plans as plans_pkg
 #: Jobs that write more than their result, and what runs them.
 WRITERS = {
     "merge_daily_ratings": "run_merge_daily_ratings_under",
+    "merge_people": "run_merge_people",
+    "catalog_documents": "run_catalog_documents",
     "quarantine_bad_lines": "run_quarantine_bad_lines",
     "export_titles_partitioned": "run_export_titles_partitioned",
     "credit_edges": "run_credit_edges",

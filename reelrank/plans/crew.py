@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.numbers import four_digit_year
 from reelrank.operators import credits as cr
+from reelrank.operators.joins import materialize, shrink_to_keys
 from reelrank.operators.ranking import top_n, top_n_per_group
-from reelrank.plans.inputs import clean_table
+from reelrank.plans.inputs import clean_table, clean_table_for_keys
 from reelrank.plans.ranking import scored_documented
 from reelrank.schemas import CREW, PEOPLE, RATINGS, TITLES
 
@@ -62,8 +63,6 @@ def crew_scores(spark: SparkSession, data_dir: str, title_type: str = "movie") -
 
 def top_directors_by_votes(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """Top k directors by the summed votes of the distinct rated titles they direct."""
-    from reelrank.operators.joins import materialize, shrink_to_keys
-
     directed = _edges(spark, data_dir).where(F.col("role") == "director") \
         .select("person_id", "title_id").distinct()
     ratings = clean_table(spark, data_dir, RATINGS).select("title_id", "num_votes")
@@ -150,8 +149,6 @@ def people_known_for_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hot_credit_share(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Per role: the k people with the most credits and their share of all credits in the role."""
-    from reelrank.operators.joins import materialize
-
     edges = _edges(spark, data_dir)
     # Written once: both the top k and the role totals read it.
     per_person = materialize(
@@ -182,8 +179,8 @@ def most_known_for_titles(spark: SparkSession, data_dir: str, k: int = 20) -> Da
     people = clean_table(spark, data_dir, PEOPLE).select(
         "person_id", F.explode(F.array_distinct("known_for")).alias("title_id"))
     counts = people.groupBy("title_id").agg(F.count(F.lit(1)).alias("people"))
-    top = top_n(counts, k, [F.desc("people"), F.asc("title_id")])
-    titles = clean_table(spark, data_dir, TITLES).select("title_id", "primary_title")
+    top = materialize(top_n(counts, k, [F.desc("people"), F.asc("title_id")]))
+    titles = clean_table_for_keys(spark, data_dir, TITLES, top, "title_id").select("title_id", "primary_title")
     return top.join(titles, "title_id", "left").select(
         "rank", "title_id", "primary_title", "people").orderBy("rank")
 
@@ -236,8 +233,6 @@ def resolve_known_for_documented(spark: SparkSession, data_dir: str,
     type and to name known-for ids), so its three needed columns are deduplicated and written
     once.
     """
-    from reelrank.operators.joins import materialize
-
     titles = materialize(clean_table(spark, data_dir, TITLES)
                          .where(F.col("title_type") == title_type)
                          .select("title_id", "primary_title"))

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from reelrank.operators import clean, coded
 from reelrank.operators import daily as dl
-from reelrank.plans import crew, export, ingest, report
+from reelrank.operators.joins import materialize
+from reelrank.plans import crew, export, ingest, people, report
 from reelrank.plans.inputs import clean_table
-from reelrank.schemas import DUMP_TABLES, RATINGS, SPECS
+from reelrank.schemas import CREW, DUMP_TABLES, PEOPLE, RATINGS, SPECS
 from reelrank.sinks.files import (
     read_winners, write_quarantine, write_report_csv, write_reports_by_type, write_table,
     write_winners,
@@ -83,6 +84,20 @@ def run_credit_edges(spark: SparkSession, data_dir: str, output_dir: str) -> str
     return write_table(crew.credit_edges(spark, data_dir), f"{output_dir}/credit_edges", ["role"])
 
 
+def run_merge_people(spark: SparkSession, data_dir: str, output_dir: str) -> None:
+    """The merged people table, and the crew table with each merged id replaced by the one kept."""
+    persons, credits = clean_table(spark, data_dir, PEOPLE), clean_table(spark, data_dir, CREW)
+    same = materialize(people.same_people(persons))
+    write_table(people.merged_people(persons, credits, same), f"{output_dir}/merged_people")
+    write_table(people.repointed_crew(credits, same), f"{output_dir}/merged_crew")
+
+
+def run_catalog_documents(spark: SparkSession, data_dir: str, output_dir: str) -> None:
+    """One JSON document per title, plus the quarantine of invalid lines of all dumps."""
+    people.catalog_documents(spark, data_dir, f"{output_dir}/documents")
+    write_quarantine(ingest.quarantine_bad_lines(spark, data_dir), f"{output_dir}/quarantine")
+
+
 def run_merge_daily_ratings(spark: SparkSession, data_dir: str, table_dir: str,
                             quarantine_dir: str, until=None) -> None:
     """Upsert base and daily ratings into ``table_dir`` and quarantine unusable daily rows.
