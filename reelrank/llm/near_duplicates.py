@@ -8,7 +8,9 @@ turns are missed by all trees with probability ``(1 - s**d) ** TREES``.
 
 A large node is also compared with its centre, the class that agrees best with the node's median
 minwise shingles.  In a big group of edited copies that is the text they were copied from, so the
-group is linked without listing its pairs.
+group is linked without listing its pairs.  Copies may also be alike to each other but not to the
+centre, so in nodes that are large to the end, the classes outside the node's main group are then
+compared with the whole node, in blocks that are spread over tasks.
 
 The trees only propose pairs; a link is confirmed on the full shingle sets of both texts.
 """
@@ -32,6 +34,9 @@ SMALL_NODE = 24
 #: At similarity 0.8 fewer agree about once in 50,000 pairs.
 COORDINATES = TREES * DEPTH
 AGREEING = 27
+#: Most classes, and about the most bytes of text, on either side of a block of comparisons.
+BLOCK_CLASSES = 256
+BLOCK_BYTES = 1 << 20
 
 _SEEDS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -51,7 +56,7 @@ def _shingles(block: Block, k: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _profiles(docs: DataFrame, key: str, k: int) -> DataFrame:
-    """``key, text_id, n_shingles, set_id, signature`` for each row; no set without words."""
+    """``key, text_id, n_shingles, n_bytes, set_id, signature`` for each row; no set without words."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in word_blocks(batch.column(2), SPACED):
@@ -68,15 +73,16 @@ def _profiles(docs: DataFrame, key: str, k: int) -> DataFrame:
                         signature[full, i] = (least >> np.uint64(32)).astype(np.uint32).view(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(block.first, block.rows), batch.column(1).slice(block.first, block.rows),
-                     pa.array(sizes.astype(np.int64)), pa.array(set_id.view(np.int64), mask=~full),
+                     pa.array(sizes.astype(np.int64)), pa.array(np.diff(block.cuts).astype(np.int64)), pa.array(set_id.view(np.int64), mask=~full),
                      pa.ListArray.from_arrays(
                          pa.array(np.arange(block.rows + 1, dtype=np.int32) * COORDINATES), pa.array(signature.ravel()))],
-                    names=["key", "text_id", "n_shingles", "set_id", "signature"])
+                    names=["key", "text_id", "n_shingles", "n_bytes", "set_id", "signature"])
 
     text = F.col("text").cast("string")
     keyed = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("text_id"), text.alias("text"))
     key_type = keyed.schema["key"].dataType.simpleString()
-    return keyed.mapInArrow(rows, f"key {key_type}, text_id long, n_shingles long, set_id long, signature array<int>")
+    return keyed.mapInArrow(rows, f"key {key_type}, text_id long, n_shingles long, n_bytes long, set_id long, "
+                            "signature array<int>")
 
 
 def _agreement(a: Column, b: Column) -> Column:
@@ -115,8 +121,9 @@ def _centre_pairs(large: DataFrame) -> DataFrame:
     return pairs.select(F.least("set_id", "centre.set_id").alias("a"), F.greatest("set_id", "centre.set_id").alias("b"))
 
 
-def candidate_pairs(classes: DataFrame) -> DataFrame:
-    """Distinct pairs of classes that some tree brings together and whose signatures agree."""
+def candidate_pairs(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Distinct pairs of classes that some tree brings together and whose signatures agree, and the
+    classes (``set_id, tree, node, signature``) of nodes that are still large at the last level."""
     found = []
     nodes = classes.select("set_id", "signature", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
     for depth in range(1, DEPTH + 1):
@@ -132,7 +139,21 @@ def candidate_pairs(classes: DataFrame) -> DataFrame:
     pairs = found[0]
     for more in found[1:]:
         pairs = pairs.union(more)
-    return pairs.distinct()
+    return pairs.distinct(), nodes.select("set_id", "tree", "node", "signature")
+
+
+def _shingle_sets(texts: pa.Array, k: int) -> list[np.ndarray]:
+    sets = []
+    for block in word_blocks(texts, SPACED):
+        members, bounds = _shingles(block, k)
+        sets += [members[lo:hi] for lo, hi in zip(bounds[:-1], bounds[1:], strict=True)]
+    return sets
+
+
+def _alike(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    both = np.sort(np.concatenate([x, y]))
+    shared = int((both[1:] == both[:-1]).sum())
+    return 100 * shared >= percent * (len(both) - shared)
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, k: int, percent: int) -> DataFrame:
@@ -141,23 +162,64 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, k: int, percent: int) -> Data
         for batch in batches:
             keep = np.zeros(batch.num_rows, dtype=bool)
             for at in range(0, batch.num_rows, 64):
-                sets = []
-                for column in (2, 3):
-                    own = []
-                    for block in word_blocks(batch.column(column).slice(at, 64), SPACED):
-                        members, bounds = _shingles(block, k)
-                        own += [members[lo:hi] for lo, hi in zip(bounds[:-1], bounds[1:], strict=True)]
-                    sets.append(own)
-                for i, (x, y) in enumerate(zip(*sets, strict=True)):
-                    both = np.sort(np.concatenate([x, y]))
-                    shared = int((both[1:] == both[:-1]).sum())
-                    keep[at + i] = 100 * shared >= percent * (len(both) - shared)
+                sets = [_shingle_sets(batch.column(column).slice(at, 64), k) for column in (2, 3)]
+                keep[at : at + 64] = [_alike(x, y, percent) for x, y in zip(*sets, strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["a", "b"]).filter(pa.array(keep))
 
     joined = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
     return joined.select("a", "b", "text_a", "text_b").mapInArrow(rows, "a long, b long")
 
 
+def _links_across(crowded: DataFrame, texts: DataFrame, k: int, percent: int) -> DataFrame:
+    """Links ``a, b`` between the groups inside each large node.
+
+    ``crowded`` has ``set_id, tree, node, signature, n_bytes`` and ``root``, the group a class is in
+    so far.  Two classes of different groups are not both in the node's largest one, so it is enough
+    to compare the classes outside that one with all.  A class is linked once to each group of a block.
+    """
+    groups = crowded.groupBy("node", "root").agg(F.count("*").alias("n"), F.sum("n_bytes").alias("bytes"))
+    main = F.max(F.struct("n", "root", "bytes"))
+
+    def blocks(n: Column, size: Column) -> Column:
+        return F.ceil(F.greatest(n / BLOCK_CLASSES, size / BLOCK_BYTES, F.lit(1))).cast("int")
+
+    nodes = groups.groupBy("node").agg(main.alias("main"), F.sum("n").alias("n"), F.sum("bytes").alias("bytes")).where("n > main.n") \
+        .select("node", F.col("main.root").alias("main"), blocks(F.col("n"), F.col("bytes")).alias("parts"),
+                blocks(F.col("n") - F.col("main.n"), F.col("bytes") - F.col("main.bytes")).alias("outer_parts"))
+    members = materialize(crowded.join(nodes, "node"))
+    full = members.join(texts.toDF("set_id", "text"), "set_id")
+
+    def side(rows: DataFrame, own: str, own_parts: str, other: str, other_parts: str) -> DataFrame:
+        # toDF gives both sides columns of their own
+        return rows.select("node", F.pmod(F.xxhash64("set_id"), own_parts), "set_id", "tree", "root", "signature", "text",
+                           F.explode(F.sequence(F.lit(0), F.col(other_parts) - 1))) \
+            .toDF("node", own, "set_id", "tree", "root", "signature", "text", other).groupBy("node", "outer", "inner")
+
+    def compare(outer: pa.Table, inner: pa.Table) -> pa.Table:
+        found: list[tuple[int, int]] = []
+        if outer.num_rows and inner.num_rows:
+            (a, a_root, a_signature), (b, b_root, b_signature) = [
+                (t["set_id"].to_numpy(), t["root"].to_numpy(), t["signature"].combine_chunks().flatten().to_numpy().reshape(-1, COORDINATES))
+                for t in (outer, inner)]
+            a_sets, b_sets = _shingle_sets(outer["text"], k), _shingle_sets(inner["text"], k)
+            tree = outer["tree"][0].as_py()
+            for i in range(len(a)):
+                same = b_signature == a_signature[i]
+                agreeing = same.sum(axis=1)
+                # classes that also share a node of an earlier tree are compared there
+                met = same[:, : tree * DEPTH].reshape(len(b), tree, DEPTH).all(axis=2).any(axis=1)
+                near = np.flatnonzero((agreeing >= AGREEING) & (b_root != a_root[i]) & ~met)
+                linked: set[int] = set()
+                for j in near[np.argsort(-agreeing[near], kind="stable")]:
+                    if b_root[j] not in linked and _alike(a_sets[i], b_sets[j], percent):
+                        linked.add(b_root[j])
+                        found.append((a[i], b[j]))
+        return pa.table({"a": pa.array([x for x, _ in found], pa.int64()), "b": pa.array([y for _, y in found], pa.int64())})
+
+    outside = side(full.where("root != main"), "outer", "outer_parts", "inner", "parts")
+    return outside.cogroup(side(full, "inner", "parts", "outer", "outer_parts")).applyInArrow(compare, "a long, b long")
+
+
 def components(links: DataFrame) -> DataFrame:
     """``set_id, root``: the least id reachable from each linked id, by alternating stars.
 
@@ -190,14 +252,24 @@ def near_duplicates(docs: DataFrame, key: str, words: int = 5, percent: int = 80
     """
     profiles = materialize(_profiles(docs, key, words))
     classes = materialize(profiles.where("n_shingles > 0").groupBy("set_id").agg(
-        F.min("key").alias("least_key"), F.min(F.struct("key", "text_id")).alias("sample"), F.first("signature").alias("signature")))
-    pairs = materialize(candidate_pairs(classes))
-    named = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    samples = classes.join(named, "set_id").select("set_id", "sample.*")
-    texts = docs.select(F.col(key).alias("_key"), F.xxhash64(F.col("text").cast("string")).alias("_text_id"), F.col("text").cast("string").alias("_text")) \
-        .join(samples, F.col("_key").eqNullSafe(F.col("key")) & (F.col("_text_id") == F.col("text_id"))) \
-        .select("set_id", "_text").dropDuplicates(["set_id"])
-    roots = components(_confirmed(pairs, texts, words, percent))
+        F.min("key").alias("least_key"), F.min(F.struct("key", "text_id")).alias("sample"), F.first("signature").alias("signature"),
+        F.max("n_bytes").alias("n_bytes")))
+
+    def texts(named: DataFrame) -> DataFrame:
+        samples = classes.join(named.distinct(), "set_id").select("set_id", "sample.*")
+        return docs.select(F.col(key).alias("_key"), F.xxhash64(F.col("text").cast("string")).alias("_text_id"), F.col("text").cast("string").alias("_text")) \
+            .join(samples, F.col("_key").eqNullSafe(F.col("key")) & (F.col("_text_id") == F.col("text_id"))) \
+            .select("set_id", "_text").dropDuplicates(["set_id"])
+
+    pairs, crowded = candidate_pairs(classes)
+    pairs = materialize(pairs)
+    roots = components(_confirmed(pairs, texts(pairs.select(F.explode(F.array("a", "b")).alias("set_id"))), words, percent))
+    if crowded.limit(1).count():
+        grouped = crowded.join(roots, "set_id", "left").join(classes.select("set_id", "n_bytes"), "set_id") \
+            .withColumn("root", F.coalesce("root", "set_id"))
+        links = materialize(_links_across(grouped, texts(crowded.select("set_id")), words, percent))
+        if links.limit(1).count():
+            roots = components(roots.toDF("a", "b").union(links))
     grouped = classes.select("set_id", "least_key").join(roots, "set_id", "left") \
         .select("set_id", "least_key", F.coalesce("root", "set_id").alias("root"))
     least = grouped.groupBy("root").agg(F.min("least_key").alias("component_id"))
