@@ -32,7 +32,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where each piece of each document lies: ``doc_id, start, length, sequence_id, offset``, ..."""
+    """The token ``ids`` of each piece of each document and its place: ``sequence_id, offset``, ..."""
     return packing.packed_pieces(docs)
 
 

@@ -5,20 +5,20 @@ orders the documents so that similar ones lie close together.  Documents longer
 are cut; full pieces are sequences of their own, and the remainders are packed, largest first,
 with others from the same stretch of the curve.
 
-Only lengths, curve keys and checksums are shuffled, never texts or tokens.
+Places are worked out from lengths and curve keys alone.  Then each piece's token ids go to their
+sequence; ids of this vocabulary fit into 16 bits, which halves what is moved.
 """
 
 from __future__ import annotations
 
 import base64
 import os
-import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelrank.operators.joins import materialize
@@ -115,41 +115,35 @@ def _projection(tokens: int = 1 << 16) -> np.ndarray:
     return np.random.default_rng(7).standard_normal((tokens, DIMENSIONS)).astype(np.float32)
 
 
-def token_pieces(docs: DataFrame, key: str, tokenizer_dir: str, with_ids: bool = False) -> DataFrame:
-    """``key, start, length, ids_crc32, doc_tokens, curve`` for pieces of at most a sequence;
-    with ``with_ids`` also ``ids``, the piece's token ids as little-endian 32-bit integers."""
+def token_pieces(docs: DataFrame, key: str, tokenizer_dir: str) -> DataFrame:
+    """``key, start, length, doc_tokens, curve, ids`` for pieces of at most a sequence; ``ids`` are
+    the piece's token ids as little-endian 16-bit integers."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, projection = token_encoder(tokenizer_dir), _projection()
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
-                row, start, length, crc, total, ids, vectors = [], [], [], [], [], [], []
+                row, start, length, total, ids, vectors = [], [], [], [], [], []
                 for i, text in enumerate(part.column(1)):
                     tokens = encode(text.as_py() or "")
                     vectors.append(projection[tokens & 0xFFFF].mean(axis=0) if len(tokens) else np.zeros(DIMENSIONS))
-                    tokens = np.append(tokens, np.uint32(END_OF_DOCUMENT))
+                    tokens = np.append(tokens, np.uint32(END_OF_DOCUMENT)).astype("<u2")
                     for s in range(0, len(tokens), SEQUENCE_TOKENS):
                         piece = tokens[s : s + SEQUENCE_TOKENS].tobytes()
                         row.append(i)
                         start.append(s)
-                        length.append(len(piece) // 4)
-                        crc.append(zlib.crc32(piece))
+                        length.append(len(piece) // 2)
                         total.append(len(tokens))
-                        ids.append(piece if with_ids else None)
+                        ids.append(piece)
                 # means of random vectors lie around 0; tanh spreads them over the grid
                 points = ((np.tanh(np.array(vectors) * 3) + 1) / 2 * ((1 << BITS) - 1)).astype(np.int64)
                 columns = [part.column(0).take(pa.array(row)), *(pa.array(c, pa.int64()) for c in (
-                    start, length, crc, total, hilbert_key(points)[row]))]
-                names = ["key", "start", "length", "ids_crc32", "doc_tokens", "curve"]
-                if with_ids:
-                    columns.append(pa.array(ids, pa.binary()))
-                    names.append("ids")
-                yield pa.RecordBatch.from_arrays(columns, names=names)
+                    start, length, total, hilbert_key(points)[row])), pa.array(ids, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, names=["key", "start", "length", "doc_tokens", "curve", "ids"])
 
     keyed = docs.select(F.col(key).alias("key"), F.col("text").cast("string").alias("text"))
     key_type = keyed.schema["key"].dataType.simpleString()
-    return keyed.mapInArrow(rows, f"key {key_type}, start long, length long, ids_crc32 long, doc_tokens long, "
-                            "curve long" + ", ids binary" * with_ids)
+    return keyed.mapInArrow(rows, f"key {key_type}, start long, length long, doc_tokens long, curve long, ids binary")
 
 
 def _fill(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -216,27 +210,40 @@ def placed(pieces: DataFrame) -> DataFrame:
     return pieces.join(numbered, "_piece").drop("_piece")
 
 
-def packed_pieces(docs: DataFrame, key: str = "doc_id", tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of every row of ``docs`` (with a ``text``) lies in the training sequences.
+def packed_sequences(docs: DataFrame, key: str = "doc_id", tokenizer_dir: str | None = None) -> DataFrame:
+    """``sequence_id, n_tokens, ids, pieces``: whole sequences, their token ids as little-endian
+    32-bit integers and the ``(offset, key, start, length, doc_tokens)`` they were made from.
 
     ``tokenizer_dir`` defaults to the environment's TOKENIZER_DIR.  NULL and empty texts are one
     end-of-document token; repeated rows are packed one by one; other columns are ignored.
     """
-    pieces = token_pieces(docs, key, tokenizer_dir or os.environ["TOKENIZER_DIR"])
-    return placed(pieces).select(F.col("key").alias(key), "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
-
-
-def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pieces of all ``documents`` in their sequences."""
-    return packed_pieces(spark.read.parquet(f"{data_dir}/documents.parquet"))
-
+    def widen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = [np.frombuffer(i.as_py(), "<u2").astype("<u4").tobytes() for i in batch.column(2)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(ids, pa.binary()), batch.column(3)], names=batch.schema.names)
 
-def packed_sequences(docs: DataFrame, key: str = "doc_id", tokenizer_dir: str | None = None) -> DataFrame:
-    """``sequence_id, n_tokens, ids, pieces``: whole sequences, their token ids as little-endian
-    32-bit integers and the ``(offset, key, start, length)`` they were made from."""
-    pieces = placed(token_pieces(docs, key, tokenizer_dir or os.environ["TOKENIZER_DIR"], with_ids=True))
-    parts = F.array_sort(F.collect_list(F.struct("offset", F.col("key").alias(key), "start", "length", "ids")))
-    return pieces.groupBy("sequence_id").agg(parts.alias("parts")).select(
+    pieces = placed(token_pieces(docs, key, tokenizer_dir or os.environ["TOKENIZER_DIR"]))
+    parts = F.array_sort(F.collect_list(F.struct("offset", F.col("key").alias(key), "start", "length", "doc_tokens", "ids")))
+    sequences = pieces.groupBy("sequence_id").agg(parts.alias("parts")).select(
         "sequence_id", F.aggregate("parts", F.lit(0).cast("long"), lambda n, p: n + p["length"]).alias("n_tokens"),
         F.aggregate("parts", F.lit(b""), lambda s, p: F.concat(s, p["ids"])).alias("ids"),
         F.transform("parts", lambda p: p.dropFields("ids")).alias("pieces"))
+    return sequences.mapInArrow(widen, sequences.schema)
+
+
+def packed_pieces(docs: DataFrame, key: str = "doc_id", tokenizer_dir: str | None = None) -> DataFrame:
+    """Each piece of every row of ``docs`` (with a ``text``), cut out of its training sequence:
+    where it lies, its ``length``, and its token ``ids`` with their checksum."""
+    def cut(piece: Column) -> Column:
+        return F.struct(piece[key].alias("key"), piece["start"].alias("start"), piece["doc_tokens"].alias("doc_tokens"), piece["offset"].alias("offset"),
+                        F.substring(F.col("ids"), (piece["offset"] * 4 + 1).cast("int"), (piece["length"] * 4).cast("int")).alias("ids"))
+
+    pieces = packed_sequences(docs, key, tokenizer_dir).select("sequence_id", F.explode(F.transform("pieces", cut)).alias("piece"))
+    return pieces.select("sequence_id", "piece.*").select(
+        F.col("key").alias(key), "start", (F.octet_length("ids") / 4).cast("long").alias("length"), F.crc32("ids").alias("ids_crc32"),
+        "doc_tokens", "sequence_id", "offset", "ids")
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pieces of all ``documents`` in their sequences, without their token ids."""
+    return packed_pieces(spark.read.parquet(f"{data_dir}/documents.parquet")).drop("ids")

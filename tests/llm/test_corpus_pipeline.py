@@ -1,8 +1,10 @@
 import os
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
+from reelrank.llm import packing
 from tests.llm.conftest import DOCUMENTS
 
 pytestmark = pytest.mark.skipif(not os.environ.get("TOKENIZER_DIR"), reason="TOKENIZER_DIR is not set")
@@ -31,6 +33,9 @@ def test_stages_take_effect_and_odd_rows_pass(spark, tables):
     assert left[303] == "write to [EMAIL]"
     packed = corpus_pipeline.run(spark, folder)
     assert {r.doc_id for r in packed.collect()} == set(left)
+    encode = packing.token_encoder(os.environ["TOKENIZER_DIR"])
+    assert {r.doc_id: np.frombuffer(bytes(r.ids), np.uint32).tolist() for r in packed.collect()} \
+        == {i: [*encode(text or "").tolist(), packing.END_OF_DOCUMENT] for i, text in left.items()}
 
 
 def test_empty_tables(spark, tables):

@@ -58,6 +58,7 @@ def test_every_token_lies_in_one_place_with_little_padding(spark, tables):
 @needs_vocabulary
 def test_sequences_hold_their_documents_and_empty_tables_work(spark):
     docs = spark.createDataFrame([(1, "one two", 5), (2, None, 5)], "doc_id long, text string, length int")
+    assert {r.doc_id: np.frombuffer(bytes(r.ids), np.uint32)[-1] for r in p.packed_pieces(docs).collect()} == {1: 1, 2: 1}
     row = p.packed_sequences(docs).first()
     ids = np.frombuffer(bytes(row.ids), np.uint32)
     encode = p.token_encoder(TOKENIZERS)
