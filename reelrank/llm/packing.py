@@ -30,6 +30,7 @@ BITS = 10
 #: Remainders packed together: more give less padding, fewer give closer neighbours.
 STRETCH = 1024
 VOCABULARY = "byte_bpe_50k.tiktoken"
+TOKENIZER = "byte_bpe_50k.json"
 
 #: How byte-level BPE vocabularies of this family split a text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -50,9 +51,14 @@ def token_encoder(tokenizer_dir: str) -> Callable[[str], np.ndarray]:
     """A function from a text to its token ids, remembering the ids of words seen before.
 
     Between two characters that aren't white space, a single space always starts a new token, so
-    a text may be encoded word by word.
+    a text may be encoded word by word.  Texts that contain an added token, such as
+    ``<|endoftext|>``, are left to the tokenizer file, which gives it an id of its own.
     """
     import tiktoken
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(tokenizer_dir, TOKENIZER))
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
 
     with open(os.path.join(tokenizer_dir, VOCABULARY), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
@@ -72,6 +78,8 @@ def token_encoder(tokenizer_dir: str) -> Callable[[str], np.ndarray]:
             yield data[lo:hi]
 
     def ids(text: str) -> np.ndarray:
+        if any(token in text for token in added):
+            return np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
         if not _plainly_spaced(text):
             return np.array(encode(text), np.uint32)
         first, *words = text.split(" ")

@@ -26,7 +26,8 @@ def test_word_by_word_ids_equal_the_tokenizer():
     tokenizer = Tokenizer.from_file(os.path.join(TOKENIZERS, "byte_bpe_50k.json"))
     encode = p.token_encoder(TOKENIZERS)
     for text in ["", " ", "a", " a b", "a  b", "it's 12 o'clock!", "a \nb", "a\n b", "tab\t x", "é  ü", "a b ",
-                 "x y z", "\n\n", "日本 語 <|im_end|> ok", "a\n\nb c\nd e", "don't 'll", "word " * 99 + "end"]:
+                 "x y z", "\n\n", "日本 語 <|im_end|> ok", "a\n\nb c\nd e", "don't 'll", "word " * 99 + "end",
+                 "first page<|endoftext|>second page", "a <|endoftext|> b"]:
         assert encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
 
 
