@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from dataclasses import dataclass, field
 from html import unescape
 
 import pyarrow as pa
@@ -43,14 +44,48 @@ _DROPPED_CLASSES = frozenset(
     "breadcrumb breadcrumbs sidebar aside footer cookie cookies consent gdpr notice notices alert popup modal overlay "
     "newsletter subscribe subscription share sharing social related recommended comment comments disqus reply replies "
     "respond form search login pagination pager toolbar widget copyright".split())
+#: Of these, the ones whose sections may hold more prose than the page's own text.
+_ASIDES = frozenset("cookie cookies consent gdpr sponsored sponsor related recommended comment comments disqus reply replies "
+                    "respond".split())
 _KEPT = frozenset("html body main article".split())
 
 
-def _walk(html: str, found: Callable[[str, tuple, int], None], marks: Callable[[str, tuple], tuple]) -> None:
-    """Call ``found(text, marks of its containers, characters inside links)`` for each block of
-    text outside menus, forms and the like, in page order."""
-    # open elements: tag, path, marks, whether dropped, whether inside an article
-    stack: list[tuple[str, str, tuple, bool, bool]] = [("", "", marks("", ()), False, False)]
+@dataclass
+class Element:
+    parent: int
+    tag: str
+    path: str
+    paths: tuple = ()  # its own path and those of the containers around it
+    in_article: bool = False
+    dropped: bool = False  # a menu, form or the like by its tag, or inside one
+    suspect: bool = False  # boilerplate by its class words
+    aside: bool = False
+    hidden: bool = False
+
+
+@dataclass
+class Page:
+    """Elements in page order, the first one around all, and the ``(text, characters inside links,
+    element)`` of each block of text outside menus, forms and the like."""
+
+    elements: list[Element] = field(default_factory=lambda: [Element(-1, "", "", ("",))])
+    blocks: list[tuple[str, int, int]] = field(default_factory=list)
+
+    def sums(self, values: list[int], within: bool = True) -> list[int]:
+        """For each element the sum over its blocks and, unless they are suspect and ``within`` is
+        false, over the elements inside it."""
+        total = [0] * len(self.elements)
+        for (_, _, at), value in zip(self.blocks, values, strict=True):
+            total[at] += value
+        for i in range(len(total) - 1, 0, -1):
+            if within or not self.elements[i].suspect:
+                total[self.elements[i].parent] += total[i]
+        return total
+
+
+def parse(html: str) -> Page:
+    page = Page()
+    elements, stack = page.elements, [0]
     pieces: list[str] = []
     linked, in_link, at = 0, False, 0
 
@@ -58,13 +93,13 @@ def _walk(html: str, found: Callable[[str, tuple, int], None], marks: Callable[[
         nonlocal linked
         text = " ".join("".join(pieces).split())
         if text:
-            found(text, stack[-1][2], linked)
+            page.blocks.append((text, linked, stack[-1]))
         pieces.clear()
         linked = 0
 
     def add(text: str) -> None:
         nonlocal linked
-        if text and not stack[-1][3]:
+        if text and not elements[stack[-1]].dropped:
             pieces.append(unescape(text) if "&" in text else text)
             if in_link:
                 linked += len(text)
@@ -85,50 +120,85 @@ def _walk(html: str, found: Callable[[str, tuple, int], None], marks: Callable[[
         if tag in _VOID:
             continue
         if closing:
-            if any(tag == e[0] for e in stack):
-                while stack[-1][0] != tag:
+            if any(tag == elements[e].tag for e in stack):
+                while elements[stack[-1]].tag != tag:
                     stack.pop()
                 stack.pop()
             continue
-        if tag in _CLOSES_ITSELF and stack[-1][0] == tag:
+        if tag in _CLOSES_ITSELF and elements[stack[-1]].tag == tag:
             stack.pop()
-        _, path, inherited, dropped, in_article = stack[-1]
+        outer = elements[stack[-1]]
         words = [w for m in _CLASS.finditer(token[4]) for w in _LETTERS.findall((m[1] or m[2] or m[3] or "").lower())]
-        dropped = dropped or tag in _DROPPED or tag not in _KEPT and not _DROPPED_CLASSES.isdisjoint(words) \
-            or not in_article and (tag == "header" or "header" in words and tag not in _KEPT)
+        path, paths = outer.path, outer.paths
         if tag not in _BLOCKS:
             path = "/".join([*path.split("/")[1 - PATH_STEPS :], ".".join([tag, *dict.fromkeys(words)])]).lstrip("/")
-            inherited = marks(path, inherited)
-        stack.append((tag, path, inherited, dropped, in_article or tag in ("article", "main")))
+            paths = (*paths[1 - 4 * PATH_STEPS :], path)
+        elements.append(Element(
+            stack[-1], tag, path, paths, outer.in_article or tag in ("article", "main"),
+            outer.dropped or tag in _DROPPED or tag == "header" and not outer.in_article,
+            tag not in _KEPT and (not _DROPPED_CLASSES.isdisjoint(words) or "header" in words and not outer.in_article),
+            not _ASIDES.isdisjoint(words)))
+        stack.append(len(elements) - 1)
     add(html[at:])
     end_block()
-
-
-def main_path(html: str) -> str:
-    """Path of the innermost container with nearly all of the page's prose; link texts are none."""
+    _hide(page)
+    return page
+
+
+def _hide(page: Page) -> None:
+    """Hide what is boilerplate by its class words, and drop its blocks.
+
+    Such words also stand on wrappers of whole pages (``site has-sidebar``).  So an element with
+    most of the prose, counted in articles if there are any, stays; one named after comments or
+    the like only if next to nothing is left without it."""
+    prose = [max(len(text) - linked, 0) for text, linked, _ in page.blocks]
+    inside = [n * page.elements[at].in_article for n, (_, _, at) in zip(prose, page.blocks, strict=True)]
+    prose = inside if any(inside) else prose
+    whole, plain = page.sums(prose), page.sums(prose, within=False)
+    shown = plain[0]
+    for i, e in enumerate(page.elements[1:], 1):
+        e.hidden = page.elements[e.parent].hidden
+        if e.suspect and not e.hidden:
+            e.hidden = 2 * whole[i] <= whole[0] or e.aside and shown > (1 - PROSE_SHARE) * whole[0]
+            shown += 0 if e.hidden else plain[i]
+    page.blocks = [b for b in page.blocks if not page.elements[b[2]].hidden]
+
+
+def _prose_at(page: Page) -> Counter:
     prose: Counter = Counter()
-    order: dict[str, int] = {}
-
-    def found(text: str, paths: tuple, linked: int) -> None:
-        for path in set(paths):
+    for text, linked, at in page.blocks:
+        for path in set(page.elements[at].paths):
             prose[path] += max(len(text) - linked, 0)
+    return prose
 
-    def marks(path: str, outer: tuple) -> tuple:
-        order.setdefault(path, len(order))
-        return (*outer[1 - 4 * PATH_STEPS :], path)
 
-    _walk(html, found, marks)
+def main_path(page: Page) -> str:
+    """Path of the innermost container with nearly all of the page's prose; link texts are no prose."""
+    prose = _prose_at(page)
     most = max(prose.values(), default=0)
-    full = [p for p, n in prose.items() if n >= PROSE_SHARE * most and n]
-    return max(full, key=order.__getitem__, default="")
+    full = {p for p, n in prose.items() if n >= PROSE_SHARE * most and n}
+    first = {e.path: i for i, e in reversed([*enumerate(page.elements)]) if e.path in full}
+    if not first:
+        return ""
+    path = max(first, key=first.__getitem__)
+    return path
 
 
-def text_at(html: str, path: str) -> str:
+def text_at(page: Page, path: str) -> str:
     """The blocks inside containers at ``path``, a line each."""
-    lines: list[str] = []
-    _walk(html, lambda text, inside, _: lines.append(text) if inside else None,
-          lambda own, outer: (1,) if outer or own == path else ())
-    return "\n".join(lines)
+    inside = [False] * len(page.elements)
+    for i, e in enumerate(page.elements):
+        inside[i] = i > 0 and inside[e.parent] or e.path == path and e.tag not in _BLOCKS
+    return "\n".join(text for text, _, at in page.blocks if inside[at])
+
+
+def best_path(page: Page, hosts: str | None) -> str:
+    """The host's path, unless the page has no text there."""
+    own = main_path(page)
+    if not hosts or not any(hosts in page.elements[at].paths for _, _, at in page.blocks):
+        return own
+    return hosts
+
 
 
 def page_host(url: Column) -> Column:
@@ -143,20 +213,16 @@ def extract_text(pages: DataFrame, key: str = "page_id") -> DataFrame:
     """
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            paths = [main_path(html.as_py() or "") for html in batch.column(1)]
+            paths = [main_path(parse(html.as_py() or "")) for html in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(paths, pa.string())], names=["host", "path"])
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             paths, texts = [], []
             for html, path in zip(batch.column(2), batch.column(3).to_pylist(), strict=True):
-                html = html.as_py() or ""
-                text = text_at(html, path) if path else ""
-                if not text:
-                    path = main_path(html)
-                    text = text_at(html, path)
-                paths.append(path)
-                texts.append(text)
+                page = parse(html.as_py() or "")
+                paths.append(best_path(page, path))
+                texts.append(text_at(page, paths[-1]))
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(paths, pa.string()), pa.array(texts, pa.string())],
                                              names=["key", "url", "path", "text"])
 

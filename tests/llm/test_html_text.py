@@ -36,3 +36,17 @@ def test_host_vote_overrules_a_misleading_page(spark):
     rows.append((3, "https://d.example/", page % ("short story", "unrelated " * 80), ""))
     got = {r.page_id: r.text for r in h.extract_text(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert got[3] == "short story"
+
+
+def own_text(html):
+    page = h.parse(html)
+    return h.text_at(page, h.main_path(page))
+
+
+def test_wrappers_with_boilerplate_words_keep_the_page():
+    comments = "<div class='comments'><article><p>" + "I think so too. " * 40 + "</p></article></div>"
+    article = "<article><h1>Title</h1><p>Some text of the page.</p></article>"
+    for words in ("site has-sidebar", "single comments-open"):
+        page = f"<body><div id='page' class='{words}'><div class='sidebar'><p>Side</p></div>{article}{comments}</div></body>"
+        assert own_text(page) == "Title\nSome text of the page."
+    assert own_text("<div class='form-footer'><p>Only text here</p></div>") == "Only text here"
