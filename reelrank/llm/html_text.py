@@ -3,7 +3,7 @@
 On each page the container that holds nearly all of the prose is found and written as a path of
 tags and classes, numbers left out (``body/div.post/article``).  Every page votes for its path;
 the path with most votes wins its host, and pages are then extracted at the winning path.  A
-page without it is extracted at its own.
+page without it, or with much more prose around it, is extracted at its own.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ from reelrank.operators.joins import broadcast_if_small, materialize
 
 #: Share of a page's prose that its container must hold.
 PROSE_SHARE = 0.97
+#: Share of the prose of a page's own container that the host's must hold to be used instead.
+HOST_SHARE = 0.9
 #: Steps of a path that count, from its end.
 PATH_STEPS = 6
 
@@ -173,7 +175,8 @@ def _prose_at(page: Page) -> Counter:
 
 
 def main_path(page: Page) -> str:
-    """Path of the innermost container with nearly all of the page's prose; link texts are no prose."""
+    """Path of the innermost container with nearly all of the page's prose, or of the article or
+    main element around it; link texts are no prose."""
     prose = _prose_at(page)
     most = max(prose.values(), default=0)
     full = {p for p, n in prose.items() if n >= PROSE_SHARE * most and n}
@@ -181,6 +184,13 @@ def main_path(page: Page) -> str:
     if not first:
         return ""
     path = max(first, key=first.__getitem__)
+    sizes, links = page.sums([len(text) for text, _, _ in page.blocks]), page.sums([linked for _, linked, _ in page.blocks])
+    at = inner = max((i for i, e in enumerate(page.elements) if e.path == path and e.tag not in _BLOCKS), key=sizes.__getitem__)
+    while at:
+        at = page.elements[at].parent
+        # headings and leads beside the container belong to it, lists of links don't
+        if page.elements[at].tag in ("article", "main") and 2 * (links[at] - links[inner]) <= sizes[at] - sizes[inner]:
+            inner, path = at, page.elements[at].path
     return path
 
 
@@ -193,12 +203,14 @@ def text_at(page: Page, path: str) -> str:
 
 
 def best_path(page: Page, hosts: str | None) -> str:
-    """The host's path, unless the page has no text there."""
+    """The host's path, unless the page has no text there or its own container lies around it and
+    holds clearly more prose."""
     own = main_path(page)
     if not hosts or not any(hosts in page.elements[at].paths for _, _, at in page.blocks):
         return own
-    return hosts
-
+    around = all(own in page.elements[at].paths for _, _, at in page.blocks if hosts in page.elements[at].paths)
+    prose = _prose_at(page)
+    return own if around and prose[hosts] < HOST_SHARE * prose[own] else hosts
 
 
 def page_host(url: Column) -> Column:

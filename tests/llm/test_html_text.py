@@ -50,3 +50,15 @@ def test_wrappers_with_boilerplate_words_keep_the_page():
         page = f"<body><div id='page' class='{words}'><div class='sidebar'><p>Side</p></div>{article}{comments}</div></body>"
         assert own_text(page) == "Title\nSome text of the page."
     assert own_text("<div class='form-footer'><p>Only text here</p></div>") == "Only text here"
+
+
+def test_long_articles_keep_what_lies_beside_their_container():
+    body = "<p>" + "long text " * 200 + "</p>"
+    page = f"<main><article><h1>Title</h1><div class='entry-content'>{body}</div><p>End</p></article><ul><li><a href='/'>Next</a></ul></main>"
+    lines = own_text(page).split("\n")
+    assert (lines[0], lines[-1], len(lines)) == ("Title", "End", 3)
+
+
+def test_article_in_two_containers_is_kept_whole():
+    page = h.parse("<body><div class='story'><p>first part of it</p></div><div class='more'><p>second part of it</p></div></body>")
+    assert h.text_at(page, h.best_path(page, "body/div.story")) == "first part of it\nsecond part of it"
