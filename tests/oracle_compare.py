@@ -10,10 +10,10 @@ import duckdb
 TABLES = ("title_basics", "title_ratings", "title_crew", "name_basics", "ratings_daily")
 
 
-def duck_rows(sql: str, data_dir: str):
+def duck_rows(sql: str, data_dir: str, tables=TABLES):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
+    for t in tables:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
     rel = con.sql(sql)
     return rel.columns, rel.fetchall()
@@ -37,8 +37,8 @@ def normalized_bag(rows):
     return sorted((tuple(_norm(v) for v in r) for r in rows), key=repr)
 
 
-def compare(df, sql: str, data_dir: str):
-    cols, expected = duck_rows(sql, data_dir)
+def compare(df, sql: str, data_dir: str, tables=TABLES):
+    cols, expected = duck_rows(sql, data_dir, tables)
     assert list(df.columns) == list(cols), (df.columns, cols)
     got = normalized_bag(tuple(r) for r in df.collect())
     want = normalized_bag(expected)
