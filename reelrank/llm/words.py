@@ -78,7 +78,7 @@ class Block:
 
     def heads(self, size: int) -> np.ndarray:
         """Hash of each word's first ``size`` bytes, or of all if it has no more."""
-        return _hashes(self.text, self.starts, np.minimum(self.starts + size, self.ends))
+        return span_hashes(self.text, self.starts, np.minimum(self.starts + size, self.ends))
 
     def characters(self, at: np.ndarray, row: np.ndarray) -> np.ndarray:
         """Offsets in code points, from the beginning of its text, of byte offsets in ``text``."""
@@ -112,7 +112,7 @@ def word_blocks(texts: pa.Array, is_word: np.ndarray) -> Iterator[Block]:
         first = last
 
 
-def _hashes(text: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def span_hashes(text: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     up, down = _powers(1 << max(20, len(text).bit_length()))
     sums = np.zeros(len(text) + 1, np.uint64)
     np.cumsum((text.astype(np.uint64) + np.uint64(1)) * up[: len(text)], out=sums[1:])
@@ -127,4 +127,4 @@ def _block(first: int, text: np.ndarray, cuts: np.ndarray, is_word: np.ndarray)
     start[1:] &= ~inside[:-1] | edge[1:-1]
     end[:-1] &= ~inside[1:] | edge[1:-1]
     starts, ends = np.flatnonzero(start), np.flatnonzero(end) + 1
-    return Block(first, _hashes(text, starts, ends), np.searchsorted(starts, cuts), text, cuts, starts, ends)
+    return Block(first, span_hashes(text, starts, ends), np.searchsorted(starts, cuts), text, cuts, starts, ends)
