@@ -119,3 +119,32 @@ def weighted_pagerank(members: DataFrame, damping: float = 0.85, tolerance: floa
         moving = F.abs(F.col("r") - F.col("before")) > tolerance * F.abs("r")
         if not ranks.agg(F.max(moving)).first()[0]:
             return ranks.select("person_id", F.col("r").alias("rank_score"))
+
+
+def core_numbers(members: DataFrame) -> DataFrame:
+    """``person_id, collaborators, core``: how many others share a row with each person, and the
+    greatest k for which the person is in a set of people who are each joined to k others of it.
+
+    A person's core starts as the number of its neighbours and is lowered to the greatest h for which
+    h neighbours have at least h, until nothing changes.  Neighbours count by their value, so a person
+    with very many of them is still a few rows after the first, partial count.
+    """
+    from pyspark.sql import Window
+
+    members = _checkpoint(members)
+    edges = _checkpoint(members.join(members.toDF("row_id", "other"), "row_id").where("person_id <> other")
+                        .select("person_id", "other").distinct())
+    degrees = _checkpoint(edges.groupBy("person_id").agg(F.count("*").alias("collaborators")))
+    cores = degrees.select("person_id", F.col("collaborators").alias("core"))
+    highest_first = Window.partitionBy("person_id").orderBy(F.desc("value"))
+    while True:
+        own, others = cores.toDF("person_id", "own"), cores.toDF("other", "value")
+        counts = edges.join(others, "other").join(own, "person_id") \
+            .groupBy("person_id", "own", F.least("value", "own").alias("value")).agg(F.count("*").alias("n"))
+        new = _checkpoint(counts.withColumn("_reached", F.sum("n").over(highest_first)).groupBy("person_id", "own")
+                          .agg(F.max(F.least("value", "_reached")).alias("core")))
+        cores = new.select("person_id", "core")
+        if new.where("core < own").limit(1).count() == 0:
+            break
+    return members.select("person_id").distinct().join(degrees, "person_id", "left").join(cores, "person_id", "left").select(
+        "person_id", F.coalesce("collaborators", F.lit(0)).alias("collaborators"), F.coalesce("core", F.lit(0)).cast("int").alias("core"))
