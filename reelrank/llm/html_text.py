@@ -29,11 +29,14 @@ PATH_STEPS = 6
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|svg|iframe|object|head)\b.*?(?:</\1\s*>|\Z)"
+    r"|<svg\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+(?<=/)>"
+    r"|<(script|style|noscript|template|svg|iframe|object|title)\b.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
     r"|<[/!?a-zA-Z][^>]*>", re.S | re.I)
 _CLASS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _LETTERS = re.compile(r"[a-z]+")
+#: Elements that hold a text and are named after what it says.
+_TEXTS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd td th pre blockquote".split())
 
 _INLINE = frozenset("a abbr acronym b bdi bdo big cite code del dfn em font i img ins kbd label mark q s samp small "
                     "span strike strong sub sup time tt u var wbr br".split())
@@ -46,6 +49,11 @@ _DROPPED_CLASSES = frozenset(
     "breadcrumb breadcrumbs sidebar aside footer cookie cookies consent gdpr notice notices alert popup modal overlay "
     "newsletter subscribe subscription share sharing social related recommended comment comments disqus reply replies "
     "respond form search login pagination pager toolbar widget copyright".split())
+#: Words beside one of these that leave it boilerplate: ``comment-list``, but not ``comment-culture``.
+_PLAIN_WORDS = frozenset(
+    "area bar block body bottom box button buttons card cards col column container content desktop fixed form global group header "
+    "holder icon icons inner items item left link links list main mobile module outer page panel post posts primary right row "
+    "secondary section site slot sticky the thread top unit wrap wrapper".split())
 #: Of these, the ones whose sections may hold more prose than the page's own text.
 _ASIDES = frozenset("cookie cookies consent gdpr sponsored sponsor related recommended comment comments disqus reply replies "
                     "respond".split())
@@ -85,7 +93,16 @@ class Page:
         return total
 
 
+def _is_boilerplate(name: str, in_article: bool) -> bool:
+    """Whether a class or id says that its element is no part of the text."""
+    words = set(_LETTERS.findall(name))
+    odd = words - _DROPPED_CLASSES
+    return odd <= _PLAIN_WORDS and (odd != words or "header" in words and not in_article)
+
+
 def parse(html: str) -> Page:
+    """``html`` as a page.  A tag that is open at the end of it is closed there, as browsers do."""
+    html += ">"
     page = Page()
     elements, stack = page.elements, [0]
     pieces: list[str] = []
@@ -119,7 +136,7 @@ def parse(html: str) -> Page:
                 add(" ")
             continue
         end_block()
-        if tag in _VOID:
+        if tag in _VOID or tag == "head":  # its end may be left out
             continue
         if closing:
             if any(tag == elements[e].tag for e in stack):
@@ -130,7 +147,8 @@ def parse(html: str) -> Page:
         if tag in _CLOSES_ITSELF and elements[stack[-1]].tag == tag:
             stack.pop()
         outer = elements[stack[-1]]
-        words = [w for m in _CLASS.finditer(token[4]) for w in _LETTERS.findall((m[1] or m[2] or m[3] or "").lower())]
+        names = [(m[1] or m[2] or m[3] or "").lower() for m in _CLASS.finditer(token[4])]
+        words = [w for name in names for w in _LETTERS.findall(name)]
         path, paths = outer.path, outer.paths
         if tag not in _BLOCKS:
             path = "/".join([*path.split("/")[1 - PATH_STEPS :], ".".join([tag, *dict.fromkeys(words)])]).lstrip("/")
@@ -138,10 +156,10 @@ def parse(html: str) -> Page:
         elements.append(Element(
             stack[-1], tag, path, paths, outer.in_article or tag in ("article", "main"),
             outer.dropped or tag in _DROPPED or tag == "header" and not outer.in_article,
-            tag not in _KEPT and (not _DROPPED_CLASSES.isdisjoint(words) or "header" in words and not outer.in_article),
+            tag not in _KEPT and tag not in _TEXTS and any(_is_boilerplate(n, outer.in_article) for name in names for n in name.split()),
             not _ASIDES.isdisjoint(words)))
         stack.append(len(elements) - 1)
-    add(html[at:])
+    add(html[at:-1])
     end_block()
     _hide(page)
     return page
@@ -186,10 +204,11 @@ def main_path(page: Page) -> str:
     path = max(first, key=first.__getitem__)
     sizes, links = page.sums([len(text) for text, _, _ in page.blocks]), page.sums([linked for _, linked, _ in page.blocks])
     at = inner = max((i for i, e in enumerate(page.elements) if e.path == path and e.tag not in _BLOCKS), key=sizes.__getitem__)
+    own = {at if e.tag not in _BLOCKS else e.parent for _, _, at in page.blocks for e in [page.elements[at]]}
     while at:
         at = page.elements[at].parent
         # headings and leads beside the container belong to it, lists of links don't
-        if page.elements[at].tag in ("article", "main") and 2 * (links[at] - links[inner]) <= sizes[at] - sizes[inner]:
+        if (page.elements[at].tag in ("article", "main") or at in own and page.elements[at].tag in ("div", "section")) and 2 * (links[at] - links[inner]) <= sizes[at] - sizes[inner]:
             inner, path = at, page.elements[at].path
     return path
 

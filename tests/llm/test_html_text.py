@@ -62,3 +62,21 @@ def test_long_articles_keep_what_lies_beside_their_container():
 def test_article_in_two_containers_is_kept_whole():
     page = h.parse("<body><div class='story'><p>first part of it</p></div><div class='more'><p>second part of it</p></div></body>")
     assert h.text_at(page, h.best_path(page, "body/div.story")) == "first part of it\nsecond part of it"
+
+
+def test_headings_and_sections_may_be_named_like_boilerplate():
+    page = own_text("<body><article><p>Start</p><h2 id='related-work'>Related work</h2><h2 id='search'>Search</h2><section id='social-impact'><p>Impact</p></section>"
+                    "<p class='notice-period'>A month</p><div class='comment-list'><p>Nice!</p></div><div class='share'>Share it</div></article></body>")
+    assert page == "Start\nRelated work\nSearch\nImpact\nA month"
+
+
+def test_what_lies_beside_the_content_of_a_post_is_kept():
+    page = own_text("<body><div class='post'><h1>Title</h1><p>Lead</p><div class='content'><p>" + "long text " * 300 + "</p></div><p>Last line</p></div><p>Imprint</p></body>")
+    assert [line[:9] for line in page.split("\n")] == ["Title", "Lead", "long text", "Last line"]
+
+
+def test_tags_without_an_end():
+    assert own_text("<html><head><title>No</title><meta charset=utf-8><body><p>Yes</p></body></html>") == "Yes"
+    assert own_text("<article><p>one <svg class='i'/>two</p><p>three</p></article>") == "one two\nthree"
+    assert own_text("<p>text</p><script>if (a > b) run()") == "text"
+    assert own_text("<p>text</p>" + "a <b " * 200_000) == "text\na"
