@@ -163,27 +163,42 @@ def _grouped(texts: pa.Array) -> Iterator[tuple[list[Block], np.ndarray, np.ndar
         yield group()
 
 
+def _fitted(sample: pa.Table) -> Field:
+    parts = list(_grouped(sample["text"]))
+    if not parts or not any(sample["toxic"].to_pylist()):
+        return Field(np.zeros(0, np.uint64), np.zeros(0), -10.0, 0.0, 0.0, 0.0)
+    words = np.concatenate([b.words for blocks, _, _ in parts for b in blocks])
+    features = np.concatenate([f for _, f, _ in parts], axis=1)
+    bounds = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(b) for _, _, b in parts]))])
+    tags = tag_words(features, words, bounds, sample["toxic"].to_numpy().astype(bool))
+    return fit_field(features, bounds, tags)
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, train: Column, key: str = "doc_id") -> Field:
     """A field from a sample of the labelled documents: ``labels`` has ``key`` and ``toxic``, and
     ``train``, an expression over ``labels``, says which may be used.  Rows without a label are
-    left out; without any toxic document nothing is toxic."""
+    left out; without any toxic document nothing is toxic.  One task fits the field and returns its
+    weights."""
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = [b.select(["text", "toxic"]) for b in batches]
+        if found:
+            f = _fitted(pa.Table.from_batches(found))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([f.keys.tobytes()]), pa.array([f.weights.tobytes()]), pa.array([[f.bias, f.enter, f.leave, f.stay]])],
+                names=["keys", "weights", "others"])
+
     usable = labels.where(train & F.col("toxic").isNotNull() & F.col(key).isNotNull())
     ids = None
     for label in (0, 1):  # at most SAMPLE_DOCUMENTS rows each, so they may be broadcast
-        some = usable.where(F.col("toxic") == label).select(F.col(key).alias("_id"), F.lit(label == 1).alias("_toxic")) \
-            .orderBy(F.xxhash64("_id")).limit(SAMPLE_DOCUMENTS)
+        some = usable.where(F.col("toxic") == label).select(F.col(key).alias("id"), F.lit(label == 1).alias("toxic")) \
+            .orderBy(F.xxhash64("id")).limit(SAMPLE_DOCUMENTS)
         ids = some if ids is None else ids.union(some)
-    text = docs["text"].cast("string")
-    sample = docs.join(F.broadcast(ids), docs[key] == F.col("_id")).where(F.length(text) <= SAMPLE_CHARS) \
-        .select(text.alias("text"), "_toxic").dropDuplicates(["text"]).toArrow()
-    parts = list(_grouped(sample["text"]))
-    if not parts or not any(sample["_toxic"].to_pylist()):
-        return Field(np.zeros(0, np.uint64), np.zeros(0), -10.0, 0.0, 0.0, 0.0)
-    words = np.concatenate([b.words for blocks, _, _ in parts for b in blocks])
-    features = np.concatenate([f for _, f, _ in parts], axis=1)
-    bounds = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(b) for _, _, b in parts]))])
-    tags = tag_words(features, words, bounds, sample["_toxic"].to_numpy(zero_copy_only=False).astype(bool))
-    return fit_field(features, bounds, tags)
+    texts = docs.select(F.col(key).alias("id"), F.col("text").cast("string").alias("text")).where(F.length("text") <= SAMPLE_CHARS)
+    sample = texts.join(F.broadcast(ids), "id").dropDuplicates(["text"]).select("text", "toxic")
+    fitted = sample.repartition(1).mapInArrow(fit, "keys binary, weights binary, others array<double>").first()
+    if fitted is None:
+        return _fitted(pa.table({"text": pa.array([], pa.string()), "toxic": pa.array([], pa.bool_())}))
+    return Field(np.frombuffer(fitted["keys"], np.uint64), np.frombuffer(fitted["weights"]), *fitted["others"])
 
 
 def tag_documents(docs: DataFrame, field: Field, key: str) -> DataFrame:

@@ -48,7 +48,7 @@ def test_held_out_accuracy_spans_and_odd_rows(spark, tables):
 
 
 def test_without_labels_nothing_is_toxic(spark, tables):
-    docs = spark.createDataFrame([(1, "a b", "x"), (1, None, "y")], "doc_id long, text string, score string")
+    docs = spark.createDataFrame([(1, "a b", "x"), (1, None, "y")], "doc_id long, text string, _id string")
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     kept = t.without_toxic(docs, labels)
     assert kept.columns == docs.columns and kept.count() == 2
