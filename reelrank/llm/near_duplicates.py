@@ -17,7 +17,7 @@ The trees only propose pairs; a link is confirmed on the full shingle sets of bo
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -170,13 +170,27 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, k: int, percent: int) -> Data
     return joined.select("a", "b", "text_a", "text_b").mapInArrow(rows, "a long, b long")
 
 
-def _links_across(crowded: DataFrame, texts: DataFrame, k: int, percent: int) -> DataFrame:
-    """Links ``a, b`` between the groups inside each large node.
+def _agreeing(outer: pa.Table, inner: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
+    """For each row of ``outer`` the rows of ``inner`` in other groups whose signatures agree, best
+    first.  Classes that also share a node of an earlier tree are left to that one."""
+    if not outer.num_rows or not inner.num_rows:
+        return
+    (a_root, a_signature), (b_root, b_signature) = [
+        (t["root"].to_numpy(), t["signature"].combine_chunks().flatten().to_numpy().reshape(-1, COORDINATES)) for t in (outer, inner)]
+    tree = outer["tree"][0].as_py()
+    for i in range(len(a_root)):
+        same = b_signature == a_signature[i]
+        agreeing = same.sum(axis=1)
+        met = same[:, : tree * DEPTH].reshape(len(same), tree, DEPTH).all(axis=2).any(axis=1)
+        near = np.flatnonzero((agreeing >= AGREEING) & (b_root != a_root[i]) & ~met)
+        yield i, near[np.argsort(-agreeing[near], kind="stable")]
 
-    ``crowded`` has ``set_id, tree, node, signature, n_bytes`` and ``root``, the group a class is in
-    so far.  Two classes of different groups are not both in the node's largest one, so it is enough
-    to compare the classes outside that one with all.  A class is linked once to each group of a block.
-    """
+
+def _in_blocks(crowded: DataFrame, columns: list[str], compare: Callable[[pa.Table, pa.Table], pa.Table], result: str) -> DataFrame:
+    """``compare`` the classes outside the largest group of each node with all of its classes.
+
+    Two classes of different groups are not both in the largest one, so that is enough.  Both sides
+    come in blocks of bounded size, spread over tasks."""
     groups = crowded.groupBy("node", "root").agg(F.count("*").alias("n"), F.sum("n_bytes").alias("bytes"))
     main = F.max(F.struct("n", "root", "bytes"))
 
@@ -186,38 +200,54 @@ def _links_across(crowded: DataFrame, texts: DataFrame, k: int, percent: int) ->
     nodes = groups.groupBy("node").agg(main.alias("main"), F.sum("n").alias("n"), F.sum("bytes").alias("bytes")).where("n > main.n") \
         .select("node", F.col("main.root").alias("main"), blocks(F.col("n"), F.col("bytes")).alias("parts"),
                 blocks(F.col("n") - F.col("main.n"), F.col("bytes") - F.col("main.bytes")).alias("outer_parts"))
-    members = materialize(crowded.join(nodes, "node"))
-    full = members.join(texts.toDF("set_id", "text"), "set_id")
+    full = crowded.join(nodes, "node")
 
     def side(rows: DataFrame, own: str, own_parts: str, other: str, other_parts: str) -> DataFrame:
         # toDF gives both sides columns of their own
-        return rows.select("node", F.pmod(F.xxhash64("set_id"), own_parts), "set_id", "tree", "root", "signature", "text",
+        return rows.select("node", F.pmod(F.xxhash64("set_id"), own_parts), *columns,
                            F.explode(F.sequence(F.lit(0), F.col(other_parts) - 1))) \
-            .toDF("node", own, "set_id", "tree", "root", "signature", "text", other).groupBy("node", "outer", "inner")
+            .toDF("node", own, *columns, other).groupBy("node", "outer", "inner")
+
+    outside = side(full.where("root != main"), "outer", "outer_parts", "inner", "parts")
+    return outside.cogroup(side(full, "inner", "parts", "outer", "outer_parts")).applyInArrow(compare, result)
+
+
+def _links_across(crowded: DataFrame, texts: Callable[[DataFrame], DataFrame], k: int, percent: int) -> DataFrame:
+    """Links ``a, b`` between the groups inside each large node.
+
+    ``crowded`` has ``set_id, tree, node, signature, n_bytes`` and ``root``, the group a class is in
+    so far.  Signatures are compared first, so only the ``texts`` of classes that agree with one of
+    another group are moved.  A class is linked once to each group of a block.
+    """
+    def likely(outer: pa.Table, inner: pa.Table) -> pa.Table:
+        a, b = np.zeros(outer.num_rows, dtype=bool), np.zeros(inner.num_rows, dtype=bool)
+        for i, near in _agreeing(outer, inner):
+            a[i] = len(near) > 0
+            b[near] = True
+        found = pa.concat_tables([outer.select(["node", "set_id"]).filter(pa.array(a)), inner.select(["node", "set_id"]).filter(pa.array(b))])
+        return found.group_by(["node", "set_id"]).aggregate([])
 
     def compare(outer: pa.Table, inner: pa.Table) -> pa.Table:
         found: list[tuple[int, int]] = []
         if outer.num_rows and inner.num_rows:
-            (a, a_root, a_signature), (b, b_root, b_signature) = [
-                (t["set_id"].to_numpy(), t["root"].to_numpy(), t["signature"].combine_chunks().flatten().to_numpy().reshape(-1, COORDINATES))
-                for t in (outer, inner)]
+            a, b, b_root = outer["set_id"].to_numpy(), inner["set_id"].to_numpy(), inner["root"].to_numpy()
             a_sets, b_sets = _shingle_sets(outer["text"], k), _shingle_sets(inner["text"], k)
-            tree = outer["tree"][0].as_py()
-            for i in range(len(a)):
-                same = b_signature == a_signature[i]
-                agreeing = same.sum(axis=1)
-                # classes that also share a node of an earlier tree are compared there
-                met = same[:, : tree * DEPTH].reshape(len(b), tree, DEPTH).all(axis=2).any(axis=1)
-                near = np.flatnonzero((agreeing >= AGREEING) & (b_root != a_root[i]) & ~met)
+            for i, near in _agreeing(outer, inner):
                 linked: set[int] = set()
-                for j in near[np.argsort(-agreeing[near], kind="stable")]:
+                for j in near:
                     if b_root[j] not in linked and _alike(a_sets[i], b_sets[j], percent):
                         linked.add(b_root[j])
                         found.append((a[i], b[j]))
         return pa.table({"a": pa.array([x for x, _ in found], pa.int64()), "b": pa.array([y for _, y in found], pa.int64())})
 
-    outside = side(full.where("root != main"), "outer", "outer_parts", "inner", "parts")
-    return outside.cogroup(side(full, "inner", "parts", "outer", "outer_parts")).applyInArrow(compare, "a long, b long")
+    columns = ["set_id", "tree", "root", "signature"]
+    crowded = materialize(crowded)
+    chosen = _in_blocks(crowded.withColumn("n_bytes", F.lit(0)), columns, likely, "node long, set_id long").distinct()
+    chosen = materialize(crowded.join(chosen, ["node", "set_id"]))
+    if chosen.limit(1).count() == 0:
+        return chosen.select(F.col("set_id").alias("a"), F.col("root").alias("b"))
+    with_texts = chosen.join(texts(chosen.select("set_id")).toDF("set_id", "text"), "set_id")
+    return _in_blocks(with_texts, [*columns, "text"], compare, "a long, b long")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -267,7 +297,7 @@ def near_duplicates(docs: DataFrame, key: str, words: int = 5, percent: int = 80
     if crowded.limit(1).count():
         grouped = crowded.join(roots, "set_id", "left").join(classes.select("set_id", "n_bytes"), "set_id") \
             .withColumn("root", F.coalesce("root", "set_id"))
-        links = materialize(_links_across(grouped, texts(crowded.select("set_id")), words, percent))
+        links = materialize(_links_across(grouped, texts, words, percent))
         if links.limit(1).count():
             roots = components(roots.toDF("a", "b").union(links))
     grouped = classes.select("set_id", "least_key").join(roots, "set_id", "left") \
@@ -287,11 +317,17 @@ def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame, key: str = "doc_id") -> DataFrame:
-    """The rows of ``docs``, all columns kept, with one document of each group."""
+    """The rows of ``docs``, all columns kept, with one document of each group.
+
+    NULL and empty texts stay, and of rows that repeat a key and its text one does.
+    """
     judged = materialize(near_duplicates(docs, key).select(F.col(key).alias("_id"), F.col("text_id").alias("_text_id"), "n_shingles", "kept"))
-    same = docs[key].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"].cast("string")) == F.col("_text_id"))
+
+    def same(named: DataFrame) -> Column:
+        return docs[key].eqNullSafe(named["_id"]) & (F.xxhash64(docs["text"].cast("string")) == named["_text_id"])
+
     dropped = judged.where("not kept").select("_id", "_text_id").distinct()
-    kept = docs.join(dropped, same, "left_anti")
+    kept = docs.join(dropped, same(dropped), "left_anti")
     repeated = materialize(judged.where("kept and n_shingles > 0").groupBy("_id", "_text_id").count().where("count > 1"))
-    once = kept.join(repeated, same, "left_semi").dropDuplicates([key, "text"])
-    return kept.join(repeated, same, "left_anti").union(once)
+    once = kept.join(repeated, same(repeated), "left_semi").dropDuplicates([key, "text"])
+    return kept.join(repeated, same(repeated), "left_anti").union(once)

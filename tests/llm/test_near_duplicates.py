@@ -49,7 +49,7 @@ def test_equals_brute_force(spark, tables):
 def test_one_of_each_group_stays_with_its_columns(spark):
     a = " ".join(f"w{i}" for i in range(60))
     rows = [(5, a, "x"), (5, a, "x"), (3, a + " more", "y"), (7, None, "z"), (7, None, "z"), (8, "other text", None), (None, a, "n")]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, text_id string")
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _id string")
     kept = nd.without_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[2], rows[3], rows[4], rows[5]], key=str)
@@ -65,9 +65,9 @@ def test_copies_unlike_the_centre_of_a_large_node_are_linked(spark, monkeypatch)
     moved = hub[:275] + [f"x{i}" for i in range(25)]
     far = hub[:250] + [f"z{i}" for i in range(25)] + moved[275:]  # alike to the moved copy only
     docs = [(i, edited(rng, hub, 3)) for i in range(49)] + [(49, " ".join(moved)), (50, " ".join(far)), (51, " ".join(f"y{i}" for i in range(300)))]
-    profiles = nd._profiles(spark.createDataFrame(docs, "doc_id long, text string"), "doc_id", 4).localCheckpoint()
+    profiles = nd._profiles(spark.createDataFrame(docs, "doc_id long, text string"), "doc_id", 4).checkpoint()
     ids = {r.key: r.set_id for r in profiles.collect()}
     root = F.when(F.col("key") < 50, F.lit(ids[0])).otherwise(F.col("set_id"))
     node = profiles.select("set_id", F.lit(0).alias("tree"), F.lit(0).cast("long").alias("node"), "signature", "n_bytes", root.alias("root"))
     texts = profiles.join(spark.createDataFrame(docs, "key long, text string"), "key").select("set_id", "text")
-    assert [(r.a, r.b) for r in nd._links_across(node, texts, 4, 80).collect()] == [(ids[50], ids[49])]
+    assert [(r.a, r.b) for r in nd._links_across(node, lambda named: texts, 4, 80).collect()] == [(ids[50], ids[49])]
