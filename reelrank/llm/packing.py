@@ -6,7 +6,7 @@ are cut; full pieces are sequences of their own, and the remainders are packed,
 with others from the same stretch of the curve.
 
 Places are worked out from lengths and curve keys alone.  Then each piece's token ids go to their
-sequence; ids of this vocabulary fit into 16 bits, which halves what is moved.
+sequence, compressed.
 """
 
 from __future__ import annotations
@@ -123,9 +123,18 @@ def _projection(tokens: int = 1 << 16) -> np.ndarray:
     return np.random.default_rng(7).standard_normal((tokens, DIMENSIONS)).astype(np.float32)
 
 
+def _squeezed(ids: np.ndarray) -> bytes:
+    """Ids under 65,536, compressed."""
+    return pa.Codec("zstd", compression_level=6).compress(ids.astype("<u2").tobytes(), asbytes=True)
+
+
+def _unsqueezed(data: bytes, n: int) -> np.ndarray:
+    return np.frombuffer(pa.decompress(data, 2 * n, "zstd", asbytes=True), "<u2")
+
+
 def token_pieces(docs: DataFrame, key: str, tokenizer_dir: str) -> DataFrame:
     """``key, start, length, doc_tokens, curve, ids`` for pieces of at most a sequence; ``ids`` are
-    the piece's token ids as little-endian 16-bit integers."""
+    the piece's token ids, compressed."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, projection = token_encoder(tokenizer_dir), _projection()
         for batch in batches:
@@ -135,14 +144,14 @@ def token_pieces(docs: DataFrame, key: str, tokenizer_dir: str) -> DataFrame:
                 for i, text in enumerate(part.column(1)):
                     tokens = encode(text.as_py() or "")
                     vectors.append(projection[tokens & 0xFFFF].mean(axis=0) if len(tokens) else np.zeros(DIMENSIONS))
-                    tokens = np.append(tokens, np.uint32(END_OF_DOCUMENT)).astype("<u2")
+                    tokens = np.append(tokens, np.uint32(END_OF_DOCUMENT))
                     for s in range(0, len(tokens), SEQUENCE_TOKENS):
-                        piece = tokens[s : s + SEQUENCE_TOKENS].tobytes()
+                        piece = tokens[s : s + SEQUENCE_TOKENS]
                         row.append(i)
                         start.append(s)
-                        length.append(len(piece) // 2)
+                        length.append(len(piece))
                         total.append(len(tokens))
-                        ids.append(piece)
+                        ids.append(_squeezed(piece))
                 # means of random vectors lie around 0; tanh spreads them over the grid
                 points = ((np.tanh(np.array(vectors) * 3) + 1) / 2 * ((1 << BITS) - 1)).astype(np.int64)
                 columns = [part.column(0).take(pa.array(row)), *(pa.array(c, pa.int64()) for c in (
@@ -182,9 +191,8 @@ def placed(pieces: DataFrame) -> DataFrame:
     remainders = light.where(F.col("length") < SEQUENCE_TOKENS)
     n = remainders.count()
     slices = max(1, n // (64 * STRETCH))
-    cuts = remainders.approxQuantile("_order", [i / slices for i in range(1, slices)], 0.1 / slices) if slices > 1 else []
-    cut_list = F.array(*[F.lit(int(c)) for c in cuts]) if cuts else F.array().cast("array<bigint>")
-    sliced = remainders.withColumn("_slice", F.size(F.filter(cut_list, lambda c: c < F.col("_order"))))
+    # written once: evaluated again, range partitioning may cut elsewhere
+    sliced = materialize(remainders.repartitionByRange(slices, "_order").withColumn("_slice", F.spark_partition_id()))
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -225,18 +233,19 @@ def packed_sequences(docs: DataFrame, key: str = "doc_id", tokenizer_dir: str |
     ``tokenizer_dir`` defaults to the environment's TOKENIZER_DIR.  NULL and empty texts are one
     end-of-document token; repeated rows are packed one by one; other columns are ignored.
     """
-    def widen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = [np.frombuffer(i.as_py(), "<u2").astype("<u4").tobytes() for i in batch.column(2)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(ids, pa.binary()), batch.column(3)], names=batch.schema.names)
+            ids = [b"".join(_unsqueezed(p["ids"], p["length"]).astype("<u4").tobytes() for p in parts) for parts in batch.column(2).to_pylist()]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(ids, pa.binary()), batch.column(3)],
+                                             names=["sequence_id", "n_tokens", "ids", "pieces"])
 
     pieces = placed(token_pieces(docs, key, tokenizer_dir or os.environ["TOKENIZER_DIR"]))
     parts = F.array_sort(F.collect_list(F.struct("offset", F.col("key").alias(key), "start", "length", "doc_tokens", "ids")))
     sequences = pieces.groupBy("sequence_id").agg(parts.alias("parts")).select(
         "sequence_id", F.aggregate("parts", F.lit(0).cast("long"), lambda n, p: n + p["length"]).alias("n_tokens"),
-        F.aggregate("parts", F.lit(b""), lambda s, p: F.concat(s, p["ids"])).alias("ids"),
+        F.transform("parts", lambda p: F.struct(p["length"].alias("length"), p["ids"].alias("ids"))).alias("parts"),
         F.transform("parts", lambda p: p.dropFields("ids")).alias("pieces"))
-    return sequences.mapInArrow(widen, sequences.schema)
+    return sequences.mapInArrow(join, sequences.select("sequence_id", "n_tokens", F.lit(b"").alias("ids"), "pieces").schema)
 
 
 def packed_pieces(docs: DataFrame, key: str = "doc_id", tokenizer_dir: str | None = None) -> DataFrame:
