@@ -35,12 +35,19 @@ _LEAST, _MOST = -(1 << 62), 1 << 62
 FOUND = "anchor_id long, window_id long, vec_id long, score long"
 
 
-def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
-    """One row a vector, shorter ones filled up with zeros."""
-    vectors = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
-    sizes = np.diff(vectors.offsets.to_numpy())
-    out = np.zeros((len(vectors), width), np.int64)
-    out[np.arange(width) < sizes[:, None]] = vectors.flatten().to_numpy()
+def _matrices(*columns: pa.ChunkedArray) -> list[np.ndarray]:
+    """One row a vector, shorter ones filled up with zeros, for columns whose vectors are multiplied."""
+    vectors = [c.combine_chunks() for c in columns]
+    values = [v.flatten().to_numpy() for v in vectors]
+    sizes = [v.value_lengths().to_numpy() for v in vectors]
+    width = max(int(s.max(initial=0)) for s in sizes)
+    largest = max(int(np.abs(v).max(initial=0)) for v in values)
+    # sums of so small products are exact in floating point, which is faster
+    kind = np.float64 if width * largest ** 2 < 1 << 53 else np.int64
+    out = []
+    for own, size in zip(values, sizes, strict=True):
+        out.append(np.zeros((len(size), width), kind))
+        out[-1][np.arange(width) < size[:, None]] = own
     return out
 
 
@@ -59,31 +66,38 @@ class Block:
     def best(self, anchor: int, label: int, vector: np.ndarray, windows: list[tuple[int, int]], same: bool, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For each window of scores, the rows of the anchor's label (or of any other) with the ``k``
         highest scores in it; ties go to the smaller id."""
-        used = np.flatnonzero(vector)
-        weights, n = vector[used], len(self.ids)
-        # the end of each list that holds the largest products comes first
-        lists = np.where(weights[:, None] > 0, self.lists[used, ::-1], self.lists[used])
-        bounds = weights @ np.where(weights[:, None] > 0, self.components[used, ::-1], self.components[used])
+        up, down = np.flatnonzero(vector > 0), np.flatnonzero(vector < 0)
+        n = len(self.ids)
         wanted = ((self.labels == label) == same) & (self.ids != anchor)
-        met = np.zeros(n, dtype=bool)
-        scores = np.full(n, _LEAST)
+        met = np.zeros(n, dtype=bool) if len(up) + len(down) else ~np.zeros(n, dtype=bool)
+        scores = np.where(met & wanted, 0, _LEAST)
         lacks = [low for low, _ in windows]
-        depth, reached = FIRST_DEPTH, 0
-        while reached < n:
+        reached, depth = 0, FIRST_DEPTH
+        while reached < n and not met.all():
+            depth = min(depth, n)
             new = np.zeros(n, dtype=bool)
-            new[lists[:, reached:depth]] = True
+            # large components come first where the anchor's is positive, else small ones
+            new[self.lists[up, n - depth : n - reached]] = True
+            new[self.lists[down, reached:depth]] = True
             new &= ~met
             met |= new
-            at = np.flatnonzero(new & wanted) if len(used) else np.flatnonzero(wanted)
+            at = np.flatnonzero(new & wanted)
             scores[at] = self.vectors[at] @ vector
-            reached, depth = min(depth, n) if len(used) else n, depth * 2
+            reached, depth = depth, depth * 2
+            if reached == n:
+                break
+            bound = vector[up] @ self.components[up, n - 1 - reached] + vector[down] @ self.components[down, reached]
+            if bound >= min(high for _, high in windows):
+                continue
             for i, (low, high) in enumerate(windows):
                 inside = scores[(scores >= low) & (scores <= high) & (scores > _LEAST)]
                 lacks[i] = int(np.partition(inside, -k)[-k]) if len(inside) >= k else low
-            if reached < n and bounds[reached] < min(lacks):
+            if bound < min(lacks):
                 break
         for i, (low, high) in enumerate(windows):
-            inside = np.flatnonzero((scores >= lacks[i]) & (scores <= high) & (scores > _LEAST))
+            inside = np.flatnonzero((scores >= max(lacks[i], _LEAST + 1)) & (scores <= high))
+            if len(inside) > k:
+                inside = inside[scores[inside] >= np.partition(scores[inside], -k)[-k]]
             inside = inside[np.argsort(-scores[inside], kind="stable")[:k]]  # rows are in order of id
             yield i, self.ids[inside], scores[inside]
 
@@ -108,10 +122,9 @@ def best_in_windows(rows: DataFrame, anchors: DataFrame, same_label: bool, k: in
     def search(some: pa.Table, asking: pa.Table) -> pa.Table:
         found: list[tuple] = []
         if some.num_rows and asking.num_rows:
-            some, asking = some.sort_by("vec_id").combine_chunks(), asking.combine_chunks()
-            width = max(max(v or 0 for v in pa.compute.list_value_length(t["vector"]).to_pylist()) for t in (some, asking))
-            block = Block(some["vec_id"].to_numpy(), some["label"].to_numpy(), _matrix(some["vector"], width))
-            vectors = _matrix(asking["vector"], width)
+            some = some.sort_by("vec_id")
+            own, vectors = _matrices(some["vector"], asking["vector"])
+            block = Block(some["vec_id"].to_numpy(), some["label"].to_numpy(), own)
             for anchor, label, vector, windows in zip(asking["vec_id"].to_pylist(), asking["label"].to_pylist(), vectors,
                                                       asking["windows"].to_pylist(), strict=True):
                 spans = [(w["low"], w["high"]) for w in windows]
