@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.operators.joins import materialize
+from reelrank.session import scratch_path
 
 TOKENIZER = "byte_bpe_50k.json"
 #: Most bytes of text in a block, unless a single text is longer.
@@ -44,15 +44,16 @@ def _tokenizer(path: str):
     return tokenizer
 
 
-def _packed(codes: np.ndarray) -> bytes:
-    """Integers by planes of their bytes, which compress well."""
-    planes = np.ascontiguousarray(codes.astype("<u4").view(np.uint8).reshape(-1, 4).T)
-    return pa.compress(planes.tobytes(), "zstd", asbytes=True)
+def _packed(numbers: np.ndarray) -> bytes:
+    """Integers by planes of their bytes, which compress well, after their count."""
+    planes = np.ascontiguousarray(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T)
+    return len(numbers).to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
 
 
-def _unpacked(data: bytes, n: int) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(data, 4 * n, "zstd", asbytes=True), np.uint8)
-    return np.ascontiguousarray(planes.reshape(4, n).T).view("<u4").ravel()
+def _unpacked(data: bytes) -> np.ndarray:
+    n = int.from_bytes(data[:8], "little")
+    planes = np.frombuffer(pa.decompress(data[8:], 4 * n, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(4, n).T).view("<u4").ravel().astype(np.int64)
 
 
 def _word_starts(text: np.ndarray, cuts: np.ndarray) -> np.ndarray:
@@ -98,20 +99,47 @@ def _word_blocks(docs: DataFrame, key: str) -> DataFrame:
         .withColumn("block", F.monotonically_increasing_id())
 
 
-def _id_type(tokenizer: str) -> str:
-    return "<u2" if _tokenizer(tokenizer).get_vocab_size(with_added_tokens=True) <= 1 << 16 else "<u4"
+def _together(batches: Iterator[pa.RecordBatch], rows: int = 1 << 18) -> Iterator[pa.Table]:
+    """Tables of about so many ``rows``."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(b.num_rows for b in waiting) >= rows:
+            yield pa.Table.from_batches(waiting)
+            waiting = []
+    if waiting:
+        yield pa.Table.from_batches(waiting)
 
 
-def encoded_words(words: DataFrame, tokenizer: str) -> DataFrame:
-    """``word, ids`` for each row of ``words`` (one column); ids as little-endian integers."""
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, kind = _tokenizer(tokenizer).encode_batch_fast, _id_type(tokenizer)
-        for batch in batches:
-            found = encode(batch.column(0).to_pylist(), add_special_tokens=False)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([np.array(e.ids, kind).tobytes() for e in found], pa.binary())],
-                                             names=["word", "ids"])
+def encoded_words(places: DataFrame, tokenizer: str) -> DataFrame:
+    """``block, codes, lengths, ids``: the ids of the words that ``places`` (``block, code, word``) name.
 
-    return words.toDF("word").mapInArrow(rows, "word string, ids binary")
+    All places of a word come to one task next to each other, where it is encoded once.
+    """
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, last_ids = None, None
+        for table in _together(batches):
+            coded = table["word"].combine_chunks().dictionary_encode()
+            words = coded.dictionary.to_pylist()
+            # the first word may have begun in the table before
+            known = [last_ids] if words[0] == last else []
+            found = known + [e.ids for e in _tokenizer(tokenizer).encode_batch_fast(words[len(known):], add_special_tokens=False)]
+            last, last_ids = words[-1], found[-1]
+            ids = pa.array(found, pa.list_(pa.int32()))
+            block, code = table["block"].to_numpy(), table["code"].to_numpy()
+            order = np.lexsort((code, block))
+            block, code = block[order], code[order]
+            ids = ids.take(coded.indices.take(pa.array(order)))
+            ends = ids.offsets.to_numpy()
+            first = np.flatnonzero(np.concatenate([[True], block[1:] != block[:-1]]))
+            parts = list(zip(first, [*first[1:], len(block)], strict=True))
+            yield pa.RecordBatch.from_arrays([
+                pa.array(block[first]), pa.array([_packed(code[lo:hi]) for lo, hi in parts], pa.binary()),
+                pa.array([_packed(np.diff(ends[lo : hi + 1])) for lo, hi in parts], pa.binary()),
+                pa.array([_packed(ids.values.to_numpy()[ends[lo] : ends[hi]]) for lo, hi in parts], pa.binary())],
+                names=["block", "codes", "lengths", "ids"])
+
+    return places.repartition("word").sortWithinPartitions("word").mapInArrow(rows, "block long, codes binary, lengths binary, ids binary")
 
 
 def encoded(docs: DataFrame, key: str = "doc_id", tokenizer: str | None = None) -> DataFrame:
@@ -121,25 +149,28 @@ def encoded(docs: DataFrame, key: str = "doc_id", tokenizer: str | None = None)
     rows are encoded one by one; other columns are ignored.  The string of an added token, such as
     ``<|endoftext|>``, gets that token's id.
     """
-    tokenizer = tokenizer or tokenizer_file()
-    blocks = materialize(_word_blocks(docs, key))
-    words = encoded_words(blocks.select(F.explode("words")).distinct(), tokenizer)
-    places = blocks.select("block", F.posexplode("words").alias("code", "word")).join(words, "word").select("block", "code", "ids")
+    spark, path = docs.sparkSession, scratch_path(docs.sparkSession, "word-blocks") + "/table"
+    _word_blocks(docs, key).write.option("compression", "zstd").parquet(path)
+    blocks = spark.read.parquet(path)
+    words = encoded_words(blocks.select("block", F.posexplode("words").alias("code", "word")), tokenizer or tokenizer_file())
 
     def restore(block: pa.Table, found: pa.Table) -> pa.Table:
         sizes = block["sizes"].combine_chunks().flatten().to_numpy()
-        codes = _unpacked(block["codes"][0].as_py(), int(sizes.sum()))
-        place = np.empty(found.num_rows, np.int64)
-        place[found["code"].to_numpy()] = np.arange(found.num_rows)
-        values = found["ids"].combine_chunks().cast(pa.large_binary()).take(pa.array(place[codes]))
-        kind = _id_type(tokenizer)
-        _, offsets, data = values.buffers()
-        ends = np.frombuffer(offsets, np.int64)[: len(values) + 1][np.concatenate([[0], np.cumsum(sizes)])] // np.dtype(kind).itemsize
-        ids = np.frombuffer(data or b"", kind, count=int(ends[-1])).astype(np.int32)
-        return pa.table({"key": block["keys"].combine_chunks().flatten(), "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))})
+        codes = _unpacked(block["codes"][0].as_py())
+        parts = [[_unpacked(data) for data in found[c].to_pylist()] for c in ("codes", "lengths", "ids")]
+        code, lengths, ids = (np.concatenate([*part, np.zeros(0, np.int64)]) for part in parts)
+        place = np.empty(len(code), np.int64)  # of each word among those found
+        place[code] = np.arange(len(code))
+        place = place[codes]
+        length = lengths[place]
+        ends = np.concatenate([[0], np.cumsum(length)])
+        at = np.repeat((np.cumsum(lengths) - lengths)[place] - ends[:-1], length) + np.arange(ends[-1])
+        return pa.table({"key": block["keys"].combine_chunks().flatten(), "ids": pa.ListArray.from_arrays(
+            pa.array(ends[np.concatenate([[0], np.cumsum(sizes)])], pa.int32()), pa.array(ids[at], pa.int32()))})
 
     key_type = docs.schema[key].dataType.simpleString()
-    return blocks.select("block", "keys", "sizes", "codes").groupBy("block").cogroup(places.toDF("block", "code", "ids").groupBy("block")) \
+    return blocks.select("block", "keys", "sizes", "codes").groupBy("block") \
+        .cogroup(words.toDF("block", "codes", "lengths", "ids").groupBy("block")) \
         .applyInArrow(restore, f"key {key_type}, ids array<int>").withColumnRenamed("key", key)
 
 

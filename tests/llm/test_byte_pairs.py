@@ -53,4 +53,4 @@ def test_each_distinct_word_is_listed_once_a_block_and_words_make_up_the_text():
     words = [text[a:b] for a, b in zip(starts, [*starts[1:], len(text)])]
     assert words == [b"the", b" cat", b",", b" the", b" dog", b";", b" the", b" end"]
     codes = pa.array(words).dictionary_encode().indices.to_numpy()
-    assert bp._unpacked(bp._packed(codes), len(codes)).tolist() == [0, 1, 2, 3, 4, 5, 3, 6]
+    assert bp._unpacked(bp._packed(codes)).tolist() == [0, 1, 2, 3, 4, 5, 3, 6]
