@@ -125,21 +125,24 @@ def candidate_pairs(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Distinct pairs of classes that some tree brings together and whose signatures agree, and the
     classes (``set_id, tree, node, signature``) of nodes that are still large at the last level."""
     found = []
+    # half of each shingle tells well enough whether two agree, and halves what is moved
+    half = F.transform("signature", lambda x: F.shiftright(x, 16).cast("short")).alias("half")
     nodes = classes.select("set_id", "signature", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
     for depth in range(1, DEPTH + 1):
         path = F.slice("signature", F.col("tree") * DEPTH + 1, depth)
         nodes = nodes.select("set_id", "tree", F.xxhash64("tree", path).alias("node"))
         sizes = nodes.groupBy("node").count().where("count > 1")
-        shared = materialize(nodes.join(sizes, "node")).join(classes.select("set_id", "signature"), "set_id")
-        found.append(_small_node_pairs(shared.where(F.col("count") <= SMALL_NODE)))
-        nodes = shared.where(F.col("count") > SMALL_NODE)
+        shared = materialize(nodes.join(sizes, "node")).join(classes.select("set_id", "signature", half), "set_id")
+        compared = shared.drop("signature").withColumnRenamed("half", "signature")
+        found.append(_small_node_pairs(compared.where(F.col("count") <= SMALL_NODE)))
+        nodes, large = [df.where(F.col("count") > SMALL_NODE) for df in (shared, compared)]
         if nodes.limit(1).count() == 0:
             break
-        found.append(_centre_pairs(nodes))
+        found.append(_centre_pairs(large))
     pairs = found[0]
     for more in found[1:]:
         pairs = pairs.union(more)
-    return pairs.distinct(), nodes.select("set_id", "tree", "node", "signature")
+    return pairs.distinct(), large.select("set_id", "tree", "node", "signature")
 
 
 def _shingle_sets(texts: pa.Array, k: int) -> list[np.ndarray]:
