@@ -138,13 +138,13 @@ def core_numbers(members: DataFrame) -> DataFrame:
     cores = degrees.select("person_id", F.col("collaborators").alias("core"))
     highest_first = Window.partitionBy("person_id").orderBy(F.desc("value"))
     while True:
-        own, others = cores.toDF("person_id", "own"), cores.toDF("other", "value")
-        counts = edges.join(others, "other").join(own, "person_id") \
-            .groupBy("person_id", "own", F.least("value", "own").alias("value")).agg(F.count("*").alias("n"))
-        new = _checkpoint(counts.withColumn("_reached", F.sum("n").over(highest_first)).groupBy("person_id", "own")
+        # joined once only: joined with itself, Spark's size estimate would square in every round
+        counts = edges.join(cores.toDF("other", "value"), "other").groupBy("person_id", "value").agg(F.count("*").alias("n"))
+        new = _checkpoint(counts.withColumn("_reached", F.sum("n").over(highest_first)).groupBy("person_id")
                           .agg(F.max(F.least("value", "_reached")).alias("core")))
-        cores = new.select("person_id", "core")
-        if new.where("core < own").limit(1).count() == 0:
+        lowered = new.join(cores.toDF("person_id", "own"), "person_id").where("core < own").limit(1).count()
+        cores = new
+        if not lowered:
             break
     return members.select("person_id").distinct().join(degrees, "person_id", "left").join(cores, "person_id", "left").select(
         "person_id", F.coalesce("collaborators", F.lit(0)).alias("collaborators"), F.coalesce("core", F.lit(0)).cast("int").alias("core"))
