@@ -230,12 +230,13 @@ def text_log_probabilities(docs: DataFrame, key: str, train: Column, tokenizer_d
         for batch in batches:
             for at in range(0, batch.num_rows, 64):
                 part = batch.slice(at, 64)
-                row, word, times, n_tokens, known, base, scored = ([] for _ in range(7))
-                for row_id, text in zip(part.column(0).to_pylist(), part.column(1), strict=True):
+                row, word, times, n_tokens, known, base, scored, text_at = ([] for _ in range(8))
+                for i, (row_id, text) in enumerate(zip(part.column(0).to_pylist(), part.column(1), strict=True)):
                     own = _words(text.as_py())
                     index = np.array([get(w, -1) for w in own], np.int64)
                     others = Counter(w for w, i in zip(own, index.tolist(), strict=True) if i < 0) if (index < 0).any() else {}
                     row += [row_id] * (1 + len(others))
+                    text_at += [i, *[None] * len(others)]
                     word += [b" %d" % row_id, *others]
                     times += [0, *others.values()]
                     n_tokens += [len(own) + 1, *[0] * len(others)]
@@ -244,19 +245,24 @@ def text_log_probabilities(docs: DataFrame, key: str, train: Column, tokenizer_d
                     scored += [float(common_score[index].sum()) + end_score, *[0.0] * len(others)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(row, pa.int64()), pa.array(word, pa.binary()), *(pa.array(c, pa.int64()) for c in (times, n_tokens, known)),
-                     pa.array(base), pa.array(scored)], names=["row", "word", "times", "n_tokens", "known", "base", "scored"])
+                     pa.array(base), pa.array(scored), *(part.column(c).take(pa.array(text_at, pa.int64())) for c in (2, 3))],
+                    names=["row", "word", "times", "n_tokens", "known", "base", "scored", "key", "train"])
 
     numbered = texts.withColumn("row", F.monotonically_increasing_id())
-    parts = numbered.select("row", "text").mapInArrow(
-        look_up, "row long, word binary, times long, n_tokens long, known long, base double, scored double")
+    key_type = numbered.schema["key"].dataType.simpleString()
+    parts = numbered.select("row", "text", "key", "train").mapInArrow(
+        look_up, "row long, word binary, times long, n_tokens long, known long, base double, scored double, "
+        f"key {key_type}, train boolean")
     joined = parts.join(words.where(F.col("count") < F.lit(2 ** least)), "word", "left")
     times = F.col("times")
+    # the row's key comes along, since numbering the texts again might number them differently
     sums = joined.groupBy("row").agg(
+        F.max("key").alias("key"), F.max("train").alias("train"),
         F.sum("n_tokens").alias("n_tokens"),
         F.sum(F.col("known") + F.when(F.col("count") > 0, times).otherwise(0)).alias("n_known"),
         F.sum(F.col("base") + times * F.log10(F.coalesce("count", F.lit(0)) + 1)).alias("base"),
         F.sum(F.col("scored") + times * F.coalesce("score", F.lit(0.0))).alias("score"))
-    return numbered.select("row", "key", "train").join(sums, "row").select(
+    return sums.select(
         F.col("key").alias(key), "train", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),
         (F.col("base") - F.col("n_tokens") * float(smoothing)).alias("base_score"), "score")
 
