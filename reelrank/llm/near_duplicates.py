@@ -125,24 +125,26 @@ def candidate_pairs(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Distinct pairs of classes that some tree brings together and whose signatures agree, and the
     classes (``set_id, tree, node, signature``) of nodes that are still large at the last level."""
     found = []
-    # half of each shingle tells well enough whether two agree, and halves what is moved
-    half = F.transform("signature", lambda x: F.shiftright(x, 16).cast("short")).alias("half")
-    nodes = classes.select("set_id", "signature", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
+    # a byte of each shingle tells well enough whether two agree, and moves a quarter
+    short = classes.select("set_id", F.transform("signature", lambda x: F.shiftright(x, 24).cast("byte")).alias("signature"))
+    nodes = classes.select("set_id", F.posexplode(F.transform(
+        F.sequence(F.lit(0), F.lit(TREES - 1)), lambda tree: F.slice("signature", tree * DEPTH + 1, DEPTH))).alias("tree", "path"))
     for depth in range(1, DEPTH + 1):
-        path = F.slice("signature", F.col("tree") * DEPTH + 1, depth)
-        nodes = nodes.select("set_id", "tree", F.xxhash64("tree", path).alias("node"))
+        nodes = nodes.select("set_id", "tree", "path", F.xxhash64("tree", F.slice("path", 1, depth)).alias("node"))
         sizes = nodes.groupBy("node").count().where("count > 1")
-        shared = materialize(nodes.join(sizes, "node")).join(classes.select("set_id", "signature", half), "set_id")
-        compared = shared.drop("signature").withColumnRenamed("half", "signature")
-        found.append(_small_node_pairs(compared.where(F.col("count") <= SMALL_NODE)))
-        nodes, large = [df.where(F.col("count") > SMALL_NODE) for df in (shared, compared)]
+        nodes = materialize(nodes.join(sizes, "node"))
+        compared = nodes.select("set_id", "node", "count").join(short, "set_id")
+        found.append(materialize(_small_node_pairs(compared.where(F.col("count") <= SMALL_NODE)).distinct()))
+        nodes = nodes.where(F.col("count") > SMALL_NODE)
         if nodes.limit(1).count() == 0:
             break
-        found.append(_centre_pairs(large))
+        found.append(materialize(_centre_pairs(materialize(compared.where(F.col("count") > SMALL_NODE))).distinct()))
     pairs = found[0]
     for more in found[1:]:
         pairs = pairs.union(more)
-    return pairs.distinct(), large.select("set_id", "tree", "node", "signature")
+    # the last comparison tells by whole paths which classes have met before, so it needs more of each shingle
+    half = classes.select("set_id", F.transform("signature", lambda x: F.shiftright(x, 16).cast("short")).alias("signature"))
+    return pairs.distinct(), nodes.select("set_id", "tree", "node").join(half, "set_id")
 
 
 def _shingle_sets(texts: pa.Array, k: int) -> list[np.ndarray]:
@@ -206,8 +208,8 @@ def _in_blocks(crowded: DataFrame, columns: list[str], compare: Callable[[pa.Tab
     full = crowded.join(nodes, "node")
 
     def side(rows: DataFrame, own: str, own_parts: str, other: str, other_parts: str) -> DataFrame:
-        # toDF gives both sides columns of their own
-        return rows.select("node", F.pmod(F.xxhash64("set_id"), own_parts), *columns,
+        # toDF gives both sides columns of their own; their keys must also have equal types to meet in one task
+        return rows.select("node", F.pmod(F.xxhash64("set_id"), own_parts).cast("int"), *columns,
                            F.explode(F.sequence(F.lit(0), F.col(other_parts) - 1))) \
             .toDF("node", own, *columns, other).groupBy("node", "outer", "inner")
 
