@@ -1,13 +1,14 @@
 """Toxic spans by a linear-chain conditional random field.
 
 Each word of a text is tagged toxic or not.  What speaks for a tag are the word and its first
-letters (inflected and compound insults share those) and the tag of the word before.  The
+letters (inflected and compound insults share those), its neighbours and the tag of the word before.  The
 forward-backward recursion gives every word's marginal probability; a document's score is its
 highest, and the words above one half are the offending spans.
 
 The field learns from tagged words.  ``tag_words`` derives the tags from labelled documents: a
-word or beginning is toxic if toxic documents use it in many different contexts and clean ones
-hardly ever.  Counting contexts, not documents, keeps copies of one text from marking its words.
+word or beginning is toxic if toxic documents use it in so many more contexts than clean ones that
+chance can't explain it.  Rare insults pass this test too, as clean documents are the larger part of
+the sample.  Counting contexts, not documents, keeps copies of one text from marking its words.
 """
 
 from __future__ import annotations
@@ -17,32 +18,37 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelrank.llm.words import ALNUM, Block, mix, word_blocks
 
-#: Most documents of each label, and their longest text, that the field is fitted on.
-SAMPLE_DOCUMENTS = 1000
-SAMPLE_CHARS = 10_000
+#: Most clean and most toxic documents that the field is fitted on.  Once those of a label have so
+#: many characters together, no more are taken.
+SAMPLE_DOCUMENTS = (4000, 1000)
+SAMPLE_CHARS = 4_000_000
 THRESHOLD = 0.3
 
 HEADS = (5, 6)
 #: Weights closer to 0 than this are left out of a fitted field.
 LEAST_WEIGHT = 0.1
 _FILTER_BITS = 22
-#: A word is toxic if toxic documents use it in so many contexts, at least so many for each of
-#: them, and so many times as often as clean ones.
+#: A word is toxic if toxic documents use it in so many contexts and so many times as often as clean
+#: ones, and if not more than so many words would do that by chance.
 CONTEXTS = 4
-CONTEXTS_A_DOCUMENT = 0.02
 RATIO = 20
+BY_CHANCE = 0.05
 STEPS = 60
 _GROUP_WORDS = 1 << 20
 
 
 def _features(block: Block) -> np.ndarray:
-    """A row of hashes for each template: the word and its beginnings."""
-    hashes = [block.words, *(block.heads(n) for n in HEADS)]
+    """A row of hashes for each template: the word, its beginnings, and the words before and after."""
+    before, after = np.zeros_like(block.words), np.zeros_like(block.words)
+    before[1:], after[:-1] = block.words[:-1], block.words[1:]
+    filled = np.diff(block.bounds) > 0
+    before[block.bounds[:-1][filled]] = after[block.bounds[1:][filled] - 1] = 0
+    hashes = [block.words, *(block.heads(n) for n in HEADS), before, after]
     return np.stack([mix(h + np.uint64(i)) for i, h in enumerate(hashes)])
 
 
@@ -132,17 +138,20 @@ def tag_words(features: np.ndarray, words: np.ndarray, bounds: np.ndarray, toxic
     """Which words to tag, from whole texts that are labelled toxic or not."""
     of_toxic = np.repeat(toxic, np.diff(bounds))
     context = np.concatenate([[0], words[:-1]]).astype(np.uint64)
-    least = max(CONTEXTS, CONTEXTS_A_DOCUMENT * toxic.sum())
     share = max(of_toxic.sum(), 1) / max((~of_toxic).sum(), 1)
     tags = np.zeros(len(words), dtype=bool)
-    for hashes in features:
+    for hashes in features[: 1 + len(HEADS)]:
         used, slots = np.unique(hashes, return_inverse=True)
         bits = len(used).bit_length()
         shift = np.uint64(64 - bits)
         pairs = np.unique(slots.astype(np.uint64) << shift | context >> np.uint64(bits + 1) << np.uint64(1) | of_toxic)
-        counts = [np.bincount((pairs[pairs & np.uint64(1) == label] >> shift).astype(np.int64), minlength=len(used))
-                  for label in (0, 1)]
-        tags |= ((counts[1] >= least) & (counts[1] > RATIO * share * counts[0]))[slots]
+        clean, toxic_uses = [np.bincount((pairs[pairs & np.uint64(1) == label] >> shift).astype(np.int64), minlength=len(used))
+                             for label in (0, 1)]
+        # log-likelihood ratio against equal use in both; chance exceeds x with a probability of about exp(-x)
+        uses = np.maximum(clean + toxic_uses, 1)
+        surprise = sum(n * np.log(np.maximum(n, 1) / (uses * part)) for n, part in (
+            (toxic_uses, share / (1 + share)), (clean, 1 / (1 + share))))
+        tags |= ((toxic_uses >= CONTEXTS) & (toxic_uses > RATIO * share * clean) & (surprise > np.log(len(used) / BY_CHANCE)))[slots]
     return tags & of_toxic
 
 
@@ -189,12 +198,15 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, train: Column, key: str = "
 
     usable = labels.where(train & F.col("toxic").isNotNull() & F.col(key).isNotNull())
     ids = None
-    for label in (0, 1):  # at most SAMPLE_DOCUMENTS rows each, so they may be broadcast
+    for label in (0, 1):  # at most SAMPLE_DOCUMENTS rows, so they may be broadcast
         some = usable.where(F.col("toxic") == label).select(F.col(key).alias("id"), F.lit(label == 1).alias("toxic")) \
-            .orderBy(F.xxhash64("id")).limit(SAMPLE_DOCUMENTS)
+            .orderBy(F.xxhash64("id")).limit(SAMPLE_DOCUMENTS[label])
         ids = some if ids is None else ids.union(some)
-    texts = docs.select(F.col(key).alias("id"), F.col("text").cast("string").alias("text")).where(F.length("text") <= SAMPLE_CHARS)
-    sample = texts.join(F.broadcast(ids), "id").dropDuplicates(["text"]).select("text", "toxic")
+    texts = docs.select(F.col(key).alias("id"), F.col("text").cast("string").alias("text"))
+    earlier = Window.partitionBy("toxic").orderBy(F.xxhash64("id"), "text").rowsBetween(Window.unboundedPreceding, -1)
+    sample = texts.join(F.broadcast(ids), "id").dropDuplicates(["text"]) \
+        .withColumn("before", F.coalesce(F.sum(F.length("text")).over(earlier), F.lit(0))) \
+        .where(F.col("before") < SAMPLE_CHARS).select("text", "toxic")
     fitted = sample.repartition(1).mapInArrow(fit, "keys binary, weights binary, others array<double>").first()
     if fitted is None:
         return _fitted(pa.table({"text": pa.array([], pa.string()), "toxic": pa.array([], pa.bool_())}))

@@ -70,9 +70,13 @@ def test_copies_unlike_the_centre_of_a_large_node_are_linked(spark, monkeypatch)
     root = F.when(F.col("key") < 50, F.lit(ids[0])).otherwise(F.col("set_id"))
     node = profiles.select("set_id", F.lit(0).alias("tree"), F.lit(0).cast("long").alias("node"), "signature", "n_bytes", root.alias("root"))
     texts = profiles.join(spark.createDataFrame(docs, "key long, text string"), "key").select("set_id", "text")
-    setting = "spark.sql.adaptive.coalescePartitions.enabled"
-    spark.conf.set(setting, "false")  # in a single partition, blocks would meet whatever their keys
+    # in few partitions, blocks could meet whatever their keys
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "37"}
+    before = {k: spark.conf.get(k) for k in settings}
     try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
         assert [(r.a, r.b) for r in nd._links_across(node, lambda named: texts, 4, 80).collect()] == [(ids[50], ids[49])]
     finally:
-        spark.conf.unset(setting)
+        for k, v in before.items():
+            spark.conf.set(k, v)

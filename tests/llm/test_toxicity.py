@@ -2,6 +2,7 @@ import itertools
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from reelrank.llm import toxicity as t
 
@@ -47,6 +48,27 @@ def test_held_out_accuracy_spans_and_odd_rows(spark, tables):
     assert by_id[904].predicted == 0
 
 
+def test_insults_in_one_of_a_hundred_toxic_texts_are_learned(spark):
+    rng = random.Random(2)
+    vocabulary = [a + b + c + d for a in "bdfglm" for b in "aeou" for c in ("rt", "nd", "ss", "lk") for d in "aeio"]
+
+    def text(*insult):
+        words = rng.choices(vocabulary, k=20)
+        words[7:7] = insult
+        return " ".join(words)
+
+    # invented insults: one in most toxic texts, ten others in twelve each
+    rare = [f"quzz{c}x" for c in "abcdefghij"]
+    insults = [w for w in rare for _ in range(12)] + ["zorkel"] * 880
+    texts = [text(w) for w in insults] + [text() for _ in range(3000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = docs.select("doc_id", (F.col("doc_id") < len(insults)).cast("int").alias("toxic"))
+    field = t.fit_toxicity(docs, labels, F.lit(True))
+    new = [text(w) for w in rare] + [text() for _ in range(300)]
+    rows = t.tag_documents(spark.createDataFrame(list(enumerate(new)), "doc_id long, text string"), field, "doc_id").collect()
+    assert all((r.score >= t.THRESHOLD) == (r.doc_id < len(rare)) for r in rows)
+
+
 def test_without_labels_nothing_is_toxic(spark, tables):
     docs = spark.createDataFrame([(1, "a b", "x"), (1, None, "y")], "doc_id long, text string, _id string")
     labels = spark.createDataFrame([], "doc_id long, toxic int")
