@@ -1,10 +1,10 @@
-"""Byte-pair encoding of whole tables through a table of distinct words, and decoding by a join.
+"""Byte-pair encoding of whole tables through their distinct words, and decoding by a join.
 
 A text may be cut where white space begins, or punctuation after a letter, without changing its
-tokens.  So texts are cut into such words, each distinct word of the table is encoded once, and its
-ids go back to every place that has it.  Texts wait in blocks, which list their distinct words and
-keep one number for each place; only these lists are joined with the encoded words, so a word that
-is everywhere is joined once a block.  Decoding joins ids with their pieces of bytes.
+tokens.  So blocks of texts are cut into such words, each distinct word of a block is encoded once,
+and its ids go back to every place that has it.  Texts are encoded where they are read: most words
+of a large table are rare, so moving them to meet their copies costs more than encoding them again.
+Decoding joins ids with their pieces of bytes.
 """
 
 from __future__ import annotations
@@ -18,11 +18,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.session import scratch_path
-
 TOKENIZER = "byte_bpe_50k.json"
 #: Most bytes of text in a block, unless a single text is longer.
-BLOCK_BYTES = 1 << 25
+BLOCK_BYTES = 1 << 22
+#: The tokenizer's own answers take far more memory than the ids, so they are fetched bit by bit.
+WORDS_AT_ONCE = 1 << 13
+#: Texts decoded at once; each id takes some 30 bytes meanwhile.
+TEXTS_AT_ONCE = 1 << 9
 _WHITE = np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
 _LETTER = np.array([chr(b).isalnum() and b < 128 for b in range(256)])
 #: Underscores and bars are left alone, because added tokens such as <|endoftext|> hold them.
@@ -38,6 +40,7 @@ def tokenizer_file() -> str:
 def _tokenizer(path: str):
     from tokenizers import Tokenizer
 
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a task on each core
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -71,8 +74,23 @@ def _word_starts(text: np.ndarray, cuts: np.ndarray) -> np.ndarray:
     return np.flatnonzero(begins)
 
 
-def _word_blocks(docs: DataFrame, key: str) -> DataFrame:
-    """``block, keys, sizes, codes, words``: some texts each, as places in a list of distinct words."""
+def _word_ids(words: pa.Array, tokenizer: str) -> pa.ListArray:
+    """The token ids of each of some distinct words."""
+    none = pa.array([], pa.list_(pa.int32()))
+    parts = (words.slice(i, WORDS_AT_ONCE).to_pylist() for i in range(0, len(words), WORDS_AT_ONCE))
+    return pa.concat_arrays([none, *(pa.array([e.ids for e in _tokenizer(tokenizer).encode_batch_fast(part, add_special_tokens=False)], none.type)
+                                     for part in parts)])
+
+
+def encoded(docs: DataFrame, key: str = "doc_id", tokenizer: str | None = None) -> DataFrame:
+    """``key, ids`` for each row of ``docs``: the token ids of its ``text``.
+
+    ``tokenizer`` is the file of a byte-level vocabulary.  NULL and empty texts have no ids.  Repeated
+    rows are encoded one by one; other columns are ignored.  The string of an added token, such as
+    ``<|endoftext|>``, gets that token's id.
+    """
+    tokenizer = tokenizer or tokenizer_file()
+
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, texts = batch.column(0), batch.column(1).cast(pa.large_binary())
@@ -86,92 +104,13 @@ def _word_blocks(docs: DataFrame, key: str) -> DataFrame:
                 text = np.frombuffer(data or b"", np.uint8)[offsets[first] : offsets[last]]
                 starts = _word_starts(text, cuts)
                 words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(np.append(starts, len(text))), pa.py_buffer(text)).dictionary_encode()
-                yield pa.RecordBatch.from_arrays([
-                    pa.ListArray.from_arrays(pa.array([0, last - first], pa.int32()), keys.slice(first, last - first)),
-                    pa.array([np.diff(np.searchsorted(starts, cuts))], pa.list_(pa.int32())), pa.array([_packed(words.indices.to_numpy())], pa.binary()),
-                    pa.ListArray.from_arrays(pa.array([0, len(words.dictionary)], pa.int32()), words.dictionary.cast(pa.string()))],
-                    names=["keys", "sizes", "codes", "words"])
+                ids = _word_ids(words.dictionary, tokenizer).take(words.indices)
+                ends = ids.offsets.take(pa.array(np.searchsorted(starts, cuts)))
+                yield pa.RecordBatch.from_arrays([keys.slice(first, last - first), pa.ListArray.from_arrays(ends, ids.values)], names=["key", "ids"])
                 first = last
 
     keyed = docs.select(F.col(key).alias("key"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    key_type = keyed.schema["key"].dataType.simpleString()
-    return keyed.mapInArrow(rows, f"keys array<{key_type}>, sizes array<int>, codes binary, words array<string>") \
-        .withColumn("block", F.monotonically_increasing_id())
-
-
-def _together(batches: Iterator[pa.RecordBatch], rows: int = 1 << 18) -> Iterator[pa.Table]:
-    """Tables of about so many ``rows``."""
-    waiting: list[pa.RecordBatch] = []
-    for batch in batches:
-        waiting.append(batch)
-        if sum(b.num_rows for b in waiting) >= rows:
-            yield pa.Table.from_batches(waiting)
-            waiting = []
-    if waiting:
-        yield pa.Table.from_batches(waiting)
-
-
-def encoded_words(places: DataFrame, tokenizer: str) -> DataFrame:
-    """``block, codes, lengths, ids``: the ids of the words that ``places`` (``block, code, word``) name.
-
-    All places of a word come to one task next to each other, where it is encoded once.
-    """
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, last_ids = None, None
-        for table in _together(batches):
-            coded = table["word"].combine_chunks().dictionary_encode()
-            words = coded.dictionary.to_pylist()
-            # the first word may have begun in the table before
-            known = [last_ids] if words[0] == last else []
-            found = known + [e.ids for e in _tokenizer(tokenizer).encode_batch_fast(words[len(known):], add_special_tokens=False)]
-            last, last_ids = words[-1], found[-1]
-            ids = pa.array(found, pa.list_(pa.int32()))
-            block, code = table["block"].to_numpy(), table["code"].to_numpy()
-            order = np.lexsort((code, block))
-            block, code = block[order], code[order]
-            ids = ids.take(coded.indices.take(pa.array(order)))
-            ends = ids.offsets.to_numpy()
-            first = np.flatnonzero(np.concatenate([[True], block[1:] != block[:-1]]))
-            parts = list(zip(first, [*first[1:], len(block)], strict=True))
-            yield pa.RecordBatch.from_arrays([
-                pa.array(block[first]), pa.array([_packed(code[lo:hi]) for lo, hi in parts], pa.binary()),
-                pa.array([_packed(np.diff(ends[lo : hi + 1])) for lo, hi in parts], pa.binary()),
-                pa.array([_packed(ids.values.to_numpy()[ends[lo] : ends[hi]]) for lo, hi in parts], pa.binary())],
-                names=["block", "codes", "lengths", "ids"])
-
-    return places.repartition("word").sortWithinPartitions("word").mapInArrow(rows, "block long, codes binary, lengths binary, ids binary")
-
-
-def encoded(docs: DataFrame, key: str = "doc_id", tokenizer: str | None = None) -> DataFrame:
-    """``key, ids`` for each row of ``docs``: the token ids of its ``text``.
-
-    ``tokenizer`` is the file of a byte-level vocabulary.  NULL and empty texts have no ids.  Repeated
-    rows are encoded one by one; other columns are ignored.  The string of an added token, such as
-    ``<|endoftext|>``, gets that token's id.
-    """
-    spark, path = docs.sparkSession, scratch_path(docs.sparkSession, "word-blocks") + "/table"
-    _word_blocks(docs, key).write.option("compression", "zstd").parquet(path)
-    blocks = spark.read.parquet(path)
-    words = encoded_words(blocks.select("block", F.posexplode("words").alias("code", "word")), tokenizer or tokenizer_file())
-
-    def restore(block: pa.Table, found: pa.Table) -> pa.Table:
-        sizes = block["sizes"].combine_chunks().flatten().to_numpy()
-        codes = _unpacked(block["codes"][0].as_py())
-        parts = [[_unpacked(data) for data in found[c].to_pylist()] for c in ("codes", "lengths", "ids")]
-        code, lengths, ids = (np.concatenate([*part, np.zeros(0, np.int64)]) for part in parts)
-        place = np.empty(len(code), np.int64)  # of each word among those found
-        place[code] = np.arange(len(code))
-        place = place[codes]
-        length = lengths[place]
-        ends = np.concatenate([[0], np.cumsum(length)])
-        at = np.repeat((np.cumsum(lengths) - lengths)[place] - ends[:-1], length) + np.arange(ends[-1])
-        return pa.table({"key": block["keys"].combine_chunks().flatten(), "ids": pa.ListArray.from_arrays(
-            pa.array(ends[np.concatenate([[0], np.cumsum(sizes)])], pa.int32()), pa.array(ids[at], pa.int32()))})
-
-    key_type = docs.schema[key].dataType.simpleString()
-    return blocks.select("block", "keys", "sizes", "codes").groupBy("block") \
-        .cogroup(words.toDF("block", "codes", "lengths", "ids").groupBy("block")) \
-        .applyInArrow(restore, f"key {key_type}, ids array<int>").withColumnRenamed("key", key)
+    return keyed.mapInArrow(rows, f"key {keyed.schema['key'].dataType.simpleString()}, ids array<int>").withColumnRenamed("key", key)
 
 
 @lru_cache(maxsize=2)
@@ -195,25 +134,29 @@ def with_decoded(rows: DataFrame, ids: str = "ids", text: str = "text", tokenize
     and bytes that aren't UTF-8 the replacement character.
     """
     tokenizer = tokenizer or tokenizer_file()
-    others = [F.col(f"`{c}`") for c in rows.columns if c != text]
+    kept = [c for c in rows.columns if c != text]
+    others = [c for c in kept if c != ids]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pieces(tokenizer)
-        for batch in batches:
-            lists = batch.column(0)
-            known = np.concatenate([lists.flatten().to_numpy(), [-1]])
-            known[(known < 0) | (known >= len(table))] = len(table)
-            _, offsets, data = pa.chunked_array([table, pa.array([b""], table.type)]).combine_chunks().take(pa.array(known)).buffers()
-            ends = np.frombuffer(offsets, np.int64)[np.concatenate([[0], np.cumsum(lists.value_lengths().fill_null(0).to_numpy())])]
-            data = memoryview(data or b"")
-            texts = [str(data[lo:hi], "utf-8", "replace") for lo, hi in zip(ends, ends[1:])]
-            yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(texts, pa.string())], names=[*plain, "text"])
+        table = pa.chunked_array([pieces(tokenizer), pa.array([b""], pa.large_binary())]).combine_chunks()
+        for whole in batches:
+            for first in range(0, len(whole), TEXTS_AT_ONCE):
+                batch = whole.slice(first, TEXTS_AT_ONCE)
+                lists = batch.column(0)
+                known = np.concatenate([lists.flatten().to_numpy(), [-1]])
+                known[(known < 0) | (known >= len(table))] = len(table) - 1
+                _, offsets, data = table.take(pa.array(known)).buffers()
+                ends = np.frombuffer(offsets, np.int64)[np.concatenate([[0], np.cumsum(lists.value_lengths().fill_null(0).to_numpy())])]
+                data = memoryview(data or b"")
+                texts = [str(data[lo:hi], "utf-8", "replace") for lo, hi in zip(ends, ends[1:])]
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=["ids", *plain, "text"])
 
     # plain names meanwhile: others may hold dots
     plain = [f"c{i}" for i in range(len(others))]
-    inner = rows.select(F.col(f"`{ids}`"), *others).toDF("ids", *plain)
-    return inner.mapInArrow(decode, inner.select(*plain, F.lit("").alias("text")).schema) \
-        .toDF(*[c for c in rows.columns if c != text], text)
+    inner = rows.select(*[F.col(f"`{c}`") for c in (ids, *others)]).toDF("ids", *plain)
+    names = dict(zip((*others, ids), (*plain, "ids"), strict=True))
+    return inner.mapInArrow(decode, inner.withColumn("text", F.lit("")).schema) \
+        .select(*[F.col(names[c]).alias(c) for c in kept], F.col("text").alias(text))
 
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:

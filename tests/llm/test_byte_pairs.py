@@ -54,3 +54,16 @@ def test_each_distinct_word_is_listed_once_a_block_and_words_make_up_the_text():
     assert words == [b"the", b" cat", b",", b" the", b" dog", b";", b" the", b" end"]
     codes = pa.array(words).dictionary_encode().indices.to_numpy()
     assert bp._unpacked(bp._packed(codes)).tolist() == [0, 1, 2, 3, 4, 5, 3, 6]
+
+
+def test_texts_are_encoded_where_they_are_read(spark):
+    docs = spark.createDataFrame([(i, f"text number {i}") for i in range(20)], "doc_id long, text string")
+    plan = bp.encoded(docs)._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" in plan and "Exchange" not in plan
+
+
+def test_texts_of_several_blocks_keep_their_own_ids(spark, tokenizer):
+    texts = ["the cat sat", "", "on the mat " * (bp.BLOCK_BYTES // 10), "the cat", None, "mat, cat"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    assert {r.doc_id: r.ids for r in bp.encoded(docs).collect()} \
+        == {i: tokenizer.encode(t or "", add_special_tokens=False).ids for i, t in enumerate(texts)}
