@@ -36,8 +36,6 @@ CANDIDATE_PATTERNS = {
     "card": r"(?<![0-9])(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})(?![0-9])",
     "phone": r"\+[0-9]{1,3}[ .-]?(?:\([0-9]{2,4}\)|[0-9]{2,4})(?:[ .-]?[0-9]{2,4}){2,3}(?![0-9])",
 }
-#: Most examples the trees are fitted on.
-SAMPLE_SPANS = 20_000
 DECOYS_PASSED = 0.01
 CONTEXT = 12
 
@@ -118,8 +116,8 @@ _FEATURES = ("digits", "length", "at", "groups", "luhn", "parts_fit", "plus", "l
              "introduced", "kind_0", "kind_1", "kind_2", "kind_3")
 
 
-def _with_features(spans: DataFrame) -> DataFrame:
-    """Format and context of each ``span`` as the vector ``features``."""
+def _with_numbers(spans: DataFrame) -> DataFrame:
+    """Format and context of each ``span``, as a column for each of the features."""
     value, s = F.col("span.value"), F.col("span")
     numbers = {
         "digits": F.length(_digits(value)), "length": F.length(value), "at": F.instr(value, "@"), "groups": F.size(F.split(value, "[^0-9]+")),
@@ -128,8 +126,12 @@ def _with_features(spans: DataFrame) -> DataFrame:
         "ending": F.length(F.regexp_extract(value, r"@.*\.([A-Za-z]+)$", 1)),
         "glued_before": s["before"].rlike("[A-Za-z0-9]$"), "glued_after": s["after"].rlike("^[A-Za-z0-9]"),
         "introduced": s["before"].rlike(r"[:=] ?\"?$"), **{f"kind_{i}": s["kind"] == i for i in range(len(KINDS))}}
-    named = spans.withColumns({n: F.coalesce(c.cast("double"), F.lit(0.0)) for n, c in numbers.items()})
-    return VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(named).drop(*_FEATURES)
+    return spans.withColumns({n: F.coalesce(c.cast("double"), F.lit(0.0)) for n, c in numbers.items()})
+
+
+def _assembled(numbers: DataFrame) -> DataFrame:
+    """The features as one vector, ``features``."""
+    return VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(numbers).drop(*_FEATURES)
 
 
 @dataclass
@@ -137,26 +139,35 @@ class SpanModel:
     trees: GBTClassificationModel | None
     thresholds: dict[int, float]
 
-    def scored(self, spans: DataFrame) -> DataFrame:
-        return self.trees.transform(_with_features(spans)).withColumn("score", vector_to_array("probability")[1]) \
+    def scored(self, numbers: DataFrame) -> DataFrame:
+        return self.trees.transform(_assembled(numbers)).withColumn("score", vector_to_array("probability")[1]) \
             .drop("features", "rawPrediction", "probability", "prediction")
 
 
-def fit_span_model(found: DataFrame) -> SpanModel:
-    """Trees that tell checked spans from decoys.  Without checked spans there is nothing to learn
-    and no candidate passes."""
-    spans = found.select(F.explode("base").alias("span")).orderBy(F.xxhash64("span.value", "span.start")).limit(SAMPLE_SPANS // 2)
+def span_examples(found: DataFrame) -> DataFrame:
+    """All checked spans (``label`` 1) and their decoys (0).  Those with equal features are one row,
+    whose ``weight`` is their number."""
+    spans = found.select(F.explode("base").alias("span"))
     backwards = F.struct("span.kind", "span.start", "span.end", F.reverse("span.value").alias("value"), "span.before", "span.after")
     decoys = spans.select(backwards.alias("span"), F.lit(0.0).alias("label")) \
         .where(F.col("span.kind").isin(0, 3) | ~_valid(F.col("span")))
-    examples = materialize(spans.select("span", F.lit(1.0).alias("label")).union(decoys)
-                           .withColumn("held_out", F.xxhash64("span.start", F.length("span.value")) % 4 == 0))
+    examples = spans.select("span", F.lit(1.0).alias("label")).union(decoys) \
+        .withColumn("held_out", F.xxhash64("span.start", F.length("span.value")) % 4 == 0)
+    return _with_numbers(examples).groupBy(F.col("span.kind").alias("kind"), "label", "held_out", *_FEATURES) \
+        .agg(F.count("*").alias("weight"))
+
+
+def fit_span_model(found: DataFrame) -> SpanModel:
+    """Trees that tell checked spans from decoys.  Without checked spans there is nothing to learn
+    and no candidate passes."""
+    examples = materialize(span_examples(found))
     train = examples.where("not held_out")
     if train.limit(1).count() == 0:
         return SpanModel(None, {})
-    model = SpanModel(GBTClassifier(maxIter=10, maxDepth=3, stepSize=0.3, seed=1, labelCol="label").fit(_with_features(train)), {})
-    passed = model.scored(examples.where("label = 0")).groupBy("span.kind").agg(
-        F.percentile("score", F.lit(1 - DECOYS_PASSED)).alias("least")).collect()  # a row for each kind
+    trees = GBTClassifier(maxIter=10, maxDepth=3, stepSize=0.3, seed=1, labelCol="label", weightCol="weight")
+    model = SpanModel(trees.fit(_assembled(train)), {})
+    passed = model.scored(examples.where("label = 0")).groupBy("kind").agg(
+        F.percentile("score", F.lit(1 - DECOYS_PASSED), F.col("weight")).alias("least")).collect()  # a row for each kind
     model.thresholds = {kind: max(0.5, least) for kind, least in passed}
     return model
 
@@ -175,7 +186,7 @@ def personal_spans(docs: DataFrame, key: str) -> DataFrame:
     if model.trees is None:
         return answers.select(key, "base", none.alias("added"))
     new = F.filter("candidates", lambda c: ~F.exists("base", lambda b: _overlap(b, c)))
-    scored = model.scored(found.select("row", F.explode(new).alias("span")))
+    scored = model.scored(_with_numbers(found.select("row", F.explode(new).alias("span"))))
     least = F.coalesce(*[F.when(F.col("span.kind") == k, F.lit(t)) for k, t in model.thresholds.items()], F.lit(2.0))
     passed = scored.where(F.col("score") > least).groupBy("row").agg(F.collect_list(F.struct(
         "score", "span.kind", "span.start", "span.end")).alias("_all"))

@@ -54,3 +54,12 @@ def test_redaction_keeps_rows_and_columns(spark):
         [(1, "mail [EMAIL], é [PHONE]!", "x"), *rows[1:4], (3, "[EMAIL]", "z")], key=str)
     assert pd.redacted(docs.where("doc_id = 2")).count() == 2
     assert pd.redacted(docs.limit(0)).count() == 0
+
+
+def test_every_checked_span_counts_as_an_example(spark):
+    n = 25_000
+    # addresses made up for the test
+    docs = spark.range(n).selectExpr("id as doc_id", "concat('write to u', id % 7, '@site.example today') as text")
+    examples = pd.span_examples(pd.find_spans(docs, "doc_id"))
+    assert {r.label: r.weight for r in examples.groupBy("label").agg({"weight": "sum"}).toDF("label", "weight").collect()} == {0.0: n, 1.0: n}
+    assert examples.count() <= 4
