@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.text import normalize_one
 from reelrank.operators import daily as dl
+from reelrank.operators.edits import close_texts
 from reelrank.operators.graph import core_numbers
 from reelrank.plans import choices, daily, graph, history, names
 from reelrank.plans.inputs import clean_table
@@ -49,6 +50,13 @@ def test_misspelt_names_equal_pairwise_distances(spark):
     assert {tuple(r) for r in got.collect()} == spellings(people)
 
 
+def test_no_task_gets_all_shortened_names(spark):
+    few = spark.createDataFrame([("anna",), ("hanna",)], "name string").localCheckpoint()
+    pairs = close_texts(few, "name")
+    assert [tuple(r) for r in pairs.collect()] == [("anna", "hanna", 1)]
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 def test_misspelt_names_of_the_people_table(spark, data_root):
     data_dir = f"{data_root}/sf0.001"
     people = Counter(normalize_one(r["name"]) for r in clean_table(spark, data_dir, PEOPLE).collect() if r["name"] is not None)
