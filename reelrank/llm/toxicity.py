@@ -34,7 +34,8 @@ HEADS = (5, 6)
 LEAST_WEIGHT = 0.1
 _FILTER_BITS = 22
 #: A word is toxic if toxic documents use it in so many contexts and so many times as often as clean
-#: ones, and if not more than so many words would do that by chance.
+#: ones, and if not more than so many words would do that by chance.  Words in fewer contexts can't
+#: be tagged, so they don't count among those that may differ by chance.
 CONTEXTS = 4
 RATIO = 20
 BY_CHANCE = 0.05
@@ -149,9 +150,10 @@ def tag_words(features: np.ndarray, words: np.ndarray, bounds: np.ndarray, toxic
                              for label in (0, 1)]
         # log-likelihood ratio against equal use in both; chance exceeds x with a probability of about exp(-x)
         uses = np.maximum(clean + toxic_uses, 1)
+        tested = max((clean + toxic_uses >= CONTEXTS).sum(), 1)
         surprise = sum(n * np.log(np.maximum(n, 1) / (uses * part)) for n, part in (
             (toxic_uses, share / (1 + share)), (clean, 1 / (1 + share))))
-        tags |= ((toxic_uses >= CONTEXTS) & (toxic_uses > RATIO * share * clean) & (surprise > np.log(len(used) / BY_CHANCE)))[slots]
+        tags |= ((toxic_uses >= CONTEXTS) & (toxic_uses > RATIO * share * clean) & (surprise > np.log(tested / BY_CHANCE)))[slots]
     return tags & of_toxic
 
 
