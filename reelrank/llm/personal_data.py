@@ -5,7 +5,7 @@ miss spans that run into a neighbour: a phone number followed by a card number i
 digits that fails every check.  So stricter formats propose further, possibly overlapping
 candidates, and gradient-boosted trees score each by its format and context.  The trees learn from
 the spans that passed the checks and from the same spans read backwards, which have the same
-characters in no valid format.  Each kind's threshold is set on held-out decoys.
+characters in no valid format.  All of them count, for the trees and for each kind's threshold.
 """
 
 from __future__ import annotations
@@ -151,9 +151,8 @@ def span_examples(found: DataFrame) -> DataFrame:
     backwards = F.struct("span.kind", "span.start", "span.end", F.reverse("span.value").alias("value"), "span.before", "span.after")
     decoys = spans.select(backwards.alias("span"), F.lit(0.0).alias("label")) \
         .where(F.col("span.kind").isin(0, 3) | ~_valid(F.col("span")))
-    examples = spans.select("span", F.lit(1.0).alias("label")).union(decoys) \
-        .withColumn("held_out", F.xxhash64("span.start", F.length("span.value")) % 4 == 0)
-    return _with_numbers(examples).groupBy(F.col("span.kind").alias("kind"), "label", "held_out", *_FEATURES) \
+    examples = spans.select("span", F.lit(1.0).alias("label")).union(decoys)
+    return _with_numbers(examples).groupBy(F.col("span.kind").alias("kind"), "label", *_FEATURES) \
         .agg(F.count("*").alias("weight"))
 
 
@@ -161,11 +160,10 @@ def fit_span_model(found: DataFrame) -> SpanModel:
     """Trees that tell checked spans from decoys.  Without checked spans there is nothing to learn
     and no candidate passes."""
     examples = materialize(span_examples(found))
-    train = examples.where("not held_out")
-    if train.limit(1).count() == 0:
+    if examples.limit(1).count() == 0:
         return SpanModel(None, {})
     trees = GBTClassifier(maxIter=10, maxDepth=3, stepSize=0.3, seed=1, labelCol="label", weightCol="weight")
-    model = SpanModel(trees.fit(_assembled(train)), {})
+    model = SpanModel(trees.fit(_assembled(examples)), {})
     passed = model.scored(examples.where("label = 0")).groupBy("kind").agg(
         F.percentile("score", F.lit(1 - DECOYS_PASSED), F.col("weight")).alias("least")).collect()  # a row for each kind
     model.thresholds = {kind: max(0.5, least) for kind, least in passed}
