@@ -49,6 +49,7 @@ def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ORPHAN_SOURCES = ("ratings.tconst", "crew.tconst", "crew.directors", "crew.writers",
                   "people.known_for")
+LINES_PER_TASK = 100_000
 
 
 def _ids_rows(kind: str, source, ids):
@@ -62,7 +63,8 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each dump is read once: its defined ids and its references become rows of one table keyed
     by (kind of id, id), and one aggregation per key tells whether the id is defined and how
-    often each source refers to it.  No dump is deduplicated or scanned twice.
+    often each source refers to it.  No dump is deduplicated or scanned twice.  The ids are spread
+    over tasks in proportion to the dumps' lines, so that each task holds a bounded number of them.
     """
     titles = clean_table(spark, data_dir, TITLES)
     people = clean_table(spark, data_dir, PEOPLE)
@@ -81,7 +83,8 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
             _ids_rows("title", "ratings.tconst", F.array(F.col("title_id"))))).alias("r")),
     ]
     rows = union_all(parts).select("r.kind", "r.source", F.explode("r.ids").alias("id"))
-    per_id = rows.groupBy("kind", "id").agg(
+    lines = sum(read_lines(spark, data_dir, t).count() for t in DUMP_TABLES)
+    per_id = rows.repartition(1 + lines // LINES_PER_TASK, "kind", "id").groupBy("kind", "id").agg(
         F.max(F.col("source").isNull()).alias("_defined"),
         *[F.count_if(F.col("source") == src).alias(f"_c{i}") for i, src in enumerate(ORPHAN_SOURCES)])
     stacked = F.explode(F.array(*[
