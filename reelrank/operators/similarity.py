@@ -38,19 +38,16 @@ def near_duplicate_sets(items: DataFrame, id_col: str, words_col: str, threshold
     rare = materialize(
         members_words.join(frequency, "_w").withColumn("_r", F.row_number().over(rarest_first))
         .where(F.col("_r") <= F.col("_n") - F.ceil(F.col("_n") * threshold - slack) + 1)
-        .select("_w", "_gid", "_n", "_r"))
-    a, b = rare.toDF("_w", "_ga", "_na", "_ra"), rare.toDF("_w", "_gb", "_nb", "_rb")
+        .select("_w", "_gid", "_n", "_r").join(groups, "_gid").select("_w", "_gid", "_n", "_r", "_set"))
+    a, b = rare.toDF("_w", "_ga", "_na", "_ra", "_sa"), rare.toDF("_w", "_gb", "_nb", "_rb", "_sb")
     # From their first common word on, both sets need enough words left to reach the threshold.
     reachable = 1 + F.least(F.col("_na") - F.col("_ra"), F.col("_nb") - F.col("_rb"))
     needed = (F.col("_na") + F.col("_nb")) * (threshold / (1 + threshold)) - slack
-    candidates = a.join(b, "_w").where((F.col("_ga") < F.col("_gb")) & (reachable >= needed)) \
-        .select("_ga", "_gb").distinct()
-    sa = groups.select(F.col("_gid").alias("_ga"), F.col("_set").alias("_sa"))
-    sb = groups.select(F.col("_gid").alias("_gb"), F.col("_set").alias("_sb"))
+    # Candidates are many more than similar pairs, so they are compared where they meet and never moved.
     similar = materialize(
-        candidates.join(sa, "_ga").join(sb, "_gb")
+        a.join(b, "_w").where((F.col("_ga") < F.col("_gb")) & (reachable >= needed))
         .select("_ga", "_gb", jaccard(F.col("_sa"), F.col("_sb")).alias("similarity"))
-        .where(F.col("similarity") >= threshold))
+        .where(F.col("similarity") >= threshold).distinct())
 
     ma = members.select(F.col("_id").alias("id_x"), F.col("_gid").alias("_ga"))
     mb = members.select(F.col("_id").alias("id_y"), F.col("_gid").alias("_gb"))
