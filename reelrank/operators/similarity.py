@@ -101,14 +101,19 @@ def top_similar_sets(sets: DataFrame, id_col: str, set_col: str, k: int,
     hot = materialize(degree.where(F.col("_d") > hot_degree).select("_m"))
     hot_b = broadcast_if_small(hot)
 
-    cold = members.join(hot_b, "_m", "left_anti")
-    pairs_cold = cold.select("_t", "_m").alias("a").join(
-        cold.select(F.col("_t").alias("_u"), "_m"), "_m").where(F.col("_t") != F.col("_u")) \
-        .select("_t", "_u")
-
     hot_members = members.join(hot_b, "_m", "left_semi")
     hot_sets = materialize(hot_members.groupBy("_t", "_n").agg(
         F.array_sort(F.collect_list("_m")).alias("_h")))
+    # Each set again, its ordinary members first: the first one that two sets share names their pair.
+    sorted_sets = materialize(items.select("_t", "_s").join(hot_sets.select("_t", "_h"), "_t", "left")
+                              .withColumn("_h", F.coalesce("_h", F.array().cast("array<string>")))
+                              .withColumn("_c", F.array_except("_s", "_h")).select("_t", "_c", F.concat("_c", "_h").alias("_s")))
+    cold = sorted_sets.select("_t", "_s", F.explode("_c").alias("_m"))
+    # Candidates are many more than the pairs kept, so they are compared where they meet.
+    scored_cold = cold.join(cold.toDF("_u", "_su", "_m"), "_m") \
+        .where((F.col("_t") != F.col("_u")) & (F.get(F.array_intersect("_s", "_su"), F.lit(0)) == F.col("_m"))) \
+        .select("_t", "_u", jaccard(F.col("_s"), F.col("_su")).alias("similarity"))
+
     small = hot_sets.where(F.size("_h") <= max_hot_per_item)
     big = hot_sets.where(F.size("_h") > max_hot_per_item)
 
@@ -123,12 +128,10 @@ def top_similar_sets(sets: DataFrame, id_col: str, set_col: str, k: int,
         .where(F.col("_t") != F.col("_u")).select("_t", "_u")
     pairs_big = via_big.unionByName(via_big.select(F.col("_u").alias("_t"), F.col("_t").alias("_u")))
 
-    candidates = pairs_cold.unionByName(pairs_hot).unionByName(pairs_big).distinct()
-    a = items.select("_t", F.col("_s").alias("_sa"))
-    b = items.select(F.col("_t").alias("_u"), F.col("_s").alias("_sb"))
-    scored = candidates.join(a, "_t").join(b, "_u").select(
-        "_t", "_u", jaccard(F.col("_sa"), F.col("_sb")).alias("similarity")) \
-        .where(F.col("similarity") > 0)
+    candidates = pairs_hot.unionByName(pairs_big).distinct()
+    scored_hot = candidates.join(sorted_sets, "_t").join(items.select(F.col("_t").alias("_u"), F.col("_s").alias("_su")), "_u") \
+        .where(~F.arrays_overlap("_c", "_su")).select("_t", "_u", jaccard(F.col("_s"), F.col("_su")).alias("similarity"))
+    scored = scored_cold.unionByName(scored_hot).where(F.col("similarity") > 0)
     top = top_n_per_group(scored, ["_t"], [F.desc("similarity"), F.asc("_u")], k)
     neighbours = items.select("_t", F.lit(1.0).alias("similarity"), "_ids").unionByName(
         top.join(items.select(F.col("_t").alias("_u"), "_ids"), "_u").select("_t", "similarity", "_ids"))
