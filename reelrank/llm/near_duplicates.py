@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.llm.words import SPACED, Block, mix, ngrams, word_blocks
+from reelrank.operators.graph import least_reachable
 from reelrank.operators.joins import materialize
 
 TREES = 12
@@ -256,25 +257,8 @@ def _links_across(crowded: DataFrame, texts: Callable[[DataFrame], DataFrame], k
 
 
 def components(links: DataFrame) -> DataFrame:
-    """``set_id, root``: the least id reachable from each linked id, by alternating stars.
-
-    Each round hangs a node's larger neighbours, then all its smaller ones, on its least
-    neighbour; the rounds grow with the logarithm of the number of links.
-    """
-    edges = materialize(links.select("a", "b"))
-    state = None
-    while True:
-        both = edges.union(edges.select("b", "a")).toDF("u", "v")
-        least = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
-        large = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        least = large.groupBy("u").agg(F.min("v").alias("m"))
-        small = large.join(least, "u")
-        edges = materialize(small.select(F.col("v").alias("a"), F.col("m").alias("b")).where("a != b")
-                            .union(small.select("u", "m")).distinct())
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state:
-            return edges.toDF("set_id", "root")
-        state = now
+    """``set_id, root``: the least id reachable from each linked id."""
+    return least_reachable(links).withColumnRenamed("node", "set_id")
 
 
 def near_duplicates(docs: DataFrame, key: str, words: int = 5, percent: int = 80) -> DataFrame:

@@ -28,34 +28,52 @@ def memberships(edges: DataFrame, row_col: str = "title_id",
         .where(F.col("person_id").isNotNull()).distinct()
 
 
+def least_reachable(links: DataFrame) -> DataFrame:
+    """``node, root``: the least id reachable from each id that the links ``a, b`` name, by
+    alternating stars.
+
+    Each round hangs a node's larger neighbours, then all its smaller ones, on its least
+    neighbour; the rounds grow with the logarithm of the number of links.  Few links are kept in one
+    partition, so that their rounds need no shuffle.
+    """
+    from reelrank.operators.ranking import BROADCAST_ROW_LIMIT
+
+    edges = _checkpoint(links.select("a", "b"))
+    few = edges.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT
+
+    def both_ways(pairs: DataFrame, first: tuple[str, str], second: tuple[str, str], names: tuple[str, str]) -> DataFrame:
+        rows = [F.struct(*[F.col(c).alias(n) for c, n in zip(pair, names, strict=True)]) for pair in (first, second)]
+        return pairs.select(F.inline(F.array(*rows)))
+
+    state = None
+    while True:
+        both = both_ways(edges.coalesce(1) if few else edges, ("a", "b"), ("b", "a"), ("u", "v"))
+        least = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
+        large = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        least = large.groupBy("u").agg(F.min("v").alias("m"))
+        edges = _checkpoint(both_ways(large.join(least, "u"), ("v", "m"), ("u", "m"), ("a", "b")).where("a != b").distinct())
+        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if now == state:
+            return edges.toDF("node", "root")
+        state = now
+
+
 def connected_components(members: DataFrame) -> DataFrame:
     """``person_id, component_id``: the least person id reachable from each person.
 
-    Min-label propagation through rows: each membership takes the least label of its row (a
-    window over the row's few members), each person the least over its rows, and then pointer
-    jumping (a person also adopts its label's label) shrinks long chains quickly.  Stops when no
-    label changes.
+    People are numbered, and each row links its members to the one with the least number, so the
+    rounds that follow these links move pairs of numbers only.
     """
     from pyspark.sql import Window
 
     members = _checkpoint(members)
-    labels = _checkpoint(members.select("person_id").distinct()
-                         .withColumn("label", F.col("person_id")))
-    per_row = Window.partitionBy("row_id")
-    while True:
-        spread = members.join(labels, "person_id") \
-            .select("person_id", F.min("label").over(per_row).alias("_row_label")) \
-            .groupBy("person_id").agg(F.min("_row_label").alias("label"))
-        jumped = spread.join(
-            spread.select(F.col("person_id").alias("_p"), F.col("label").alias("_ll")),
-            F.col("label") == F.col("_p"), "left").select(
-            "person_id", F.least("label", F.coalesce("_ll", "label")).alias("label"))
-        jumped = _checkpoint(jumped)
-        changed = jumped.join(labels.withColumnRenamed("label", "_old"), "person_id") \
-            .where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            return labels.select("person_id", F.col("label").alias("component_id"))
+    people = _checkpoint(members.select("person_id").distinct().withColumn("node", F.monotonically_increasing_id()))
+    links = members.join(people, "person_id").select(
+        F.col("node").alias("a"), F.min("node").over(Window.partitionBy("row_id")).alias("b")).where("a != b").distinct()
+    grouped = _checkpoint(people.join(least_reachable(links), "node", "left")
+                          .select("person_id", F.coalesce("root", "node").alias("root")))
+    least = grouped.groupBy("root").agg(F.min("person_id").alias("component_id"))
+    return grouped.join(least, "root").select("person_id", "component_id")
 
 
 def hops_from(members: DataFrame, source: str, max_hops: int | None = None) -> DataFrame:
