@@ -41,6 +41,9 @@ def least_reachable(links: DataFrame) -> DataFrame:
     edges = _checkpoint(links.select("a", "b"))
     few = edges.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT
 
+    def with_least(pairs: DataFrame, least: DataFrame) -> DataFrame:
+        return pairs.join(F.broadcast(least) if few else least, "u")
+
     def both_ways(pairs: DataFrame, first: tuple[str, str], second: tuple[str, str], names: tuple[str, str]) -> DataFrame:
         rows = [F.struct(*[F.col(c).alias(n) for c, n in zip(pair, names, strict=True)]) for pair in (first, second)]
         return pairs.select(F.inline(F.array(*rows)))
@@ -49,9 +52,9 @@ def least_reachable(links: DataFrame) -> DataFrame:
     while True:
         both = both_ways(edges.coalesce(1) if few else edges, ("a", "b"), ("b", "a"), ("u", "v"))
         least = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
-        large = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        large = with_least(both.where("v > u"), least).select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         least = large.groupBy("u").agg(F.min("v").alias("m"))
-        edges = _checkpoint(both_ways(large.join(least, "u"), ("v", "m"), ("u", "m"), ("a", "b")).where("a != b").distinct())
+        edges = _checkpoint(both_ways(with_least(large, least), ("v", "m"), ("u", "m"), ("a", "b")).where("a != b").distinct())
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == state:
             return edges.toDF("node", "root")

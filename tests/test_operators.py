@@ -189,3 +189,23 @@ def test_top_similar_sets_matches_brute_force(spark, max_hot):
         for rank, (neg, u) in enumerate(sorted(scored)[:k], start=1):
             want.append((t, rank, u, round(-neg, 12)))
     assert got == sorted(want)
+
+
+def test_few_links_are_followed_without_shuffles(spark, monkeypatch):
+    plans, checkpoint = [], graph._checkpoint
+    monkeypatch.setattr(graph, "_checkpoint", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or checkpoint(df))
+    chain = spark.range(40).selectExpr("id + 1 as a", "id as b").union(spark.sql("select 101L, 100L"))
+    got = {r.node: r.root for r in graph.least_reachable(chain).collect()}
+    assert got == {**dict.fromkeys(range(1, 41), 0), 101: 100}
+    assert len(plans) > 2 and not any("hashpartitioning" in plan for plan in plans[1:])
+
+
+def test_candidates_are_compared_before_they_are_moved(spark, monkeypatch):
+    from reelrank.operators import joins
+
+    plans, keep = [], joins.materialize
+    monkeypatch.setattr(joins, "materialize", lambda df: plans.append((df.columns, df._jdf.queryExecution().executedPlan().toString())) or keep(df))
+    sets = spark.createDataFrame([("a", ["x", "y", "z", "w"]), ("b", ["x", "y", "z"]), ("c", ["x", "q"])], "id string, words array<string>")
+    assert [tuple(r) for r in similarity.near_duplicate_sets(sets, "id", "words").collect()] == [("a", "b", 0.75)]
+    plan = next(p for columns, p in plans if columns == ["_ga", "_gb", "similarity"])
+    assert plan.count("Join") == 1
