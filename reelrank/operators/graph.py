@@ -3,18 +3,31 @@
 Two people are linked when they share a crew row.  Listing every pair of a row's people would
 square the size of large rows and of the busiest people's neighbourhoods, so every algorithm here
 works on the bipartite membership table ``(row_id, person_id)`` instead: a message from a person
-to all co-members is an aggregate per row joined back to the row's members.  Each iteration is a
-pair of joins and aggregates with map-side partial aggregation, and iteration state is written
-with a reliable checkpoint so lineage stays short and lost executors recompute little.
+to all co-members is an aggregate per row joined back to the row's members.  Iteration state is
+written with a reliable checkpoint so lineage stays short and lost executors recompute little.
 """
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import islice
+from zlib import crc32
+
+import numpy as np
+import pyarrow as pa
+from pyspark import StorageLevel, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.session import checkpoint_root
 
+#: Memberships in one block of rows, some 20 MB of numbers.
+MEMBERSHIPS_PER_BLOCK = 1 << 20
+#: PageRank steps from one exchange of whole scores to the next.
+STEPS_PER_WHOLE = 16
+
 
 def _checkpoint(df: DataFrame) -> DataFrame:
     checkpoint_root(df.sparkSession)
@@ -98,6 +111,52 @@ def hops_from(members: DataFrame, source: str, max_hops: int | None = None) -> D
     return visited.select("person_id", F.col("hops").cast("int"))
 
 
+def _dealt_rows(batches: Iterator[pa.RecordBatch], blocks: int) -> Iterator[pa.RecordBatch]:
+    """``target, source, data``: this partition's rows as places of their people, for itself (``source`` null),
+    and for each block of people the ids and edge weights of those who occur here."""
+    block = TaskContext.get().partitionId()
+    lists = [b.column(0) for b in batches if b.num_rows]
+    if not lists:
+        return
+    lists = pa.concat_arrays(lists)
+    coded = lists.flatten().dictionary_encode()
+    sizes = np.diff(lists.offsets.to_numpy())
+    ids = np.array(coded.dictionary.to_pylist(), object)
+    home = np.array([crc32(i.encode()) % blocks for i in ids])
+    order = np.argsort(home, kind="stable")
+    ends = np.searchsorted(home[order], np.arange(blocks + 1))
+    person = np.argsort(order).astype(np.int32)[coded.indices.to_numpy()]
+    weight = np.bincount(person, np.repeat(sizes - 1, sizes))
+    out = [(block, None, pickle.dumps((person, sizes, ends)))]
+    for target in np.unique(home).tolist():
+        here = slice(ends[target], ends[target + 1])
+        out.append((target, block, pickle.dumps((ids[order[here]].tolist(), weight[here]))))
+    yield pa.RecordBatch.from_pylist([dict(zip(("target", "source", "data"), o, strict=True)) for o in out], pa.schema(
+        {"target": pa.int32(), "source": pa.int32(), "data": pa.binary()}))
+
+
+def _people_block(parts: Iterable[tuple[int, bytes]]) -> tuple[list[str], np.ndarray, dict[int, np.ndarray]]:
+    """A block's people, their edge weights, and for each block of rows the places here of those it shares."""
+    place: dict[str, int] = {}
+    shared, weights = {}, []
+    for source, data in parts:
+        ids, weight = pickle.loads(data)
+        shared[source] = np.array([place.setdefault(i, len(place)) for i in ids], np.int32)
+        weights.append(weight)
+    return list(place), np.bincount(np.concatenate(list(shared.values())), np.concatenate(weights)), shared
+
+
+def _sums_of_others(items: Iterator[tuple[int, tuple]]) -> Iterator[tuple[int, tuple]]:
+    """Over a block's rows, the sum of what each person's co-members sent, for the blocks of these people."""
+    for block, (person, sizes, ends) in islice(items, 1):
+        values = {source: value for _, (source, value) in items}
+        x = np.concatenate([values[source] for source in sorted(values)])
+        row, mine = np.repeat(np.arange(len(sizes)), sizes), x.astype(float)[person]
+        sums = np.bincount(person, np.bincount(row, mine)[row] - mine).astype(x.dtype)
+        for source in values:
+            yield source, (block, sums[ends[source]:ends[source + 1]])
+
+
 def weighted_pagerank(members: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
                       steps_per_checkpoint: int = 4) -> DataFrame:
     """PageRank on the co-membership graph, with edge weight = rows two people share.
@@ -105,41 +164,73 @@ def weighted_pagerank(members: DataFrame, damping: float = 0.85, tolerance: floa
     With x(u) = r(u) / W(u), where W(u) = sum over u's rows of (row size - 1) is u's total edge
     weight, the update r'(v) = (1-d)/n + d * sum_u r(u) w(u,v) / W(u) equals
     (1-d)/n + d * sum over v's rows of (S(row) - x(v)), where S(row) = sum of x over the row's
-    members.  So a step is one join of the ranks to the memberships, a sum per row (a window over
-    the row's few members) and a sum per person.  Rows with a single member carry no edge and
-    people without edges are left out.
+    members.  Rows with a single member carry no edge and people without edges are left out.
+
+    Rows and people are dealt once into blocks that stay in their partitions.  In a step each block
+    of people sends each block of rows the values of the people they share, in an order agreed
+    before, and gets their sums back: no ids or memberships move again.
 
     The graph is undirected, so the update's eigenvalues are real and at most ``damping``; steps
     are therefore combined with the one before by Chebyshev weights, which needs about a third of
-    the plain steps.  Scores start at each person's share of all edge weight.  The loop ends when
-    no score changes by more than ``tolerance`` times itself.
+    the plain steps.  As the update is linear, most steps send only the last change, in 4-byte
+    floats; every ``STEPS_PER_WHOLE`` steps the whole scores are sent, which removes the rounding
+    so far.  Scores start at each person's share of all edge weight.  The loop ends when no score
+    changes by more than ``tolerance`` times itself.
     """
-    from pyspark.sql import Window
+    spark = members.sparkSession
+    rows = _checkpoint(members.groupBy("row_id").agg(F.collect_list("person_id").alias("people"))
+                       .where(F.size("people") > 1).select("people"))
+    count = rows.agg(F.sum(F.size("people"))).first()[0]
+    if not count:
+        return spark.createDataFrame([], "person_id string, rank_score double")
+    blocks = -(-count // MEMBERSHIPS_PER_BLOCK)
+    parts = _checkpoint(rows.repartition(blocks).mapInArrow(
+        lambda batches: _dealt_rows(batches, blocks), "target int, source int, data binary"))
+    row_blocks = parts.where("source is null").rdd.map(lambda p: (p.target, pickle.loads(p.data))) \
+        .partitionBy(blocks).persist(StorageLevel.MEMORY_AND_DISK)
+    people = parts.where("source is not null").rdd.map(lambda p: (p.target, (p.source, p.data))) \
+        .groupByKey(blocks).mapValues(_people_block).persist(StorageLevel.MEMORY_AND_DISK)
+    n, total = people.map(lambda p: (len(p[1][0]), p[1][1].sum())).reduce(lambda a, b: (a[0] + b[0], a[1] + b[1]))
 
-    sized = members.withColumn("_size", F.count(F.lit(1)).over(Window.partitionBy("row_id")))
-    linked = sized.where(F.col("_size") >= 2)
-    weights = linked.groupBy("person_id").agg(
-        F.sum(F.col("_size") - 1).cast("double").alias("weight"))
-    member_rows = _checkpoint(linked.select("row_id", "person_id").join(weights, "person_id"))
-    people = member_rows.select("person_id", "weight").distinct()
-    n, total = people.agg(F.count("*"), F.sum("weight")).first()
-    if n == 0:
-        return members.sparkSession.createDataFrame([], "person_id string, rank_score double")
-    ranks = people.select("person_id", (F.col("weight") / total).alias("r"), F.lit(0.0).alias("before"))
-    per_row = Window.partitionBy("row_id")
-    omega = 1.0
-    while True:
+    def send(items: Iterator[tuple[int, tuple]], whole: bool) -> Iterator[tuple[int, tuple]]:
+        for block, (_, weight, shared) in islice(items, 1):
+            _, (score, change, _) = next(items)
+            x = score / weight if whole else change
+            for target, places in shared.items():
+                yield target, (block, x[places])
+
+    def move(items: Iterator[tuple[int, tuple]], whole: bool, omega: float) -> Iterator[tuple[int, tuple]]:
+        for block, (_, weight, shared) in islice(items, 1):
+            _, (score, change, gap) = next(items)
+            gap = (1 - damping) / n - score if whole else gap - change * weight
+            for _, (source, sums) in items:
+                gap[shared[source]] += damping * sums
+            change = (omega * gap / weight + (omega - 1) * change).astype(np.float32)
+            yield block, (score + change * weight, change, gap.astype(np.float32))
+
+    # Each partition of a union holds one block: first its fixed part, then its scores, then what was sent to it.
+    state = people.mapValues(lambda p: (p[1] / total, np.zeros(len(p[1]), np.float32), np.zeros(len(p[1]))))
+    omega, step, moving = 1.0, 0, True
+    while moving:
+        held = [state]
         for _ in range(steps_per_checkpoint):
-            x = member_rows.join(ranks, "person_id").withColumn("x", F.col("r") / F.col("weight"))
-            plain = F.lit((1.0 - damping) / n) + F.lit(damping) * F.sum("c")
-            ranks = x.withColumn("c", F.sum("x").over(per_row) - F.col("x")).groupBy("person_id").agg(
-                (F.lit(omega) * (plain - F.max("before")) + F.max("before")).alias("_new"),
-                F.max("r").alias("before")).withColumnRenamed("_new", "r")
+            whole = step % STEPS_PER_WHOLE == 0
+            now = people.union(state)
+            sent = now.mapPartitions(partial(send, whole=whole)).partitionBy(blocks)
+            sums = row_blocks.union(sent).mapPartitions(_sums_of_others).partitionBy(blocks)
+            state = now.union(sums).mapPartitions(partial(move, whole=whole, omega=omega), True).persist(StorageLevel.MEMORY_AND_DISK)
+            held.append(state)
             omega = 1 / (1 - damping ** 2 / 2) if omega == 1.0 else 1 / (1 - omega * damping ** 2 / 4)
-        ranks = _checkpoint(ranks)
-        moving = F.abs(F.col("r") - F.col("before")) > tolerance * F.abs("r")
-        if not ranks.agg(F.max(moving)).first()[0]:
-            return ranks.select("person_id", F.col("r").alias("rank_score"))
+            step += 1
+        state.checkpoint()
+        moving = people.join(state).map(lambda b: bool((abs(b[1][1][1] * b[1][0][1]) > tolerance * b[1][1][0]).any())).reduce(max)
+        for old in held[:-1]:
+            old.unpersist()
+    scores = people.join(state).flatMap(lambda b: zip(b[1][0][0], b[1][1][0].tolist(), strict=True))
+    ranks = _checkpoint(spark.createDataFrame(scores, "person_id string, rank_score double", verifySchema=False))
+    for old in (row_blocks, people, state):
+        old.unpersist()
+    return ranks
 
 
 def core_numbers(members: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 import itertools
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -111,6 +112,32 @@ def test_weighted_pagerank_matches_power_iteration(spark):
     assert abs(sum(got.values()) - 1.0) < 1e-9
 
 
+def test_weighted_pagerank_in_blocks_moves_little(spark, monkeypatch):
+    monkeypatch.setattr(graph, "MEMBERSHIPS_PER_BLOCK", 5000)
+    rng = np.random.default_rng(5)
+    pairs = np.unique(np.stack([np.repeat(np.arange(3000), 5), rng.zipf(1.5, 15_000) % 4000]), axis=1)
+    pairs = pairs[:, np.bincount(pairs[0])[pairs[0]] > 1]
+    row, (people, person) = pairs[0], np.unique(pairs[1], return_inverse=True)
+    sizes, n = np.bincount(row), len(people)
+    weight = np.bincount(person, sizes[row] - 1)
+    r = np.full(n, 1.0 / n)
+    for _ in range(300):
+        x = (r / weight)[person]
+        r = 0.15 / n + 0.85 * np.bincount(person, np.bincount(row, x)[row] - x)
+    folders = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+
+    def shuffled():
+        return {f: f.stat().st_size for d in folders for f in Path(d.getPath()).glob("*/shuffle_*.data")}
+
+    before = shuffled()
+    df = spark.createDataFrame([(f"t{a}", f"p{b}") for a, b in pairs.T.tolist()], "row_id string, person_id string")
+    got = {s.person_id: s.rank_score for s in graph.weighted_pagerank(df).collect()}
+    moved = sum(size for f, size in shuffled().items() if f not in before)
+    assert len(got) == n
+    assert max(abs(got[f"p{p}"] / score - 1) for p, score in zip(people.tolist(), r.tolist(), strict=True)) < 1e-9
+    assert moved < 1000 * len(row)
+
+
 def test_heavy_hitters_bounds(spark):
     rng = random.Random(2)
     # Made-up skewed ids: one item holds a third of the rows.
