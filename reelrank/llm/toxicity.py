@@ -13,7 +13,7 @@ the sample.  Counting contexts, not documents, keeps copies of one text from mar
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -99,16 +99,22 @@ class Field:
             after[following - 1] = (leave + stay * ahead) / (1 + enter * ahead)
         return before, after
 
-    def marginals(self, features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        before, after = self.odds(self.emissions(features), bounds)
+    def marginals(self, emissions: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        before, after = self.odds(emissions, bounds)
         return before * after / (1 + before * after)
 
 
-def fit_field(features: np.ndarray, bounds: np.ndarray, tags: np.ndarray) -> Field:
+def _numbered(features: Sequence[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each template the distinct hashes of all blocks, and which of them each word has."""
+    for rows in zip(*features, strict=True):
+        used, slots = np.unique(np.concatenate(rows), return_inverse=True)
+        yield used, slots.astype(np.int32)
+
+
+def fit_field(features: list[tuple[np.ndarray, np.ndarray]], bounds: np.ndarray, tags: np.ndarray) -> Field:
     """Maximum likelihood of the tagged words, with a small penalty on weights (Adam steps)."""
-    used, at = np.unique(features, return_inverse=True)
-    at = at.reshape(features.shape)
-    theta = np.zeros(len(used) + 4)
+    ends = np.cumsum([len(used) for used, _ in features])
+    theta = np.zeros(ends[-1] + 4)
     theta[-4] = -4.0
     mean, square = np.zeros_like(theta), np.zeros_like(theta)
     follows = np.ones(len(tags), dtype=bool)
@@ -116,8 +122,9 @@ def fit_field(features: np.ndarray, bounds: np.ndarray, tags: np.ndarray) -> Fie
     second = np.flatnonzero(follows)
     was, now = tags[second - 1], tags[second]
     for step in range(1, STEPS + 1):
-        field = Field(used[:0], theta[:0], *theta[-4:])
-        emissions = theta[-4] + theta[at].sum(axis=0)
+        field = Field(np.zeros(0, np.uint64), theta[:0], *theta[-4:])
+        weights = np.split(theta[:-4], ends[:-1])
+        emissions = theta[-4] + sum(own[slots] for own, (_, slots) in zip(weights, features, strict=True))
         before, after = field.odds(emissions, bounds)
         p = before * after / (1 + before * after)
         ahead = np.exp(np.clip(emissions[second], -50, 50)) * after[second]
@@ -126,23 +133,24 @@ def fit_field(features: np.ndarray, bounds: np.ndarray, tags: np.ndarray) -> Fie
         ways = np.stack([enter * ahead, odds * leave, odds * stay * ahead])
         ways /= 1 + ways.sum(axis=0)
         error = p - tags
-        gradient = np.bincount(at.ravel(), np.tile(error, len(features)), minlength=len(theta)) + 0.01 * theta
+        gradient = np.concatenate([*(np.bincount(slots, error, minlength=len(used)) for used, slots in features), np.zeros(4)]) + 0.01 * theta
         gradient[-4:] = [error.sum(), (ways[0] - (~was & now)).sum(), (ways[1] - (was & ~now)).sum(), (ways[2] - (was & now)).sum()]
         mean += 0.1 * (gradient - mean)
         square += 0.01 * (gradient ** 2 - square)
         theta -= 0.3 * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-8)
-    kept = np.abs(theta[:-4]) >= LEAST_WEIGHT
-    return Field(used[kept], theta[:-4][kept], *map(float, theta[-4:]))
+    kept = np.flatnonzero(np.abs(theta[:-4]) >= LEAST_WEIGHT)
+    keys = np.concatenate([used for used, _ in features])[kept]
+    order = np.argsort(keys)
+    return Field(keys[order], theta[kept[order]], *map(float, theta[-4:]))
 
 
-def tag_words(features: np.ndarray, words: np.ndarray, bounds: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+def tag_words(features: list[tuple[np.ndarray, np.ndarray]], words: np.ndarray, bounds: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """Which words to tag, from whole texts that are labelled toxic or not."""
     of_toxic = np.repeat(toxic, np.diff(bounds))
     context = np.concatenate([[0], words[:-1]]).astype(np.uint64)
     share = max(of_toxic.sum(), 1) / max((~of_toxic).sum(), 1)
     tags = np.zeros(len(words), dtype=bool)
-    for hashes in features[: 1 + len(HEADS)]:
-        used, slots = np.unique(hashes, return_inverse=True)
+    for used, slots in features[: 1 + len(HEADS)]:
         bits = len(used).bit_length()
         shift = np.uint64(64 - bits)
         pairs = np.unique(slots.astype(np.uint64) << shift | context >> np.uint64(bits + 1) << np.uint64(1) | of_toxic)
@@ -157,31 +165,30 @@ def tag_words(features: np.ndarray, words: np.ndarray, bounds: np.ndarray, toxic
     return tags & of_toxic
 
 
-def _grouped(texts: pa.Array) -> Iterator[tuple[list[Block], np.ndarray, np.ndarray]]:
-    """Blocks of about a million words together, with their features and text bounds."""
+def _grouped(texts: pa.Array) -> Iterator[list[Block]]:
+    """Blocks of about a million words together."""
     blocks: list[Block] = []
-
-    def group() -> tuple[list[Block], np.ndarray, np.ndarray]:
-        sizes = np.concatenate([np.diff(b.bounds) for b in blocks])
-        return blocks, np.concatenate([_features(b) for b in blocks], axis=1), np.concatenate([[0], np.cumsum(sizes)])
-
     for block in word_blocks(texts, ALNUM):
         blocks.append(block)
         if sum(len(b.words) for b in blocks) > _GROUP_WORDS:
-            yield group()
+            yield blocks
             blocks = []
     if blocks:
-        yield group()
+        yield blocks
+
+
+def _bounds(sizes: list[np.ndarray]) -> np.ndarray:
+    return np.concatenate([[0], np.cumsum(np.concatenate(sizes))])
 
 
 def _fitted(sample: pa.Table) -> Field:
-    parts = list(_grouped(sample["text"]))
-    if not parts or not any(sample["toxic"].to_pylist()):
+    if not any(sample["toxic"].to_pylist()):
         return Field(np.zeros(0, np.uint64), np.zeros(0), -10.0, 0.0, 0.0, 0.0)
-    words = np.concatenate([b.words for blocks, _, _ in parts for b in blocks])
-    features = np.concatenate([f for _, f, _ in parts], axis=1)
-    bounds = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(b) for _, _, b in parts]))])
-    tags = tag_words(features, words, bounds, sample["toxic"].to_numpy().astype(bool))
+    words, sizes, hashes = zip(*((b.words, np.diff(b.bounds), _features(b)) for b in word_blocks(sample["text"], ALNUM)), strict=True)
+    features = list(_numbered(hashes))
+    del hashes  # five times as large as the words
+    bounds = _bounds(sizes)
+    tags = tag_words(features, np.concatenate(words), bounds, sample["toxic"].to_numpy().astype(bool))
     return fit_field(features, bounds, tags)
 
 
@@ -224,8 +231,9 @@ def tag_documents(docs: DataFrame, field: Field, key: str) -> DataFrame:
     """
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for blocks, features, bounds in _grouped(batch.column(1)):
-                p = field.marginals(features, bounds)
+            for blocks in _grouped(batch.column(1)):
+                # features take more memory than all else, so only those of one block are held
+                p = field.marginals(np.concatenate([field.emissions(_features(b)) for b in blocks]), _bounds([np.diff(b.bounds) for b in blocks]))
                 at = 0
                 for block in blocks:
                     own = p[at : at + len(block.words)]

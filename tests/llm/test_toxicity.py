@@ -1,7 +1,9 @@
 import itertools
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from reelrank.llm import toxicity as t
@@ -69,6 +71,23 @@ def test_insults_in_one_of_a_hundred_toxic_texts_are_learned(spark):
     assert all((r.score >= t.THRESHOLD) == (r.doc_id < len(rare)) for r in rows)
 
 
+def test_fitting_takes_little_memory_for_each_word():
+    rng = random.Random(4)
+    texts = [" ".join(f"w{rng.randrange(3000)}" for _ in range(100)) for _ in range(1500)]
+    toxic = [i % 5 == 0 for i in range(len(texts))]
+    texts = [f"{text} zorkel" if bad else text for text, bad in zip(texts, toxic, strict=True)]  # an invented insult
+    sample = pa.table({"text": texts, "toxic": toxic})
+    t._fitted(sample.slice(0, 10))  # fills the table of powers, which stays
+    tracemalloc.start()
+    try:
+        field = t._fitted(sample)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(field.keys)
+    assert peak < 250 * 100 * len(texts)  # bytes
+
+
 def test_without_labels_nothing_is_toxic(spark, tables):
     docs = spark.createDataFrame([(1, "a b", "x"), (1, None, "y")], "doc_id long, text string, _id string")
     labels = spark.createDataFrame([], "doc_id long, toxic int")
